@@ -193,3 +193,33 @@ def champion_challenger(labeled: DataFrame, model_versions: DataFrame, stage_cha
     return j.select(
         "model_name", "role", "version", F.coalesce("n_labeled", F.lit(0).cast("bigint")).alias("n_labeled"), "accuracy", "auc"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  It states the current stage without replaying the
+# log: a version sits where its last own change put it, unless a later change
+# of another version to that stage archived the existing ones.
+
+_STAGE_SQL = "upper(substr(trim(to_stage), 1, 1)) || lower(substr(trim(to_stage), 2))"
+
+MODEL_STAGE_CURRENT_SQL = f"""
+WITH ch AS (SELECT DISTINCT model_name, version, {_STAGE_SQL} AS stage, changed_at, changed_by, archive_existing
+            FROM stage_changes),
+r AS (SELECT *, CASE stage WHEN 'Staging' THEN 0 WHEN 'Production' THEN 1 ELSE 2 END AS rk FROM ch),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_name, version
+                        ORDER BY changed_at DESC, rk DESC, archive_existing DESC) AS rn FROM r) WHERE rn = 1),
+arch AS (SELECT l.model_name, l.version, min(a.changed_at) AS archived_at
+         FROM last l JOIN r a ON a.model_name = l.model_name AND a.stage = l.stage AND a.archive_existing
+              AND a.version <> l.version AND l.stage <> 'Archived'
+              AND (a.changed_at > l.changed_at OR (a.changed_at = l.changed_at AND a.rk > l.rk)
+                   OR (a.changed_at = l.changed_at AND a.rk = l.rk AND a.version > l.version))
+         GROUP BY 1, 2),
+n AS (SELECT model_name, version, count(*) AS n_changes FROM ch GROUP BY 1, 2),
+mv AS (SELECT DISTINCT model_name, version, status FROM model_versions)
+SELECT mv.model_name, mv.version, mv.status,
+       CASE WHEN arch.archived_at IS NOT NULL THEN 'Archived' ELSE coalesce(last.stage, 'None') END AS stage,
+       coalesce(arch.archived_at, last.changed_at) AS stage_since,
+       coalesce(n.n_changes, 0) AS n_changes
+FROM mv LEFT JOIN last USING (model_name, version) LEFT JOIN arch USING (model_name, version)
+LEFT JOIN n USING (model_name, version)
+"""

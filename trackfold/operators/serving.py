@@ -366,3 +366,190 @@ def train_serve_overlap(inference_log: DataFrame, examples: DataFrame) -> DataFr
     return j.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("requests"), F.count("_hit").alias("overlapping")
     ).withColumn("overlap_share", F.col("overlapping") / F.col("requests"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+
+_TRIM = "trim({}, ' ' || chr(9) || chr(10) || chr(13))"
+
+FIRST_SERVINGS_SQL = """
+SELECT * EXCLUDE (rn, n_rows) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY served_at, latency_ms, score) AS rn,
+         count(*) OVER (PARTITION BY request_id) AS n_rows
+  FROM inference_log) WHERE rn = 1
+"""
+
+INGEST_INFERENCE_REQUESTS_SQL = f"""
+SELECT request_id, model_name, model_version, served_at, upper({_TRIM.format('segment')}) AS segment,
+       features, score, latency_ms, n_rows - 1 AS retries
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY served_at, latency_ms, score) AS rn,
+         count(*) OVER (PARTITION BY request_id) AS n_rows
+  FROM inference_log) WHERE rn = 1 AND len(features) = 8 AND NOT isnan(score) AND score >= 0 AND score <= 1
+"""
+
+LABELED_INFERENCE_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}),
+o AS (SELECT request_id, label, observed_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY observed_at DESC, label DESC) AS rn FROM outcomes)
+      WHERE rn = 1),
+f AS (SELECT request_id, min(observed_at) AS first_obs FROM outcomes GROUP BY request_id)
+SELECT r.request_id, r.model_name, r.model_version, r.served_at, upper({_TRIM.format('r.segment')}) AS segment,
+       r.score, o.label, o.observed_at,
+       CAST(floor((epoch_us(f.first_obs) - epoch_us(r.served_at)) / 1000000) AS BIGINT) AS label_delay_s
+FROM r JOIN o USING (request_id) JOIN f USING (request_id)
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH l AS ({LABELED_INFERENCE_SQL}),
+c AS (SELECT model_name, model_version, coalesce(segment, 'UNKNOWN') AS segment,
+             count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+             count(*) FILTER (WHERE score >= 0.5 AND label <> 1) AS fp,
+             count(*) FILTER (WHERE NOT (score >= 0.5) AND label <> 1) AS tn,
+             count(*) FILTER (WHERE NOT (score >= 0.5) AND label = 1) AS fn
+      FROM l GROUP BY 1, 2, 3)
+SELECT *, (tp + tn) / nullif(tp + fp + tn + fn, 0) AS accuracy, tp / nullif(tp + fp, 0) AS precision,
+       tp / nullif(tp + fn, 0) AS recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+FROM c
+"""
+
+
+def _auc_sql(source: str, groups: str, score: str) -> str:
+    return f"""
+WITH s AS ({source}),
+cells AS (SELECT {groups}, {score} AS sc, count(*) FILTER (WHERE label = 1) AS pos,
+                 count(*) FILTER (WHERE label = 0) AS neg FROM s GROUP BY {groups}, {score}),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY {groups} ORDER BY sc
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM cells)
+SELECT {groups}, CAST(sum(pos + neg) AS BIGINT) AS n, CAST(sum(pos) AS BIGINT) AS positives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (nb + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM cum GROUP BY {groups}
+"""
+
+
+_BIN_SQL = "CASE WHEN isnan({s}) OR {s} >= 1 THEN {b} - 1 ELSE CAST(floor({s} * {b}) AS INTEGER) END"
+
+ROC_AUC_EXACT_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", "score")
+ROC_AUC_BINNED_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", _BIN_SQL.format(s="score", b=100))
+
+DAILY_CONFUSION_SQL = f"""
+WITH l AS ({LABELED_INFERENCE_SQL})
+SELECT model_name, CAST(served_at AS DATE) AS day,
+       count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+       count(*) FILTER (WHERE score >= 0.5 AND label <> 1) AS fp,
+       count(*) FILTER (WHERE NOT (score >= 0.5) AND label <> 1) AS tn,
+       count(*) FILTER (WHERE NOT (score >= 0.5) AND label = 1) AS fn,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate,
+       avg(CASE WHEN score >= 0.5 THEN 1.0 ELSE 0.0 END) AS predicted_rate
+FROM l GROUP BY 1, 2
+"""
+
+CALIBRATION_TABLE_SQL = f"""
+WITH l AS ({LABELED_INFERENCE_SQL})
+SELECT model_name, {_BIN_SQL.format(s="score", b=10)} AS bin, count(*) AS n, avg(score) AS mean_score,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) - avg(score) AS gap
+FROM l GROUP BY 1, 2
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH l AS ({LABELED_INFERENCE_SQL}),
+t AS (SELECT CAST(round(k * 0.05, 2) AS DOUBLE) AS threshold FROM range(1, 20) r(k)),
+c AS (SELECT model_name, threshold,
+             count(*) FILTER (WHERE score >= threshold AND label = 1) AS tp,
+             count(*) FILTER (WHERE score >= threshold AND label <> 1) AS fp,
+             count(*) FILTER (WHERE NOT (score >= threshold) AND label = 1) AS fn
+      FROM l, t GROUP BY 1, 2),
+m AS (SELECT model_name, threshold, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+             2 * tp / nullif(2 * tp + fp + fn, 0) AS f1 FROM c)
+SELECT *, (row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC NULLS LAST, threshold) = 1 AND f1 IS NOT NULL) AS is_best
+FROM m
+"""
+
+LIFT_BY_DECILE_SQL = f"""
+WITH l AS ({LABELED_INFERENCE_SQL}),
+d AS (SELECT model_name, label, ntile(10) OVER (PARTITION BY model_name ORDER BY score DESC, request_id ASC) AS decile FROM l),
+g AS (SELECT model_name, CAST(decile AS INTEGER) AS decile, count(*) AS n, count(*) FILTER (WHERE label = 1) AS positives
+      FROM d GROUP BY 1, 2),
+b AS (SELECT model_name, sum(positives) / sum(n) AS base FROM g GROUP BY 1)
+SELECT g.model_name, decile, n, positives, positives / n AS rate,
+       CASE WHEN base <> 0 THEN (positives / n) / base END AS lift
+FROM g JOIN b USING (model_name)
+"""
+
+UNDERPERFORMING_SEGMENTS_SQL = f"""
+WITH seg AS ({_auc_sql(f"SELECT model_name, coalesce(segment, 'UNKNOWN') AS segment, score, label FROM ({LABELED_INFERENCE_SQL})", "model_name, segment", "score")}),
+overall AS ({_auc_sql(LABELED_INFERENCE_SQL, "model_name", "score")})
+SELECT seg.model_name, seg.segment, seg.n, seg.auc, overall.auc AS overall_auc, overall.auc - seg.auc AS shortfall
+FROM seg JOIN overall USING (model_name)
+WHERE seg.n >= 200 AND seg.auc IS NOT NULL AND seg.auc < overall.auc - 0.05
+"""
+
+LATENCY_PERCENTILES_SQL = """
+WITH d AS (SELECT model_name, model_version, date_trunc('hour', served_at) AS hour, latency_ms,
+                  row_number() OVER (PARTITION BY model_name, model_version, date_trunc('hour', served_at) ORDER BY latency_ms) AS rn,
+                  count(*) OVER (PARTITION BY model_name, model_version, date_trunc('hour', served_at)) AS n
+           FROM inference_log)
+SELECT model_name, model_version, hour, any_value(n) AS n,
+       max(CASE WHEN rn = greatest(ceil(0.5 * n), 1) THEN latency_ms END) AS p50,
+       max(CASE WHEN rn = greatest(ceil(0.95 * n), 1) THEN latency_ms END) AS p95,
+       max(CASE WHEN rn = greatest(ceil(0.99 * n), 1) THEN latency_ms END) AS p99,
+       max(latency_ms) AS max_ms
+FROM d GROUP BY 1, 2, 3
+"""
+
+LABEL_DELAY_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}),
+o AS (SELECT request_id, min(observed_at) AS first_obs, count(DISTINCT label) AS n_labels FROM outcomes GROUP BY 1),
+j AS (SELECT r.model_name, o.first_obs, o.n_labels,
+             (epoch_us(o.first_obs) - epoch_us(r.served_at)) / 3600000000.0 AS h
+      FROM r LEFT JOIN o USING (request_id)),
+k AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY h) AS rn,
+             count(h) OVER (PARTITION BY model_name) AS nl FROM j WHERE h IS NOT NULL),
+q AS (SELECT model_name, max(CASE WHEN rn = greatest(ceil(0.5 * nl), 1) THEN h END) AS p50_hours,
+             max(CASE WHEN rn = greatest(ceil(0.9 * nl), 1) THEN h END) AS p90_hours FROM k GROUP BY 1),
+c AS (SELECT model_name, count(*) AS requests, count(first_obs) AS labelled,
+             count(*) FILTER (WHERE n_labels > 1) AS corrected FROM j GROUP BY 1)
+SELECT c.model_name, requests, labelled, labelled / requests AS labelled_share, p50_hours, p90_hours, corrected
+FROM c LEFT JOIN q USING (model_name)
+"""
+
+SCORE_DRIFT_PSI_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}),
+b AS (SELECT model_name, CAST(date_trunc('week', served_at) AS DATE) AS week_start,
+             {_BIN_SQL.format(s="score", b=10)} AS bin FROM r),
+c AS (SELECT model_name, week_start, bin, count(*) AS c FROM b GROUP BY 1, 2, 3),
+w AS (SELECT model_name, week_start, sum(c) AS n FROM c GROUP BY 1, 2),
+g AS (SELECT w.model_name, w.week_start, w.n, k.bin,
+             greatest(coalesce(c.c, 0) / w.n, 0.0001) AS p,
+             min(w.week_start) OVER (PARTITION BY w.model_name) AS first_week
+      FROM w CROSS JOIN (SELECT range AS bin FROM range(10)) k
+      LEFT JOIN c ON c.model_name = w.model_name AND c.week_start = w.week_start AND c.bin = k.bin),
+base AS (SELECT model_name, bin, p AS b FROM g WHERE week_start = first_week)
+SELECT g.model_name, g.week_start, CAST(any_value(g.n) AS BIGINT) AS n, sum((g.p - base.b) * ln(g.p / base.b)) AS psi
+FROM g JOIN base USING (model_name, bin) GROUP BY 1, 2
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}), idx AS (SELECT range AS i FROM range(8)),
+ex AS (SELECT idx.i, CAST(e.features[idx.i + 1] AS DOUBLE) AS x FROM examples e, idx WHERE len(e.features) > idx.i),
+base AS (SELECT i, avg(x) AS bm, stddev_samp(x) AS bs FROM ex WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY i),
+rq AS (SELECT CAST(date_trunc('week', r.served_at) AS DATE) AS week_start, idx.i,
+              CAST(r.features[idx.i + 1] AS DOUBLE) AS x FROM r, idx WHERE len(r.features) > idx.i),
+wk AS (SELECT week_start, i, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS stddev
+       FROM rq WHERE x IS NOT NULL AND NOT isnan(x) GROUP BY 1, 2)
+SELECT week_start, CAST(wk.i AS INTEGER) AS feature, n, mean, stddev, (mean - bm) / nullif(bs, 0) AS shift
+FROM wk LEFT JOIN base USING (i)
+"""
+
+TRAIN_SERVE_OVERLAP_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}),
+k AS (SELECT model_name, list_transform(features, lambda x: CASE WHEN x IS NULL THEN 'null' WHEN x = 0 THEN '0'
+                                                    ELSE CAST(x AS VARCHAR) END) AS fk FROM r),
+e AS (SELECT DISTINCT list_transform(features, lambda x: CASE WHEN x IS NULL THEN 'null' WHEN x = 0 THEN '0'
+                                                    ELSE CAST(x AS VARCHAR) END) AS fk FROM examples)
+SELECT model_name, count(*) AS requests, count(*) FILTER (WHERE fk IN (SELECT fk FROM e)) AS overlapping,
+       (count(*) FILTER (WHERE fk IN (SELECT fk FROM e))) / count(*) AS overlap_share
+FROM k GROUP BY 1
+"""
