@@ -223,3 +223,56 @@ SELECT mv.model_name, mv.version, mv.status,
 FROM mv LEFT JOIN last USING (model_name, version) LEFT JOIN arch USING (model_name, version)
 LEFT JOIN n USING (model_name, version)
 """
+
+
+def register_best_model(
+    runs: DataFrame,
+    metrics: DataFrame,
+    model_versions: DataFrame,
+    key: str = "val_auc",
+    maximise: bool = True,
+    model_name: str = "churn_classifier",
+) -> DataFrame:
+    """Each experiment's best finished run by ``key``, numbered as new versions of ``model_name``."""
+    from pyspark.sql import Window
+
+    from trackfold.operators.metrics import latest_values_wide
+    from trackfold.operators.runs import current_runs
+
+    cur = current_runs(runs).filter((F.col("lifecycle_stage") == "active") & (F.col("status") == "FINISHED"))
+    lv = latest_values_wide(metrics, [key]).withColumnRenamed(key, "value").filter(C.is_finite("value"))
+    cand = cur.select("run_id", "experiment_id", "artifact_uri").join(lv, "run_id")
+    order = -F.col("value") if maximise else F.col("value")
+    best = cand.groupBy("experiment_id").agg(
+        F.min(F.struct(order.alias("o"), "run_id", "value", "artifact_uri")).alias("b")
+    ).select("experiment_id", "b.run_id", "b.value", F.concat(F.col("b.artifact_uri"), F.lit("/model")).alias("source"))
+    top = model_versions.filter(F.col("model_name") == model_name).agg(F.max("version")).first()[0] or 0
+    # One row per experiment with an eligible run: experiments are a small table,
+    # so numbering them in one ordered window is cheap.
+    numbered = best.withColumn("_k", F.row_number().over(Window.orderBy("experiment_id")))
+    return numbered.select(
+        "experiment_id", "run_id", "value", "source",
+        (F.lit(int(top)) + F.col("_k")).cast("bigint").alias("new_version"),
+    )
+
+
+REGISTER_BEST_MODEL_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT r.* REPLACE (upper(trim(r.status, ' ' || chr(9) || chr(10) || chr(13))) AS status),
+           row_number() OVER (PARTITION BY r.run_id
+             ORDER BY upper(trim(r.status, ' ' || chr(9) || chr(10) || chr(13))) IN ('FINISHED','FAILED','KILLED') DESC,
+                      r.exported_at DESC, upper(trim(r.status, ' ' || chr(9) || chr(10) || chr(13))) DESC) AS rn
+    FROM runs r) WHERE rn = 1),
+lv AS (SELECT run_id, value FROM (
+  SELECT run_id, value, row_number() OVER (PARTITION BY run_id ORDER BY coalesce(step, 0) DESC, ts DESC, value DESC) AS rn
+  FROM metrics WHERE key = 'val_auc') WHERE rn = 1),
+c AS (SELECT cur.experiment_id, cur.run_id, lv.value, cur.artifact_uri || '/model' AS source,
+             row_number() OVER (PARTITION BY cur.experiment_id ORDER BY lv.value DESC, cur.run_id) AS rn
+      FROM cur JOIN lv USING (run_id)
+      WHERE cur.lifecycle_stage = 'active' AND cur.status = 'FINISHED' AND isfinite(lv.value)),
+top AS (SELECT coalesce(max(version), 0) AS v FROM model_versions WHERE model_name = 'churn_classifier')
+SELECT experiment_id, run_id, value, source,
+       CAST(top.v + row_number() OVER (ORDER BY experiment_id) AS BIGINT) AS new_version
+FROM c, top WHERE rn = 1
+"""
