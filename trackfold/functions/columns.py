@@ -140,6 +140,21 @@ def hour_start(c: str | Column) -> Column:
     )
 
 
+def event_time(c: str | Column) -> Column:
+    """A wall-clock timestamp_ntz as the TIMESTAMP instant of that wall clock in UTC.
+
+    Streaming watermarks and windows need TIMESTAMP columns; this conversion
+    does not depend on the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(micros_between(epoch, c))
+
+
+def utc_day(c: str | Column) -> Column:
+    """Calendar day (UTC) of a TIMESTAMP instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, null when den is 0 or null."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
@@ -152,6 +167,8 @@ __all__ = [
     "NUMBER_PATTERN",
     "STAGE_ORDER",
     "day_of",
+    "event_time",
+    "utc_day",
     "finite_or_null",
     "hour_start",
     "hours_between",
