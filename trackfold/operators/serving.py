@@ -395,13 +395,15 @@ SELECT * EXCLUDE (rn, n_rows) FROM (
   FROM inference_log) WHERE rn = 1
 """
 
+# NaN is tested on the text form: a Parquet file's min/max statistics leave NaN out,
+# and DuckDB folds isnan() or range tests on the raw column by those statistics.
 INGEST_INFERENCE_REQUESTS_SQL = f"""
 SELECT request_id, model_name, model_version, served_at, upper({_TRIM.format('segment')}) AS segment,
        features, score, latency_ms, n_rows - 1 AS retries
 FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY served_at, latency_ms, score) AS rn,
          count(*) OVER (PARTITION BY request_id) AS n_rows
-  FROM inference_log) WHERE rn = 1 AND len(features) = 8 AND NOT isnan(score) AND score >= 0 AND score <= 1
+  FROM inference_log) WHERE rn = 1 AND len(features) = 8 AND CAST(score AS VARCHAR) <> 'nan' AND score >= 0 AND score <= 1
 """
 
 LABELED_INFERENCE_SQL = f"""
@@ -443,7 +445,8 @@ FROM cum GROUP BY {groups}
 """
 
 
-_BIN_SQL = "CASE WHEN isnan({s}) OR {s} >= 1 THEN {b} - 1 ELSE CAST(floor({s} * {b}) AS INTEGER) END"
+# NaN (ordered above every number) and scores of 1 or more fall in the top bin.
+_BIN_SQL = "CAST(least(floor({s} * {b}), {b} - 1) AS INTEGER)"
 
 ROC_AUC_EXACT_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", "score")
 ROC_AUC_BINNED_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", _BIN_SQL.format(s="score", b=100))
