@@ -1,46 +1,50 @@
 """Training-curve analysis over metric series.
 
 A series is one run's distinct points for one key, ordered by step (null as
-0), then ts, then value.  Order-dependent statistics (trailing means, running
-bests, gaps) are window functions partitioned by (run_id, key); reductions
-that only need a series' extreme or first point (time to best, first
-divergence) are plain aggregates over ``struct`` orderings, which keep the
-map-side partial step and so stay balanced when one run dominates the log.
+0), then ts, then value.  Order-dependent statistics (trailing means,
+running bests, gaps, smoothing) never sort a whole series in one task: points
+are numbered along their series from range-partitioned buckets and windows
+run inside bounded chunks of positions (``trackfold.functions.series``).
+Reductions that only need a series' extreme or first point (time to best,
+first divergence) are plain aggregates over ``struct`` orderings, which keep
+the map-side partial step.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
+from trackfold.functions import series as S
+from trackfold.functions.ranking import join_on
 from trackfold.operators.metrics import metric_points
 
 SERIES = ("run_id", "key")
 ORDER = ("step", "ts", "value")
 
 
-def _series_window() -> Window:
-    return Window.partitionBy(*SERIES).orderBy(*ORDER)
-
-
 def _points(metrics: DataFrame) -> DataFrame:
     return metric_points(metrics).select(*SERIES, *ORDER)
 
 
+def _numbered(points: DataFrame, group=SERIES, order=ORDER, halo: int = 0) -> DataFrame:
+    """Points with their position along the series, cut into chunks with ``halo`` copied rows."""
+    return S.chunked(S.positions(points, group, order), group, halo)
+
+
 def learning_curve(metrics: DataFrame, width: int = 5) -> DataFrame:
     """Every point with the trailing mean of finite values over ``width`` points and the best so far."""
-    w = _series_window()
     fin = C.finite_or_null("value")
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    best = F.when(C.lower_is_better("key"), F.min(fin).over(running)).otherwise(F.max(fin).over(running))
-    return _points(metrics).select(
-        *SERIES,
-        *ORDER,
-        F.avg(fin).over(w.rowsBetween(-(width - 1), 0)).alias("trailing_mean"),
-        best.alias("best_so_far"),
+    low = C.lower_is_better("key")
+    d = _numbered(_points(metrics), halo=width - 1)
+    d = d.withColumn("trailing_mean", F.avg(fin).over(S.chunk_window(SERIES).rowsBetween(-(width - 1), 0)))
+    d = d.filter(~F.col(S.HALO))
+    d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))])
+    return d.select(
+        *SERIES, *ORDER, "trailing_mean", F.when(low, F.col("_lo")).otherwise(F.col("_hi")).alias("best_so_far")
     )
 
 
@@ -48,35 +52,32 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
     """Runs whose ``key`` (lower is better) went ``patience`` finite points without improving.
 
     A point improves when it is strictly below every earlier finite value.
-    The stretch since the last improvement is a difference of row numbers, so
+    The stretch since the last improvement is a difference of positions, so
     the first point where it reaches ``patience`` marks where patience ran out.
     """
-    pts = _points(metrics.filter(F.col("key") == key)).filter(C.is_finite("value"))
-    w = Window.partitionBy("run_id").orderBy(*ORDER)
-    prev_min = F.min("value").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    pts = pts.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_imp", prev_min.isNull() | (F.col("value") < prev_min)
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    pts = pts.withColumn(
-        "_last", F.last(F.when(F.col("_imp"), F.struct(F.col("_rn").alias("rn"), "step", "value")), ignorenulls=True).over(running)
-    )
-    stops = pts.filter(F.col("_rn") - F.col("_last.rn") == patience)
+    pts = _points(metrics.filter(F.col("key") == key)).filter(C.is_finite("value")).drop("key")
+    d = _numbered(pts, group=("run_id",))
+    d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False)
+    d = d.withColumn("_imp", F.col("_prev_min").isNull() | (F.col("value") < F.col("_prev_min")))
+    last = F.when(F.col("_imp"), F.struct(F.col(S.POS).alias("rn"), "step", "value"))
+    d = S.running(d, ["run_id"], [("_last", "max", last)])
+    stops = d.filter(F.col(S.POS) - F.col("_last.rn") == patience)
     first = stops.groupBy("run_id").agg(
-        F.min(F.struct("_rn", F.col("_last.step").alias("best_step"), F.col("_last.value").alias("best_value"), F.col("step").alias("stop_step"))).alias("s")
+        F.min(F.struct(S.POS, F.col("_last.step").alias("best_step"), F.col("_last.value").alias("best_value"), F.col("step").alias("stop_step"))).alias("s")
     )
     return first.select("run_id", "s.best_step", "s.best_value", "s.stop_step")
 
 
 def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataFrame:
     """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum."""
-    w = _series_window()
-    prev_min = F.min(C.finite_or_null("value")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    d = _numbered(_points(metrics))
+    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False)
+    prev_min = F.col("_prev_min")
     reason = F.when(~C.is_finite("value"), F.lit("non_finite")).when(
         F.col("key").contains("loss") & (prev_min > 0) & (F.col("value") > F.lit(blow_up_factor) * prev_min),
         F.lit("blow_up"),
     )
-    flagged = _points(metrics).withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    flagged = d.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     first = flagged.groupBy(*SERIES).agg(F.min(F.struct(*ORDER, "reason")).alias("p"))
     return first.select(*SERIES, "p.step", "p.ts", "p.value", "p.reason")
 
@@ -84,9 +85,9 @@ def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataF
 def step_gaps(metrics: DataFrame) -> DataFrame:
     """Ranges of steps never logged between consecutive logged steps of each series."""
     steps = metrics.filter(F.col("step").isNotNull()).select(*SERIES, "step").distinct()
-    w = Window.partitionBy(*SERIES).orderBy("step")
-    prev = F.lag("step").over(w)
-    g = steps.withColumn("_prev", prev).filter(F.col("step") - F.col("_prev") > 1)
+    d = _numbered(steps, order=("step",), halo=1)
+    d = d.withColumn("_prev", F.lag("step").over(S.chunk_window(SERIES))).filter(~F.col(S.HALO))
+    g = d.filter(F.col("step") - F.col("_prev") > 1)
     return g.select(
         *SERIES,
         (F.col("_prev") + 1).alias("gap_start"),
@@ -154,32 +155,32 @@ def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
     an unbounded sequential scan.
     """
     pts = _points(metrics)
-    fin = pts.filter(C.is_finite("value"))
     k = ema_horizon(weight)
-    w = _series_window().rowsBetween(-k, 0)
+    d = _numbered(pts.filter(C.is_finite("value")), halo=k)
     a = F.lit(float(weight))
-    window_vals = F.collect_list("value").over(w)
+    window_vals = F.collect_list("value").over(S.chunk_window(SERIES).rowsBetween(-k, 0))
     smooth = F.aggregate(
         F.slice(window_vals, 2, k + 1),
         F.element_at(window_vals, 1),
         lambda acc, x: acc * a + x * (F.lit(1.0) - a),
     )
-    smoothed = fin.select(*SERIES, *ORDER, smooth.alias("smoothed"))
+    smoothed = d.withColumn("smoothed", smooth).filter(~F.col(S.HALO)).select(*SERIES, *ORDER, "smoothed")
     rest = pts.filter(~C.is_finite("value")).select(*SERIES, *ORDER, F.lit(None).cast("double").alias("smoothed"))
     return smoothed.unionByName(rest)
 
 
 def metric_anomalies(metrics: DataFrame, lookback: int = 20, z_limit: float = 4.0) -> DataFrame:
     """Finite points more than ``z_limit`` standard deviations from their previous ``lookback`` finite points."""
-    fin = _points(metrics).filter(C.is_finite("value"))
-    w = _series_window().rowsBetween(-lookback, -1)
-    j = fin.select(
+    d = _numbered(_points(metrics).filter(C.is_finite("value")), halo=lookback)
+    w = S.chunk_window(SERIES).rowsBetween(-lookback, -1)
+    j = d.select(
         *SERIES,
         *ORDER,
+        S.HALO,
         F.count("value").over(w).alias("_n"),
         F.avg("value").over(w).alias("mean_prev"),
         F.stddev_samp("value").over(w).alias("std_prev"),
-    )
+    ).filter(~F.col(S.HALO))
     j = j.filter((F.col("_n") == lookback) & (F.col("std_prev") > 0)).withColumn(
         "z", (F.col("value") - F.col("mean_prev")) / F.col("std_prev")
     )
@@ -198,9 +199,8 @@ def downsampled_history(metrics: DataFrame, max_points: int = 100) -> DataFrame:
         .agg(F.max(F.struct("ts", "value")).alias("p"))
         .select(*SERIES, "step", "p.ts", "p.value")
     )
-    whole = Window.partitionBy(*SERIES)
-    ordered = Window.partitionBy(*SERIES).orderBy("step")
-    d = per_step.withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn("_j", F.row_number().over(ordered))
+    sizes = per_step.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
+    d = join_on(S.positions(per_step, SERIES, ["step"]), sizes, list(SERIES)).withColumnRenamed(S.POS, "_j")
     m1 = max_points - 1
     jm1 = F.col("_j") - 1
     n1 = F.col("_n") - 1
