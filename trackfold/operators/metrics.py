@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
+from trackfold.functions import series
 from trackfold.functions.ranking import join_on, ordered_positions, unit_bucket
 from trackfold.operators.runs import CURRENT_RUNS_SQL, current_runs
 
@@ -220,10 +221,10 @@ def metric_volume_heavy_hitters(metrics: DataFrame, min_share: float = 0.01) ->
 
 
 def _heavy_hitters(per_run: DataFrame, min_share: float) -> DataFrame:
-    # The grand total is a one-row aggregate; a window over the (run-level)
-    # counts attaches it without a join.
-    w = Window.partitionBy(F.lit(0))
-    with_total = per_run.withColumn("_n", F.sum("approx_rows").over(w))
+    # The grand total is a scalar subquery: computed once and inlined, so
+    # the per-run counts are never gathered into one partition.
+    total = per_run.agg(F.sum("approx_rows")).scalar()
+    with_total = per_run.withColumn("_n", total)
     return with_total.filter(F.col("approx_rows") >= F.col("_n") * F.lit(min_share)).select(
         "run_id", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")
     )
@@ -322,8 +323,9 @@ def pareto_front(runs: DataFrame, metrics: DataFrame, gain: str = "val_auc", cos
     """Per experiment, candidates not dominated on (higher gain, lower cost).
 
     Instead of comparing all pairs, candidates are reduced to the best cost
-    per distinct gain, and a running minimum over descending gains gives the
-    best cost among strictly better gains; a run is on the front when its cost
+    per distinct gain, and a running minimum over descending gains (computed
+    in bounded chunks, so a huge experiment is not sorted in one task) gives
+    the best cost among strictly better gains; a run is on the front when its cost
     beats that and equals the best cost at its own gain.
     """
     lv = latest_values_wide(metrics, [gain, cost])
@@ -333,8 +335,11 @@ def pareto_front(runs: DataFrame, metrics: DataFrame, gain: str = "val_auc", cos
         .filter(C.is_finite(gain) & C.is_finite(cost))
     )
     at_gain = cand.groupBy("experiment_id", gain).agg(F.min(cost).alias("_best_cost"))
-    w = Window.partitionBy("experiment_id").orderBy(F.col(gain).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    at_gain = at_gain.withColumn("_better_cost", F.min("_best_cost").over(w))
+    # Running minimum over descending gains, in bounded chunks per experiment.
+    ordered = series.chunked(series.positions(at_gain, ["experiment_id"], [F.col(gain).desc()]), ["experiment_id"], 0)
+    at_gain = series.running(
+        ordered, ["experiment_id"], [("_better_cost", "min", F.col("_best_cost"))], inclusive=False
+    ).drop(series.POS, series.CHUNK, series.HALO)
     j = cand.join(at_gain, ["experiment_id", gain])
     keep = (F.col(cost) == F.col("_best_cost")) & (
         F.col("_better_cost").isNull() | (F.col("_better_cost") > F.col(cost))

@@ -224,8 +224,8 @@ def lift_by_decile(labeled: DataFrame, deciles: int = 10) -> DataFrame:
         unit_bucket("score", descending=True),
         name="_p",
     )
-    n = F.count(F.lit(1)).over(Window.partitionBy("model_name"))
-    ranked = ranked.withColumn("_n", n)
+    sizes = labeled.groupBy("model_name").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = join_on(ranked, sizes, ["model_name"])
     q = F.floor(F.col("_n") / deciles)
     r = F.col("_n") - q * deciles
     big = r * (q + 1)
