@@ -17,8 +17,9 @@ is the job.  The helpers here keep every sort bounded and every answer exact:
    chunks before (a prefix over the small per-chunk table) and a window
    inside the chunk.
 
-Short series (all series at small scale) fit in one chunk, so no row is
-copied and the windows are the plain ones.
+``number`` checks the longest series first: when all fit in one chunk (all
+series at small scale) it numbers rows with a plain window, and ``running``
+skips the chunk prefix.
 """
 
 from __future__ import annotations
@@ -79,6 +80,32 @@ def chunk_window(group: Sequence[str]) -> Window:
     return Window.partitionBy(*group, CHUNK).orderBy(POS)
 
 
+def number(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    halo: int = 0,
+    sizes_from: DataFrame | None = None,
+) -> tuple[DataFrame, bool]:
+    """Add ``_pos``, ``_chunk`` and ``_halo``; also say whether any series spans several chunks.
+
+    One aggregate first finds the longest series (over ``sizes_from`` when
+    given: any table whose rows per group bound those of ``df``, such as the
+    raw log a de-duplicated series comes from, which is cheaper to count).
+    When every series fits in one chunk, a plain window numbers the rows: its
+    largest sort is bounded by ``CHUNK_ROWS`` by that check.  Otherwise all
+    rows take the range-bucketed path of ``positions`` and ``chunked``.
+    """
+    g = list(group)
+    counted = (sizes_from if sizes_from is not None else df).select(*g)
+    longest = counted.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if longest <= (CHUNK_ROWS or 0):
+        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        d = df.withColumn(POS, F.row_number().over(Window.partitionBy(*g).orderBy(*order_cols)).cast("bigint"))
+        return d.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HALO, F.lit(False)), False
+    return chunked(positions(df, g, order), g, halo), True
+
+
 def _combine(how: str, before: Column, within: Column) -> Column:
     if how == "min":
         return F.least(before, within)
@@ -94,7 +121,11 @@ def _agg(how: str, c: Column) -> Column:
 
 
 def running(
-    df: DataFrame, group: Sequence[str], specs: Sequence[tuple[str, str, Column]], inclusive: bool = True
+    df: DataFrame,
+    group: Sequence[str],
+    specs: Sequence[tuple[str, str, Column]],
+    inclusive: bool = True,
+    several_chunks: bool = True,
 ) -> DataFrame:
     """Add one column per ``(name, how, value)``: the running ``how`` (min, max or sum) of ``value``.
 
@@ -104,6 +135,9 @@ def running(
     sums).  Values may be structs, compared field by field.
     """
     g = list(group)
+    frame = chunk_window(g).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    if not several_chunks:
+        return df.select("*", *[_agg(how, value).over(frame).alias(name) for name, how, value in specs])
     d = df
     for i, (_, _, value) in enumerate(specs):
         d = d.withColumn(f"_v{i}", value)
@@ -112,7 +146,6 @@ def running(
     before = per_chunk.select(
         *g, CHUNK, *[_agg(how, F.col(f"_c{i}")).over(earlier).alias(f"_b{i}") for i, (_, how, _) in enumerate(specs)]
     )
-    frame = chunk_window(g).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     for i, (_, how, _) in enumerate(specs):
         d = d.withColumn(f"_w{i}", _agg(how, F.col(f"_v{i}")).over(frame))
     d = join_on(d, before, [*g, CHUNK])

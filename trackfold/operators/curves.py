@@ -30,19 +30,23 @@ def _points(metrics: DataFrame) -> DataFrame:
     return metric_points(metrics).select(*SERIES, *ORDER)
 
 
-def _numbered(points: DataFrame, group=SERIES, order=ORDER, halo: int = 0) -> DataFrame:
-    """Points with their position along the series, cut into chunks with ``halo`` copied rows."""
-    return S.chunked(S.positions(points, group, order), group, halo)
+def _numbered(points: DataFrame, metrics: DataFrame, group=SERIES, order=ORDER, halo: int = 0) -> tuple[DataFrame, bool]:
+    """Points with their position along the series, in chunks with ``halo`` copied rows.
+
+    Series lengths are bounded by the raw log's rows per series, which reads
+    two columns instead of de-duplicating the points twice.
+    """
+    return S.number(points, group, order, halo, sizes_from=metrics)
 
 
 def learning_curve(metrics: DataFrame, width: int = 5) -> DataFrame:
     """Every point with the trailing mean of finite values over ``width`` points and the best so far."""
     fin = C.finite_or_null("value")
     low = C.lower_is_better("key")
-    d = _numbered(_points(metrics), halo=width - 1)
+    d, several = _numbered(_points(metrics), metrics, halo=width - 1)
     d = d.withColumn("trailing_mean", F.avg(fin).over(S.chunk_window(SERIES).rowsBetween(-(width - 1), 0)))
     d = d.filter(~F.col(S.HALO))
-    d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))])
+    d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))], several_chunks=several)
     return d.select(
         *SERIES, *ORDER, "trailing_mean", F.when(low, F.col("_lo")).otherwise(F.col("_hi")).alias("best_so_far")
     )
@@ -56,11 +60,11 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
     the first point where it reaches ``patience`` marks where patience ran out.
     """
     pts = _points(metrics.filter(F.col("key") == key)).filter(C.is_finite("value")).drop("key")
-    d = _numbered(pts, group=("run_id",))
-    d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False)
+    d, several = _numbered(pts, metrics.filter(F.col("key") == key), group=("run_id",))
+    d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False, several_chunks=several)
     d = d.withColumn("_imp", F.col("_prev_min").isNull() | (F.col("value") < F.col("_prev_min")))
     last = F.when(F.col("_imp"), F.struct(F.col(S.POS).alias("rn"), "step", "value"))
-    d = S.running(d, ["run_id"], [("_last", "max", last)])
+    d = S.running(d, ["run_id"], [("_last", "max", last)], several_chunks=several)
     stops = d.filter(F.col(S.POS) - F.col("_last.rn") == patience)
     first = stops.groupBy("run_id").agg(
         F.min(F.struct(S.POS, F.col("_last.step").alias("best_step"), F.col("_last.value").alias("best_value"), F.col("step").alias("stop_step"))).alias("s")
@@ -70,8 +74,8 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
 
 def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataFrame:
     """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum."""
-    d = _numbered(_points(metrics))
-    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False)
+    d, several = _numbered(_points(metrics), metrics)
+    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False, several_chunks=several)
     prev_min = F.col("_prev_min")
     reason = F.when(~C.is_finite("value"), F.lit("non_finite")).when(
         F.col("key").contains("loss") & (prev_min > 0) & (F.col("value") > F.lit(blow_up_factor) * prev_min),
@@ -85,7 +89,7 @@ def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataF
 def step_gaps(metrics: DataFrame) -> DataFrame:
     """Ranges of steps never logged between consecutive logged steps of each series."""
     steps = metrics.filter(F.col("step").isNotNull()).select(*SERIES, "step").distinct()
-    d = _numbered(steps, order=("step",), halo=1)
+    d, _ = _numbered(steps, metrics, order=("step",), halo=1)
     d = d.withColumn("_prev", F.lag("step").over(S.chunk_window(SERIES))).filter(~F.col(S.HALO))
     g = d.filter(F.col("step") - F.col("_prev") > 1)
     return g.select(
@@ -156,7 +160,7 @@ def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
     """
     pts = _points(metrics)
     k = ema_horizon(weight)
-    d = _numbered(pts.filter(C.is_finite("value")), halo=k)
+    d, _ = _numbered(pts.filter(C.is_finite("value")), metrics, halo=k)
     a = F.lit(float(weight))
     window_vals = F.collect_list("value").over(S.chunk_window(SERIES).rowsBetween(-k, 0))
     smooth = F.aggregate(
@@ -171,7 +175,7 @@ def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
 
 def metric_anomalies(metrics: DataFrame, lookback: int = 20, z_limit: float = 4.0) -> DataFrame:
     """Finite points more than ``z_limit`` standard deviations from their previous ``lookback`` finite points."""
-    d = _numbered(_points(metrics).filter(C.is_finite("value")), halo=lookback)
+    d, _ = _numbered(_points(metrics).filter(C.is_finite("value")), metrics, halo=lookback)
     w = S.chunk_window(SERIES).rowsBetween(-lookback, -1)
     j = d.select(
         *SERIES,
@@ -200,7 +204,8 @@ def downsampled_history(metrics: DataFrame, max_points: int = 100) -> DataFrame:
         .select(*SERIES, "step", "p.ts", "p.value")
     )
     sizes = per_step.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
-    d = join_on(S.positions(per_step, SERIES, ["step"]), sizes, list(SERIES)).withColumnRenamed(S.POS, "_j")
+    numbered, _ = S.number(per_step, SERIES, ["step"], sizes_from=metrics)
+    d = join_on(numbered, sizes, list(SERIES)).withColumnRenamed(S.POS, "_j")
     m1 = max_points - 1
     jm1 = F.col("_j") - 1
     n1 = F.col("_n") - 1
