@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from trackfold.functions import columns as C
+from trackfold.operators.metrics import LATEST_METRIC_POINT_SQL
 from trackfold.operators.runs import CURRENT_RUNS_SQL, current_runs
 
 
@@ -69,7 +70,7 @@ def _param_map(params: DataFrame) -> DataFrame:
     p = params.select("run_id", "key", C.strip("value").alias("value")).groupBy("run_id", "key").agg(
         F.max("value").alias("value")
     )
-    return p.groupBy("run_id").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("params"))
+    return p.groupBy("run_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("params"))
 
 
 def _empty_map(key_type: str, value_type: str):
@@ -83,13 +84,13 @@ def experiment_runs_view(
     active_exps = experiments.filter(F.col("lifecycle_stage") == "active").select("experiment_id")
     cur = current_runs(runs).filter(F.col("lifecycle_stage") == "active").join(active_exps, "experiment_id", "left_semi")
     tag_map = current_tags(tags).groupBy("run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("tags")
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("tags")
     )
     lm = (
         metrics.groupBy("run_id", "key")
         .agg(F.max(F.struct(C.step_or_zero().alias("step"), "ts", "value")).alias("p"))
         .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", F.col("p.value").alias("value")))).alias("metrics"))
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", F.col("p.value").alias("value"))))).alias("metrics"))
     )
     j = cur.join(_param_map(params), "run_id", "left").join(tag_map, "run_id", "left").join(lm, "run_id", "left")
     return j.select(
@@ -210,7 +211,7 @@ def model_version_lineage(
         .groupBy("run_id", "key")
         .agg(F.max(F.struct(C.step_or_zero().alias("step"), "ts", "value")).alias("p"))
         .groupBy("run_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", F.col("p.value").alias("value")))).alias("_vm"))
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", F.col("p.value").alias("value"))))).alias("_vm"))
     )
     runs_needed = mv.select("run_id").filter(F.col("run_id").isNotNull()).distinct()
     pm = _param_map(params.join(runs_needed, "run_id", "left_semi"))
@@ -310,3 +311,44 @@ SELECT lower({_TRIM.format("nfc_normalize(name)")}) AS normalized_name, count(*)
        list_sort(list(experiment_id)) AS experiment_ids
 FROM experiments GROUP BY 1 HAVING count(*) >= 2
 """
+
+# Maps are built from key and value lists; an empty typed map stands for "nothing logged".
+_PARAM_MAP_SQL = f"""
+SELECT run_id, map(list(key ORDER BY key), list(value ORDER BY key)) AS params
+FROM (SELECT run_id, key, max({_TRIM.format('value')}) AS value FROM params GROUP BY run_id, key)
+GROUP BY run_id
+"""
+
+EXPERIMENT_RUNS_VIEW_SQL = f"""
+WITH cur AS ({CURRENT_RUNS_SQL}),
+p AS ({_PARAM_MAP_SQL}),
+t AS (SELECT run_id, map(list(key ORDER BY key), list(value ORDER BY key)) AS tags FROM ({CURRENT_TAGS_SQL}) GROUP BY run_id),
+m AS (SELECT run_id, map(list(key ORDER BY key), list(value ORDER BY key)) AS metrics FROM ({LATEST_METRIC_POINT_SQL}) GROUP BY run_id)
+SELECT cur.experiment_id, cur.run_id, cur.run_name, cur.user_name, cur.status, cur.start_time, cur.end_time,
+       coalesce(p.params, map([]::VARCHAR[], []::VARCHAR[])) AS params,
+       coalesce(t.tags, map([]::VARCHAR[], []::VARCHAR[])) AS tags,
+       coalesce(m.metrics, map([]::VARCHAR[], []::DOUBLE[])) AS metrics
+FROM cur
+JOIN experiments e ON e.experiment_id = cur.experiment_id AND e.lifecycle_stage = 'active'
+LEFT JOIN p ON p.run_id = cur.run_id
+LEFT JOIN t ON t.run_id = cur.run_id
+LEFT JOIN m ON m.run_id = cur.run_id
+WHERE cur.lifecycle_stage = 'active'
+"""
+
+MODEL_VERSION_LINEAGE_SQL = f"""
+WITH mv AS (SELECT DISTINCT model_name, version, run_id FROM model_versions),
+cur AS ({CURRENT_RUNS_SQL}),
+p AS ({_PARAM_MAP_SQL}),
+v AS (SELECT run_id, map(list(key ORDER BY key), list(value ORDER BY key)) AS vm FROM ({LATEST_METRIC_POINT_SQL})
+      WHERE starts_with(key, 'val_') GROUP BY run_id)
+SELECT mv.model_name, mv.version, mv.run_id, cur.experiment_id, {_TRIM.format('e.name')} AS experiment_name,
+       cur.user_name AS run_user, cur.status AS run_status,
+       CASE WHEN mv.run_id IS NOT NULL THEN coalesce(p.params, map([]::VARCHAR[], []::VARCHAR[])) END AS params,
+       CASE WHEN mv.run_id IS NOT NULL THEN coalesce(v.vm, map([]::VARCHAR[], []::DOUBLE[])) END AS val_metrics
+FROM mv
+LEFT JOIN cur ON cur.run_id = mv.run_id
+LEFT JOIN experiments e ON e.experiment_id = cur.experiment_id
+LEFT JOIN p ON p.run_id = mv.run_id
+LEFT JOIN v ON v.run_id = mv.run_id
+"""
