@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
 from trackfold.functions.ranking import auc_exact
-from trackfold.operators.serving import first_servings
+from trackfold.operators.serving import FIRST_SERVINGS_SQL, first_servings
 
 REPLAY_SCHEMA = (
     "model_name string, kind string, version bigint, stage string, "
@@ -225,6 +225,44 @@ LEFT JOIN n USING (model_name, version)
 """
 
 
+# Production as of each request's serving instant, stated without a replay:
+# a version is in Production at T when its last own change at or before T
+# moved it there and no archiving change of another version to Production
+# came after that change (in change order) and at or before T.
+PRODUCTION_VERSION_AS_OF_SQL = f"""
+WITH ch AS (SELECT DISTINCT model_name, version, {_STAGE_SQL} AS stage, changed_at, changed_by, archive_existing
+            FROM stage_changes),
+r AS (SELECT *, CASE stage WHEN 'Staging' THEN 0 WHEN 'Production' THEN 1 ELSE 2 END AS rk FROM ch),
+q AS (SELECT request_id, model_name, model_version, served_at FROM ({FIRST_SERVINGS_SQL})),
+own AS (SELECT * FROM (
+          SELECT q.request_id, q.served_at, r.*,
+                 row_number() OVER (PARTITION BY q.request_id, r.version
+                                    ORDER BY r.changed_at DESC, r.rk DESC, r.archive_existing DESC) AS rn
+          FROM q JOIN r ON r.model_name = q.model_name AND r.changed_at <= q.served_at)
+        WHERE rn = 1 AND stage = 'Production'),
+live AS (SELECT o.* FROM own o WHERE NOT EXISTS (
+           SELECT 1 FROM r a WHERE a.model_name = o.model_name AND a.stage = 'Production' AND a.archive_existing
+             AND a.version <> o.version AND a.changed_at <= o.served_at
+             AND (a.changed_at > o.changed_at OR (a.changed_at = o.changed_at AND a.rk > o.rk)
+                  OR (a.changed_at = o.changed_at AND a.rk = o.rk AND a.version > o.version))))
+SELECT q.request_id, q.model_name, q.model_version AS served_version, max(live.version) AS production_version
+FROM q LEFT JOIN live ON live.request_id = q.request_id
+GROUP BY q.request_id, q.model_name, q.model_version
+"""
+
+SERVED_VERSION_AUDIT_SQL = f"""
+WITH p AS ({PRODUCTION_VERSION_AS_OF_SQL}),
+d AS (SELECT request_id, CAST(served_at AS DATE) AS day FROM ({FIRST_SERVINGS_SQL}))
+SELECT p.model_name, d.day, count(*) AS requests,
+       count(*) FILTER (WHERE p.served_version IS NULL OR p.production_version IS NULL
+                        OR p.served_version <> p.production_version) AS off_production,
+       count(*) FILTER (WHERE p.served_version IS NULL OR p.production_version IS NULL
+                        OR p.served_version <> p.production_version) / count(*) AS share
+FROM p JOIN d USING (request_id)
+GROUP BY p.model_name, d.day
+"""
+
+
 def register_best_model(
     runs: DataFrame,
     metrics: DataFrame,
