@@ -60,19 +60,11 @@ def test_production_version_as_of_brute_force(spark):
     assert_rows_equal(got, expected)
 
 
-def test_stage_dwell_times_brute_force(spark):
-    folder = data_dir("sf0.01")
+def _stays(folder: str) -> list[tuple]:
+    """(model, version, stage, entered, left or None) for every stay, by direct replay."""
     changes = _changes(folder)
     created = {(r["model_name"], r["version"]): r["created_at"] for r in _table(folder, "model_versions")}
-    totals: dict[tuple, list] = {}
-
-    def add(m, v, s, start, end):
-        end = min(end, AS_OF)
-        micros = max((end - start) // dt.timedelta(microseconds=1), 0)
-        e = totals.setdefault((m, v, s), [0, 0])
-        e[0] += 1
-        e[1] += micros
-
+    out = []
     for m in {k[0] for k in created}:
         enter = {v: ("None", c) for (mm, v), c in created.items() if mm == m}
         for t, _, v, archive, to in changes.get(m, []):
@@ -81,10 +73,27 @@ def test_stage_dwell_times_brute_force(spark):
                 moved += [u for u, (s, _) in enter.items() if u != v and s == to]
             for u in moved:
                 if u in enter:
-                    add(m, u, *enter[u], t)
+                    out.append((m, u, *enter[u], t))
                 enter[u] = (to if u == v else "Archived", t)
         for u, (s, start) in enter.items():
-            add(m, u, s, start, AS_OF)
+            out.append((m, u, s, start, None))
+    return out
+
+
+def test_stage_timeline_brute_force(spark):
+    folder = data_dir("sf0.01")
+    got = [tuple(x) for x in reports.registry_stage_timeline(spark, folder).collect()]
+    assert_rows_equal(got, _stays(folder))
+
+
+def test_stage_dwell_times_brute_force(spark):
+    folder = data_dir("sf0.01")
+    totals: dict[tuple, list] = {}
+    for m, v, s, start, end in _stays(folder):
+        end = min(end or AS_OF, AS_OF)
+        e = totals.setdefault((m, v, s), [0, 0])
+        e[0] += 1
+        e[1] += max((end - start) // dt.timedelta(microseconds=1), 0)
     expected = [(m, v, s, n, micros // 1_000_000) for (m, v, s), (n, micros) in totals.items()]
     got = [tuple(x) for x in reports.stage_dwell_times(spark, folder).collect()]
     assert_rows_equal(got, expected)

@@ -230,6 +230,28 @@ def _heavy_hitters(per_run: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def metric_series_sizes(metrics: DataFrame) -> DataFrame:
+    """Per run and key: logged rows, distinct points, share of the whole log and chunks needed.
+
+    Shows where the metric log is skewed and how many bounded chunks the
+    series statistics cut each series into.  The log total is a scalar
+    subquery, so the per-series rows are never gathered in one partition.
+    """
+    from trackfold.functions.series import CHUNK_ROWS
+
+    rows = metrics.groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("rows"))
+    points = metric_points(metrics).groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("points"))
+    total = metrics.agg(F.count(F.lit(1))).scalar()
+    return rows.join(points, ["run_id", "key"]).select(
+        "run_id",
+        "key",
+        "rows",
+        "points",
+        (F.col("rows") / total).alias("share_of_log"),
+        F.ceil(F.col("points") / F.lit(CHUNK_ROWS)).cast("bigint").alias("chunks"),
+    )
+
+
 def approx_metric_quantiles(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per key: exact count of finite values and p50/p90/p99 within 1/accuracy rank error."""
     fin = metrics.filter(C.is_finite("value"))
@@ -500,3 +522,12 @@ SELECT experiment_id, key, count(*) AS n,
        CASE WHEN count(*) >= 3 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS pearson
 FROM j GROUP BY experiment_id, key
 """
+
+METRIC_SERIES_SIZES_SQL = """
+WITH r AS (SELECT run_id, key, count(*) AS rows FROM metrics GROUP BY 1, 2),
+p AS (SELECT run_id, key, count(*) AS points
+      FROM (SELECT DISTINCT run_id, key, coalesce(step, 0) AS step, ts, value FROM metrics) GROUP BY 1, 2)
+SELECT r.run_id, r.key, r.rows, p.points, r.rows / (SELECT count(*) FROM metrics) AS share_of_log,
+       CAST(ceil(p.points / 1000000) AS BIGINT) AS chunks
+FROM r JOIN p USING (run_id, key)
+"""

@@ -89,6 +89,18 @@ def replay_registry(model_versions: DataFrame, stage_changes: DataFrame) -> Data
     return ch.unionByName(mv).groupBy("model_name").applyInPandas(_replay, REPLAY_SCHEMA)
 
 
+def registry_stage_timeline(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """One row per stay of a version in a stage: entered_at and left_at (null while it lasts).
+
+    Every version starts in None at its creation; the other stays follow
+    from replaying the model's stage changes, archiving side effects included.
+    """
+    stays = replay_registry(model_versions, stage_changes).filter(F.col("kind") == "stay")
+    return stays.select(
+        "model_name", "version", "stage", F.col("entered").alias("entered_at"), F.col("left_at")
+    )
+
+
 def model_stage_current(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """Every registered version's stage after all changes, when it entered it, and its change count."""
     stays = replay_registry(model_versions, stage_changes).filter(

@@ -94,6 +94,10 @@ def metric_volume_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame
     return metrics.metric_volume_heavy_hitters(_t(spark, base_dir).metrics)
 
 
+def metric_series_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.metric_series_sizes(_t(spark, base_dir).metrics)
+
+
 def approx_metric_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.approx_metric_quantiles(_t(spark, base_dir).metrics)
 
@@ -313,6 +317,11 @@ def model_stage_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.model_stage_current(t.model_versions, t.stage_changes)
 
 
+def registry_stage_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return registry.registry_stage_timeline(t.model_versions, t.stage_changes)
+
+
 def stage_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return registry.stage_dwell_times(t.model_versions, t.stage_changes)
