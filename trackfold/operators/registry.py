@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
 from trackfold.functions.ranking import auc_exact
-from trackfold.operators.serving import FIRST_SERVINGS_SQL, first_servings
+from trackfold.operators.serving import FIRST_SERVINGS_SQL, LABELED_INFERENCE_SQL, auc_by_group_sql, first_servings
 
 REPLAY_SCHEMA = (
     "model_name string, kind string, version bigint, stage string, "
@@ -275,6 +275,28 @@ GROUP BY p.model_name, d.day
 """
 
 
+# Champion (highest Production version) and challenger (highest Staging
+# version) after all changes, evaluated on labelled live traffic.
+CHAMPION_CHALLENGER_SQL = f"""
+WITH cur AS ({MODEL_STAGE_CURRENT_SQL}),
+roles AS (SELECT model_name, 'champion' AS role, max(version) AS version FROM cur WHERE stage = 'Production' GROUP BY 1
+          UNION ALL
+          SELECT model_name, 'challenger' AS role, max(version) AS version FROM cur WHERE stage = 'Staging' GROUP BY 1),
+l AS ({LABELED_INFERENCE_SQL}),
+lab AS (SELECT l.model_name, l.model_version AS version, l.score, l.label
+        FROM l JOIN (SELECT DISTINCT model_name, version FROM roles) r
+          ON r.model_name = l.model_name AND r.version = l.model_version),
+acc AS (SELECT model_name, version, count(*) AS n_labeled,
+               avg(CASE WHEN (score >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM lab GROUP BY 1, 2),
+auc AS ({auc_by_group_sql("SELECT * FROM lab", "model_name, version", "score")})
+SELECT roles.model_name, roles.role, roles.version, coalesce(acc.n_labeled, 0) AS n_labeled, acc.accuracy, auc.auc
+FROM roles
+LEFT JOIN acc ON acc.model_name = roles.model_name AND acc.version = roles.version
+LEFT JOIN auc ON auc.model_name = roles.model_name AND auc.version = roles.version
+"""
+
+
 def register_best_model(
     runs: DataFrame,
     metrics: DataFrame,

@@ -432,7 +432,7 @@ FROM c
 """
 
 
-def _auc_sql(source: str, groups: str, score: str) -> str:
+def auc_by_group_sql(source: str, groups: str, score: str) -> str:
     return f"""
 WITH s AS ({source}),
 cells AS (SELECT {groups}, {score} AS sc, count(*) FILTER (WHERE label = 1) AS pos,
@@ -448,8 +448,8 @@ FROM cum GROUP BY {groups}
 # NaN (ordered above every number) and scores of 1 or more fall in the top bin.
 _BIN_SQL = "CAST(least(floor({s} * {b}), {b} - 1) AS INTEGER)"
 
-ROC_AUC_EXACT_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", "score")
-ROC_AUC_BINNED_SQL = _auc_sql(LABELED_INFERENCE_SQL, "model_name, model_version", _BIN_SQL.format(s="score", b=100))
+ROC_AUC_EXACT_SQL = auc_by_group_sql(LABELED_INFERENCE_SQL, "model_name, model_version", "score")
+ROC_AUC_BINNED_SQL = auc_by_group_sql(LABELED_INFERENCE_SQL, "model_name, model_version", _BIN_SQL.format(s="score", b=100))
 
 DAILY_CONFUSION_SQL = f"""
 WITH l AS ({LABELED_INFERENCE_SQL})
@@ -497,8 +497,8 @@ FROM g JOIN b USING (model_name)
 """
 
 UNDERPERFORMING_SEGMENTS_SQL = f"""
-WITH seg AS ({_auc_sql(f"SELECT model_name, coalesce(segment, 'UNKNOWN') AS segment, score, label FROM ({LABELED_INFERENCE_SQL})", "model_name, segment", "score")}),
-overall AS ({_auc_sql(LABELED_INFERENCE_SQL, "model_name", "score")})
+WITH seg AS ({auc_by_group_sql(f"SELECT model_name, coalesce(segment, 'UNKNOWN') AS segment, score, label FROM ({LABELED_INFERENCE_SQL})", "model_name, segment", "score")}),
+overall AS ({auc_by_group_sql(LABELED_INFERENCE_SQL, "model_name", "score")})
 SELECT seg.model_name, seg.segment, seg.n, seg.auc, overall.auc AS overall_auc, overall.auc - seg.auc AS shortfall
 FROM seg JOIN overall USING (model_name)
 WHERE seg.n >= 200 AND seg.auc IS NOT NULL AND seg.auc < overall.auc - 0.05
