@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.conftest import assert_rows_equal, data_dir
+from trackfold.functions import series
 from trackfold.plans import reports
 
 STAGES = ("Staging", "Production", "Archived")
@@ -80,10 +82,14 @@ def _stays(folder: str) -> list[tuple]:
     return out
 
 
-def test_stage_timeline_brute_force(spark):
-    folder = data_dir("sf0.01")
-    got = [tuple(x) for x in reports.registry_stage_timeline(spark, folder).collect()]
-    assert_rows_equal(got, _stays(folder))
+@pytest.mark.parametrize("chunk_rows", [None, 2])
+def test_stage_timeline_brute_force(spark, monkeypatch, chunk_rows):
+    if chunk_rows:
+        # Two-row chunks send the archiving lookup through chunk prefixes.
+        monkeypatch.setattr(series, "CHUNK_ROWS", chunk_rows)
+    for folder in (data_dir("sf0.01"), data_dir("odd")):
+        got = [tuple(x) for x in reports.registry_stage_timeline(spark, folder).collect()]
+        assert_rows_equal(got, _stays(folder))
 
 
 def test_stage_dwell_times_brute_force(spark):

@@ -1,18 +1,23 @@
 """Model registry: version stages, dwell times and Production as of any instant.
 
-Stage changes form an ordered state machine per model: a change moves its
-version, and with ``archive_existing`` also archives the model's other
-versions in the target stage at that instant.  That side effect makes the
-state after an event depend on every earlier event of the model, so the
-audit log is replayed once per model with ``applyInPandas`` (the registry
-log of one model is a few thousand changes at most; serving traffic never
-goes through this step).  The replay emits two small tables:
-
-* stays: (version, stage, entered, left) intervals, ``left`` null while open;
-* timeline: (start, end, production_version) segments of the model.
-
-Everything else (current stage, dwell times, Production per request,
-champion/challenger comparison) is DataFrame joins and aggregates over them.
+Stage changes apply in order (changed_at, then Staging, Production,
+Archived): a change moves its version, and with ``archive_existing`` also
+archives the model's other versions then in the target stage.  That side
+effect looks sequential, but it has a closed form that needs no replay:
+
+* after its own change into stage S, a version stays in S until the earlier
+  of its next own change and the first later archiving change into S;
+* when the archiving change comes first, it sits in Archived from then until
+  its next own change (archiving into Archived changes nothing).
+
+The "first later archiving change into S" is a running minimum along the
+model's changes to S in descending order, computed in bounded chunks
+(``trackfold.functions.series``), so a model with most of the registry
+traffic is never gathered into one task.  The result is a table of stays
+(version, stage, entered, left) from which the current stage, dwell times,
+Production per request and champion/challenger follow by joins and
+aggregates.  (The streaming job keeps a per-model replay, ``_replay``, as its
+state update.)
 """
 
 from __future__ import annotations
@@ -25,12 +30,6 @@ from trackfold.functions import columns as C
 from trackfold.functions.ranking import auc_exact
 from trackfold.operators.serving import FIRST_SERVINGS_SQL, LABELED_INFERENCE_SQL, auc_by_group_sql, first_servings
 
-REPLAY_SCHEMA = (
-    "model_name string, kind string, version bigint, stage string, "
-    "entered timestamp_ntz, left_at timestamp_ntz"
-)
-
-
 def normalized_changes(stage_changes: DataFrame) -> DataFrame:
     """Stage changes with stages capitalised and exact repeats removed."""
     return stage_changes.select(
@@ -39,6 +38,11 @@ def normalized_changes(stage_changes: DataFrame) -> DataFrame:
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Replay one model's changes in order; the streaming job's per-model state update.
+
+    Returns stay rows (kind "stay": version, stage, entered, left_at) and
+    the Production timeline (kind "timeline").
+    """
     model = pdf["model_name"].iloc[0]
     versions = pdf[pdf["kind"] == "version"]
     changes = pdf[pdf["kind"] == "change"].sort_values(["changed_at", "rank", "version", "archive_existing"])
@@ -76,36 +80,60 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def replay_registry(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
-    """Replay every model's stage changes; returns stay and timeline rows (see module doc)."""
-    ch = normalized_changes(stage_changes).select(
-        "model_name", F.lit("change").alias("kind"), "version", "to_stage", "changed_at",
-        "archive_existing", C.stage_rank("to_stage").alias("rank"),
-    )
-    mv = model_versions.select("model_name", "version", "created_at").distinct().select(
-        "model_name", F.lit("version").alias("kind"), "version", F.lit(None).cast("string").alias("to_stage"),
-        F.col("created_at").alias("changed_at"), F.lit(False).alias("archive_existing"), F.lit(-1).alias("rank"),
-    )
-    return ch.unionByName(mv).groupBy("model_name").applyInPandas(_replay, REPLAY_SCHEMA)
+def _change_key() -> F.Column:
+    """Order of changes within a model: instant, stage order, version, archiving last."""
+    return F.struct("changed_at", "rank", "version", "archive_existing")
+
 
+def registry_stays(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """Every stay of every version in a stage: model_name, version, stage, entered, left_at (null while open)."""
+    from pyspark.sql import Window
 
-def registry_stage_timeline(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
-    """One row per stay of a version in a stage: entered_at and left_at (null while it lasts).
+    from trackfold.functions import series
 
-    Every version starts in None at its creation; the other stays follow
-    from replaying the model's stage changes, archiving side effects included.
-    """
-    stays = replay_registry(model_versions, stage_changes).filter(F.col("kind") == "stay")
-    return stays.select(
-        "model_name", "version", "stage", F.col("entered").alias("entered_at"), F.col("left_at")
+    ch = normalized_changes(stage_changes).withColumn("rank", C.stage_rank("to_stage")).withColumn("_k", _change_key())
+    # Each version's own changes with the next one (a version logs few changes).
+    per_version = Window.partitionBy("model_name", "version").orderBy("_k")
+    own = ch.select(
+        "model_name", "version", F.col("to_stage").alias("stage"), "changed_at", "_k",
+        F.lead("_k").over(per_version).alias("_next_k"),
+    )
+    # For each own change into S, the first later archiving change into S:
+    # an exclusive running minimum over the model's changes to S, descending.
+    sweeps = ch.filter(F.col("archive_existing") & (F.col("to_stage") != "Archived")).select(
+        "model_name", F.col("to_stage").alias("stage"), "_k", F.lit(1).alias("_kind")
+    )
+    asks = own.select("model_name", "stage", "_k", F.lit(0).alias("_kind"))
+    both = asks.unionByName(sweeps)
+    group = ["model_name", "stage"]
+    numbered, several = series.number(both, group, [F.col("_k").desc(), F.col("_kind").asc()])
+    nearest = series.running(
+        numbered, group, [("_sweep_k", "min", F.when(F.col("_kind") == 1, F.col("_k")))],
+        inclusive=False, several_chunks=several,
+    ).filter(F.col("_kind") == 0).select("model_name", "stage", "_k", "_sweep_k")
+    own = own.join(nearest, ["model_name", "stage", "_k"], "left")
+    swept = F.col("_sweep_k").isNotNull() & (F.col("_next_k").isNull() | (F.col("_sweep_k") < F.col("_next_k")))
+    own = own.withColumn("_swept", swept)
+    stays_in_target = own.select(
+        "model_name", "version", "stage", F.col("changed_at").alias("entered"),
+        F.when(F.col("_swept"), F.col("_sweep_k.changed_at")).otherwise(F.col("_next_k.changed_at")).alias("left_at"),
     )
+    archived = own.filter(F.col("_swept")).select(
+        "model_name", "version", F.lit("Archived").alias("stage"), F.col("_sweep_k.changed_at").alias("entered"),
+        F.col("_next_k.changed_at").alias("left_at"),
+    )
+    first = own.groupBy("model_name", "version").agg(F.min("_k").alias("_first"))
+    created = model_versions.select("model_name", "version", "created_at").distinct()
+    in_none = created.join(first, ["model_name", "version"], "left").select(
+        "model_name", "version", F.lit("None").alias("stage"), F.col("created_at").alias("entered"),
+        F.col("_first.changed_at").alias("left_at"),
+    )
+    return stays_in_target.unionByName(archived).unionByName(in_none)
 
 
 def model_stage_current(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """Every registered version's stage after all changes, when it entered it, and its change count."""
-    stays = replay_registry(model_versions, stage_changes).filter(
-        (F.col("kind") == "stay") & F.col("left_at").isNull()
-    )
+    stays = registry_stays(model_versions, stage_changes).filter(F.col("left_at").isNull())
     n_changes = normalized_changes(stage_changes).groupBy("model_name", "version").agg(
         F.count(F.lit(1)).alias("n_changes")
     )
@@ -124,7 +152,7 @@ def model_stage_current(model_versions: DataFrame, stage_changes: DataFrame) ->
 def stage_dwell_times(model_versions: DataFrame, stage_changes: DataFrame, as_of: str = "2026-07-04 00:00:00") -> DataFrame:
     """Per version and stage ever held: times entered and whole seconds spent (open stays up to as_of)."""
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
-    stays = replay_registry(model_versions, stage_changes).filter(F.col("kind") == "stay")
+    stays = registry_stays(model_versions, stage_changes)
     mv = model_versions.select("model_name", "version").distinct()
     stays = stays.join(mv, ["model_name", "version"], "left_semi")
     end = F.coalesce("left_at", as_of_ts)
@@ -136,25 +164,26 @@ def stage_dwell_times(model_versions: DataFrame, stage_changes: DataFrame, as_of
     )
 
 
-def production_timeline(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
-    """Segments [start, end) during which a model's highest Production version was constant."""
-    return replay_registry(model_versions, stage_changes).filter(F.col("kind") == "timeline").select(
-        "model_name", F.col("entered").alias("start"), F.col("left_at").alias("end"), F.col("version").alias("production_version")
+def production_stays(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """Intervals [start, end) during which a version was in Production (end null while it is)."""
+    stays = registry_stays(model_versions, stage_changes).filter(
+        (F.col("stage") == "Production") & (F.col("left_at").isNull() | (F.col("left_at") > F.col("entered")))
     )
+    return stays.select("model_name", "version", F.col("entered").alias("start"), F.col("left_at").alias("end"))
 
 
 def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """For each request (first serving), the model's highest Production version at serving time.
 
-    An interval join done as an equi-join on (model, day): each timeline
-    segment is repeated for the days it covers (segments are few), and the
-    request picks the one segment containing its instant.
+    An interval join done as an equi-join on (model, day): each Production
+    stay is repeated for the days it covers (stays are few), the request
+    meets the stays containing its instant, and the highest version wins.
     """
     req = first_servings(inference_log).select(
         "request_id", "model_name", F.col("model_version").alias("served_version"), "served_at"
     )
     last_day = req.agg(F.max(C.day_of("served_at")).alias("d")).first()["d"]
-    seg = production_timeline(model_versions, stage_changes)
+    seg = production_stays(model_versions, stage_changes)
     if last_day is not None:
         end_day = F.coalesce(F.to_date("end"), F.lit(last_day))
     else:
@@ -165,7 +194,7 @@ def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame
     req = req.withColumn("day", C.day_of("served_at"))
     j = req.join(seg, (req.model_name == seg.model_name) & (req.day == seg.day)
                  & (seg.start <= req.served_at) & (seg.end.isNull() | (req.served_at < seg.end)), "left")
-    return j.select("request_id", req.model_name, "served_version", "production_version")
+    return j.groupBy("request_id", req.model_name, "served_version").agg(F.max("version").alias("production_version"))
 
 
 def served_version_audit(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
