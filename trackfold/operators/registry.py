@@ -16,13 +16,11 @@ model's changes to S in descending order, computed in bounded chunks
 traffic is never gathered into one task.  The result is a table of stays
 (version, stage, entered, left) from which the current stage, dwell times,
 Production per request and champion/challenger follow by joins and
-aggregates.  (The streaming job keeps a per-model replay, ``_replay``, as its
-state update.)
+aggregates.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,49 +35,6 @@ def normalized_changes(stage_changes: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one model's changes in order; the streaming job's per-model state update.
-
-    Returns stay rows (kind "stay": version, stage, entered, left_at) and
-    the Production timeline (kind "timeline").
-    """
-    model = pdf["model_name"].iloc[0]
-    versions = pdf[pdf["kind"] == "version"]
-    changes = pdf[pdf["kind"] == "change"].sort_values(["changed_at", "rank", "version", "archive_existing"])
-    open_stay: dict[int, tuple[str, object]] = {}
-    for v, created in zip(versions["version"], versions["changed_at"]):
-        open_stay[int(v)] = ("None", created)
-    rows = []
-    timeline = []
-
-    def move(v: int, stage: str, t) -> None:
-        if v in open_stay:
-            s, entered = open_stay[v]
-            rows.append(("stay", v, s, entered, t))
-        open_stay[v] = (stage, t)
-
-    for t, group in changes.groupby("changed_at", sort=True):
-        for v, stage, arch in zip(group["version"], group["to_stage"], group["archive_existing"]):
-            v = int(v)
-            move(v, stage, t)
-            if bool(arch):
-                for u, (s, _) in list(open_stay.items()):
-                    if u != v and s == stage and stage != "Archived":
-                        move(u, "Archived", t)
-        prod = [u for u, (s, _) in open_stay.items() if s == "Production"]
-        timeline.append((t, max(prod) if prod else None))
-    for v, (s, entered) in open_stay.items():
-        rows.append(("stay", v, s, entered, None))
-    for i, (t, prod) in enumerate(timeline):
-        end = timeline[i + 1][0] if i + 1 < len(timeline) else None
-        if prod is not None:
-            rows.append(("timeline", prod, "Production", t, end))
-    out = pd.DataFrame(rows, columns=["kind", "version", "stage", "entered", "left_at"])
-    out.insert(0, "model_name", model)
-    out["version"] = out["version"].astype("Int64")
-    return out
-
-
 def _change_key() -> F.Column:
     """Order of changes within a model: instant, stage order, version, archiving last."""
     return F.struct("changed_at", "rank", "version", "archive_existing")
