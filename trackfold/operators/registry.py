@@ -86,6 +86,16 @@ def registry_stays(model_versions: DataFrame, stage_changes: DataFrame) -> DataF
     return stays_in_target.unionByName(archived).unionByName(in_none)
 
 
+def registry_stage_timeline(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """One row per stay of a version in a stage: entered_at and left_at (null while it lasts).
+
+    Every version starts in None at its creation; the other stays follow
+    from its own changes and the archiving changes of other versions.
+    """
+    stays = registry_stays(model_versions, stage_changes)
+    return stays.select("model_name", "version", "stage", F.col("entered").alias("entered_at"), "left_at")
+
+
 def model_stage_current(model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """Every registered version's stage after all changes, when it entered it, and its change count."""
     stays = registry_stays(model_versions, stage_changes).filter(F.col("left_at").isNull())
@@ -281,6 +291,47 @@ LEFT JOIN auc ON auc.model_name = roles.model_name AND auc.version = roles.versi
 """
 
 
+# Stays by the closed form: changes numbered in model order; a version leaves
+# its stage at its next own change or at the first later archiving change into
+# that stage, whichever comes first, and in the second case sits in Archived
+# until its next own change.
+REGISTRY_STAGE_TIMELINE_SQL = f"""
+WITH ch AS (SELECT DISTINCT model_name, version, {_STAGE_SQL} AS stage, changed_at, changed_by, archive_existing
+            FROM stage_changes),
+o AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY changed_at,
+               CASE stage WHEN 'Staging' THEN 0 WHEN 'Production' THEN 1 ELSE 2 END, version, archive_existing) AS ord
+      FROM ch),
+own AS (SELECT *, lead(ord) OVER w AS next_ord, lead(changed_at) OVER w AS next_at
+        FROM o WINDOW w AS (PARTITION BY model_name, version ORDER BY ord)),
+sw AS (SELECT own.*, (SELECT min(a.ord) FROM o a WHERE a.model_name = own.model_name AND a.stage = own.stage
+                        AND a.archive_existing AND a.stage <> 'Archived' AND a.ord > own.ord) AS sweep_ord
+       FROM own),
+s AS (SELECT sw.*, sweep_ord IS NOT NULL AND (next_ord IS NULL OR sweep_ord < next_ord) AS swept,
+             (SELECT a.changed_at FROM o a WHERE a.model_name = sw.model_name AND a.ord = sw.sweep_ord) AS sweep_at
+      FROM sw),
+mv AS (SELECT DISTINCT model_name, version, created_at FROM model_versions),
+first AS (SELECT model_name, version, min(changed_at) AS first_at FROM ch GROUP BY 1, 2)
+SELECT model_name, version, stage, changed_at AS entered_at, CASE WHEN swept THEN sweep_at ELSE next_at END AS left_at
+FROM s
+UNION ALL
+SELECT model_name, version, 'Archived', sweep_at, next_at FROM s WHERE swept
+UNION ALL
+SELECT mv.model_name, mv.version, 'None', mv.created_at, first.first_at
+FROM mv LEFT JOIN first ON first.model_name = mv.model_name AND first.version = mv.version
+"""
+
+STAGE_DWELL_TIMES_SQL = f"""
+WITH t AS ({REGISTRY_STAGE_TIMELINE_SQL}),
+k AS (SELECT t.* FROM t JOIN (SELECT DISTINCT model_name, version FROM model_versions) mv
+        ON mv.model_name = t.model_name AND mv.version = t.version)
+SELECT model_name, version, stage, count(*) AS entries,
+       CAST(floor(sum(greatest(epoch_us(least(coalesce(left_at, TIMESTAMP '2026-07-04 00:00:00'),
+                                             TIMESTAMP '2026-07-04 00:00:00')) - epoch_us(entered_at), 0))
+                  / 1000000) AS BIGINT) AS seconds
+FROM k GROUP BY 1, 2, 3
+"""
+
+
 def register_best_model(
     runs: DataFrame,
     metrics: DataFrame,
