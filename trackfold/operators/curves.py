@@ -294,3 +294,18 @@ first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER
 SELECT first.run_id, i.step AS best_step, i.value AS best_value, first.stop_step
 FROM first JOIN i ON i.run_id = first.run_id AND i.rn = first.last_imp
 """
+
+# The exact recurrence, one position per step of the recursion.
+SMOOTHED_HISTORY_SQL = f"""
+WITH RECURSIVE p AS ({_POINTS_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY step, ts, value) AS rn
+      FROM p WHERE isfinite(value)),
+s(run_id, key, rn, step, ts, value, smoothed) AS (
+  SELECT run_id, key, rn, step, ts, value, value FROM f WHERE rn = 1
+  UNION ALL
+  SELECT f.run_id, f.key, f.rn, f.step, f.ts, f.value, s.smoothed * 0.6 + f.value * (1 - 0.6)
+  FROM s JOIN f ON f.run_id = s.run_id AND f.key = s.key AND f.rn = s.rn + 1)
+SELECT run_id, key, step, ts, value, smoothed FROM s
+UNION ALL
+SELECT run_id, key, step, ts, value, CAST(NULL AS DOUBLE) AS smoothed FROM p WHERE NOT isfinite(value)
+"""
