@@ -317,22 +317,58 @@ def approx_distinct_requests(inference_log: DataFrame, rsd: float = 0.01, exact_
     )
 
 
-def score_drift_psi(inference_log: DataFrame, bins: int = 10, floor: float = 0.0001) -> DataFrame:
-    """Weekly population stability index of each model's score distribution against its first week."""
-    req = first_servings(inference_log).select("model_name", C.week_start("served_at").alias("week_start"), score_bin("score", bins).alias("bin"))
-    counts = req.groupBy("model_name", "week_start", "bin").agg(F.count(F.lit(1)).alias("c"))
-    weeks = counts.groupBy("model_name", "week_start").agg(F.sum("c").alias("n"))
-    grid = weeks.select("model_name", "week_start", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    full = grid.join(counts, ["model_name", "week_start", "bin"], "left").withColumn(
+def _weekly_psi(binned: DataFrame, groups: list[str], bins: int, floor: float) -> DataFrame:
+    """PSI of each group's weekly bin shares against the group's first week: groups, week_start, n, psi.
+
+    ``binned`` has the group columns, week_start and bin.  Bin counts are one
+    partial aggregate; the weekly grid, baseline and sum run over the small
+    (group, week, bin) table.
+    """
+    counts = binned.groupBy(*groups, "week_start", "bin").agg(F.count(F.lit(1)).alias("c"))
+    weeks = counts.groupBy(*groups, "week_start").agg(F.sum("c").alias("n"))
+    grid = weeks.select(*groups, "week_start", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = join_on(grid, counts, [*groups, "week_start", "bin"], "left").withColumn(
         "p", F.greatest(F.coalesce("c", F.lit(0)) / F.col("n"), F.lit(floor))
     )
-    first_week = F.min("week_start").over(Window.partitionBy("model_name"))
-    full = full.withColumn("_first", first_week)
-    base = full.filter(F.col("week_start") == F.col("_first")).select("model_name", "bin", F.col("p").alias("b"))
-    psi = full.join(base, ["model_name", "bin"]).groupBy("model_name", "week_start", "n").agg(
+    full = full.withColumn("_first", F.min("week_start").over(Window.partitionBy(*groups)))
+    base = full.filter(F.col("week_start") == F.col("_first")).select(*groups, "bin", F.col("p").alias("b"))
+    psi = join_on(full, base, [*groups, "bin"]).groupBy(*groups, "week_start", "n").agg(
         F.sum((F.col("p") - F.col("b")) * F.log(F.col("p") / F.col("b"))).alias("psi")
     )
-    return psi.select("model_name", "week_start", "n", "psi")
+    return psi.select(*groups, "week_start", "n", "psi")
+
+
+def score_drift_psi(inference_log: DataFrame, bins: int = 10, floor: float = 0.0001) -> DataFrame:
+    """Weekly population stability index of each model's score distribution against its first week."""
+    req = first_servings(inference_log).select(
+        "model_name", C.week_start("served_at").alias("week_start"), score_bin("score", bins).alias("bin")
+    )
+    return _weekly_psi(req, ["model_name"], bins, floor)
+
+
+# PSI levels commonly read as stable (below 0.1), moderate shift and major shift (0.25 and above).
+PSI_MODERATE = 0.1
+PSI_MAJOR = 0.25
+
+
+def segment_drift(inference_log: DataFrame, bins: int = 10, floor: float = 0.0001) -> DataFrame:
+    """Weekly score PSI per model and segment against the segment's own first week, with a drift level.
+
+    Requests are first servings; segments are trimmed and upper-cased, null
+    becoming UNKNOWN.  A model's traffic can look stable overall while one
+    segment shifts; this report shows which.
+    """
+    req = first_servings(inference_log).select(
+        "model_name", C.segment_or_unknown("segment").alias("segment"),
+        C.week_start("served_at").alias("week_start"), score_bin("score", bins).alias("bin"),
+    )
+    psi = _weekly_psi(req, ["model_name", "segment"], bins, floor)
+    level = (
+        F.when(F.col("psi") >= PSI_MAJOR, F.lit("major"))
+        .when(F.col("psi") >= PSI_MODERATE, F.lit("moderate"))
+        .otherwise(F.lit("stable"))
+    )
+    return psi.withColumn("level", level)
 
 
 def feature_columns(features: str = "features", n: int = N_FEATURES):
@@ -571,3 +607,22 @@ SELECT model_name, count(*) AS requests, count(*) FILTER (WHERE fk IN (SELECT fk
        (count(*) FILTER (WHERE fk IN (SELECT fk FROM e))) / count(*) AS overlap_share
 FROM k GROUP BY 1
 """
+
+SEGMENT_DRIFT_SQL = f"""
+WITH r AS ({FIRST_SERVINGS_SQL}),
+b AS (SELECT model_name, coalesce(upper({_TRIM.format('segment')}), 'UNKNOWN') AS segment,
+             CAST(date_trunc('week', served_at) AS DATE) AS week_start,
+             {_BIN_SQL.format(s="score", b=10)} AS bin FROM r),
+c AS (SELECT model_name, segment, week_start, bin, count(*) AS c FROM b GROUP BY 1, 2, 3, 4),
+w AS (SELECT model_name, segment, week_start, sum(c) AS n FROM c GROUP BY 1, 2, 3),
+g AS (SELECT w.model_name, w.segment, w.week_start, w.n, k.bin,
+             greatest(coalesce(c.c, 0) / w.n, 0.0001) AS p,
+             min(w.week_start) OVER (PARTITION BY w.model_name, w.segment) AS first_week
+      FROM w CROSS JOIN (SELECT range AS bin FROM range(10)) k
+      LEFT JOIN c ON c.model_name = w.model_name AND c.segment = w.segment AND c.week_start = w.week_start AND c.bin = k.bin),
+base AS (SELECT model_name, segment, bin, p AS b FROM g WHERE week_start = first_week),
+s AS (SELECT g.model_name, g.segment, g.week_start, CAST(any_value(g.n) AS BIGINT) AS n,
+             sum((g.p - base.b) * ln(g.p / base.b)) AS psi
+      FROM g JOIN base USING (model_name, segment, bin) GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN psi >= 0.25 THEN 'major' WHEN psi >= 0.1 THEN 'moderate' ELSE 'stable' END AS level FROM s
+"""

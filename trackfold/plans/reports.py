@@ -270,6 +270,10 @@ def score_drift_psi(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.score_drift_psi(_t(spark, base_dir).inference_log)
 
 
+def segment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.segment_drift(_t(spark, base_dir).inference_log)
+
+
 def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return serving.feature_drift(t.inference_log, t.examples)
