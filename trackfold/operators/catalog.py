@@ -109,7 +109,7 @@ def experiment_runs_view(
 
 def purge_candidates(experiments: DataFrame, runs: DataFrame) -> DataFrame:
     """Runs due for permanent deletion, with the reason."""
-    cur = current_runs(runs).select("run_id", "experiment_id", "lifecycle_stage")
+    cur = current_runs(runs, ["experiment_id", "lifecycle_stage"])
     exps = experiments.select("experiment_id", F.col("lifecycle_stage").alias("_exp_stage"))
     j = cur.join(exps, "experiment_id", "left")
     reason = F.when(F.col("lifecycle_stage") == "deleted", F.lit("run_deleted")).when(
@@ -202,7 +202,7 @@ def model_version_lineage(
 ) -> DataFrame:
     """Each registered version with its source run, experiment, params and validation metrics."""
     mv = model_versions.select("model_name", "version", "run_id").distinct()
-    cur = current_runs(runs).select(
+    cur = current_runs(runs, ["experiment_id", "user_name", "status"]).select(
         "run_id", "experiment_id", F.col("user_name").alias("run_user"), F.col("status").alias("run_status")
     )
     exps = experiments.select("experiment_id", C.strip("name").alias("experiment_name"))

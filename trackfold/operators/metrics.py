@@ -84,13 +84,15 @@ DEFAULT_COMPARE_KEYS = ("val_loss", "val_accuracy", "val_auc", "val_rmse")
 
 def compare_runs(runs: DataFrame, metrics: DataFrame, keys: Sequence[str] = DEFAULT_COMPARE_KEYS) -> DataFrame:
     """Active runs side by side, one column per chosen key's latest value."""
-    cur = current_runs(runs).filter(F.col("lifecycle_stage") == "active")
+    cur = current_runs(runs, ["experiment_id", "run_name", "status", "lifecycle_stage"]).filter(
+        F.col("lifecycle_stage") == "active"
+    )
     wide = latest_values_wide(metrics, keys)
     return cur.select("run_id", "experiment_id", "run_name", "status").join(wide, "run_id", "left")
 
 
 def _eligible_finished(runs: DataFrame) -> DataFrame:
-    return current_runs(runs).filter(
+    return current_runs(runs, ["experiment_id", "status", "lifecycle_stage"]).filter(
         (F.col("lifecycle_stage") == "active") & (F.col("status") == "FINISHED")
     )
 
@@ -129,7 +131,7 @@ def search_runs(
     Rows are numbered by descending metric, ties by run_id, with a balanced
     positional ranking rather than one global sort task.
     """
-    cur = current_runs(runs).filter(F.col("lifecycle_stage") == "active").select("run_id", "experiment_id")
+    cur = current_runs(runs, ["experiment_id", "lifecycle_stage"]).filter(F.col("lifecycle_stage") == "active").select("run_id", "experiment_id")
     lv = latest_values_wide(metrics, [metric])
     hits = lv.filter((F.col(metric) > F.lit(threshold)) & ~F.isnan(metric))
     p = (
@@ -300,7 +302,7 @@ def sweep_rollup(runs: DataFrame, metrics: DataFrame, key: str = "val_loss", max
 
 def repeated_configs(runs: DataFrame, params: DataFrame, metrics: DataFrame, metric: str = "val_auc", ignore_key: str = "seed") -> DataFrame:
     """Runs of one experiment sharing a configuration apart from the seed, with metric spread."""
-    active = current_runs(runs).filter(F.col("lifecycle_stage") == "active").select("run_id", "experiment_id")
+    active = current_runs(runs, ["experiment_id", "lifecycle_stage"]).filter(F.col("lifecycle_stage") == "active").select("run_id", "experiment_id")
     pairs = params.filter(F.col("key") != ignore_key).select("run_id", "key", C.strip("value").alias("value"))
     config = pairs.groupBy("run_id").agg(
         F.array_sort(F.collect_set(F.struct("key", "value"))).alias("config")

@@ -346,7 +346,9 @@ def register_best_model(
     from trackfold.operators.metrics import latest_values_wide
     from trackfold.operators.runs import current_runs
 
-    cur = current_runs(runs).filter((F.col("lifecycle_stage") == "active") & (F.col("status") == "FINISHED"))
+    cur = current_runs(runs, ["experiment_id", "status", "lifecycle_stage", "artifact_uri"]).filter(
+        (F.col("lifecycle_stage") == "active") & (F.col("status") == "FINISHED")
+    )
     lv = latest_values_wide(metrics, [key]).withColumnRenamed(key, "value").filter(C.is_finite("value"))
     cand = cur.select("run_id", "experiment_id", "artifact_uri").join(lv, "run_id")
     order = -F.col("value") if maximise else F.col("value")

@@ -11,6 +11,8 @@ gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +34,18 @@ RUN_COLUMNS = (
 )
 
 
-def current_runs(runs: DataFrame) -> DataFrame:
+def current_runs(runs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per run_id: its current snapshot, status trimmed and upper-cased.
 
     Among snapshots the ended ones win, then the latest ``exported_at``, then
     the greater status text; the remaining columns only break exact ties so
-    the result is deterministic.
+    the result is deterministic.  With ``columns``, only run_id and those
+    columns are returned, and only they are read and shuffled: the snapshot
+    is one struct, which column pruning cannot see into.
     """
+    keep = list(RUN_COLUMNS) if columns is None else ["run_id", *[c for c in columns if c != "run_id"]]
     status = C.norm_status("status")
-    others = [c for c in RUN_COLUMNS if c not in ("run_id", "status", "exported_at")]
+    others = [c for c in RUN_COLUMNS if c not in ("run_id", "status", "exported_at") and c in keep]
     snapshot = F.struct(
         C.is_ended(status).alias("_ended"),
         F.col("exported_at"),
@@ -50,7 +55,7 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return (
         runs.groupBy("run_id")
         .agg(F.max(snapshot).alias("s"))
-        .select(*[F.col(f"s.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in RUN_COLUMNS])
+        .select(*[F.col(f"s.{c}").alias(c) if c != "run_id" else F.col("run_id") for c in keep])
     )
 
 
@@ -166,7 +171,7 @@ def run_ancestry(runs: DataFrame, materialize=None) -> DataFrame:
     reach a root and get nulls.  ``materialize`` cuts the lineage between
     rounds (a reliable checkpoint); without it the plan is kept lazy.
     """
-    cur = current_runs(runs).select("run_id", "parent_run_id")
+    cur = current_runs(runs, ["parent_run_id"])
     ids = cur.select(F.col("run_id").alias("pid"))
     # A parent that is not a known run ends the chain at the child.
     links = cur.join(ids, cur.parent_run_id == ids.pid, "left").select(
