@@ -575,11 +575,11 @@ b AS (SELECT model_name, CAST(date_trunc('week', served_at) AS DATE) AS week_sta
              {_BIN_SQL.format(s="score", b=10)} AS bin FROM r),
 c AS (SELECT model_name, week_start, bin, count(*) AS c FROM b GROUP BY 1, 2, 3),
 w AS (SELECT model_name, week_start, sum(c) AS n FROM c GROUP BY 1, 2),
-g AS (SELECT w.model_name, w.week_start, w.n, k.bin,
+g AS (SELECT w.model_name, w.week_start, w.n, w.bin,
              greatest(coalesce(c.c, 0) / w.n, 0.0001) AS p,
              min(w.week_start) OVER (PARTITION BY w.model_name) AS first_week
-      FROM w CROSS JOIN (SELECT range AS bin FROM range(10)) k
-      LEFT JOIN c ON c.model_name = w.model_name AND c.week_start = w.week_start AND c.bin = k.bin),
+      FROM (SELECT *, unnest(range(10)) AS bin FROM w) w
+      LEFT JOIN c ON c.model_name = w.model_name AND c.week_start = w.week_start AND c.bin = w.bin),
 base AS (SELECT model_name, bin, p AS b FROM g WHERE week_start = first_week)
 SELECT g.model_name, g.week_start, CAST(any_value(g.n) AS BIGINT) AS n, sum((g.p - base.b) * ln(g.p / base.b)) AS psi
 FROM g JOIN base USING (model_name, bin) GROUP BY 1, 2
@@ -615,11 +615,12 @@ b AS (SELECT model_name, coalesce(upper({_TRIM.format('segment')}), 'UNKNOWN') A
              {_BIN_SQL.format(s="score", b=10)} AS bin FROM r),
 c AS (SELECT model_name, segment, week_start, bin, count(*) AS c FROM b GROUP BY 1, 2, 3, 4),
 w AS (SELECT model_name, segment, week_start, sum(c) AS n FROM c GROUP BY 1, 2, 3),
-g AS (SELECT w.model_name, w.segment, w.week_start, w.n, k.bin,
+g AS (SELECT w.model_name, w.segment, w.week_start, w.n, w.bin,
              greatest(coalesce(c.c, 0) / w.n, 0.0001) AS p,
              min(w.week_start) OVER (PARTITION BY w.model_name, w.segment) AS first_week
-      FROM w CROSS JOIN (SELECT range AS bin FROM range(10)) k
-      LEFT JOIN c ON c.model_name = w.model_name AND c.segment = w.segment AND c.week_start = w.week_start AND c.bin = k.bin),
+      FROM (SELECT *, unnest(range(10)) AS bin FROM w) w
+      LEFT JOIN c ON c.model_name = w.model_name AND c.segment = w.segment AND c.week_start = w.week_start
+                 AND c.bin = w.bin),
 base AS (SELECT model_name, segment, bin, p AS b FROM g WHERE week_start = first_week),
 s AS (SELECT g.model_name, g.segment, g.week_start, CAST(any_value(g.n) AS BIGINT) AS n,
              sum((g.p - base.b) * ln(g.p / base.b)) AS psi
