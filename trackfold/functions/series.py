@@ -80,6 +80,19 @@ def chunk_window(group: Sequence[str]) -> Window:
     return Window.partitionBy(*group, CHUNK).orderBy(POS)
 
 
+def longest(df: DataFrame, group: Sequence[str]) -> int:
+    """Rows in the largest group (0 when empty); one partially aggregated pass over the group columns."""
+    g = list(group)
+    return df.select(*g).groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+
+
+def plain_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """``_pos`` by one window per group, ``_chunk`` 0 and no halo: only for groups known to fit one chunk."""
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    d = df.withColumn(POS, F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).cast("bigint"))
+    return d.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HALO, F.lit(False))
+
+
 def number(
     df: DataFrame,
     group: Sequence[str],
@@ -96,14 +109,27 @@ def number(
     largest sort is bounded by ``CHUNK_ROWS`` by that check.  Otherwise all
     rows take the range-bucketed path of ``positions`` and ``chunked``.
     """
-    g = list(group)
-    counted = (sizes_from if sizes_from is not None else df).select(*g)
-    longest = counted.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if longest <= (CHUNK_ROWS or 0):
-        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-        d = df.withColumn(POS, F.row_number().over(Window.partitionBy(*g).orderBy(*order_cols)).cast("bigint"))
-        return d.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HALO, F.lit(False)), False
-    return chunked(positions(df, g, order), g, halo), True
+    if longest(sizes_from if sizes_from is not None else df, group) <= CHUNK_ROWS:
+        return plain_numbers(df, group, order), False
+    return chunked(positions(df, group, order), group, halo), True
+
+
+def number_built(
+    raw: DataFrame,
+    build,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    halo: int = 0,
+) -> tuple[DataFrame, bool]:
+    """``number`` for rows derived from ``raw`` by ``build`` (say, de-duplication), bounded by raw rows per group.
+
+    When every group fits in one chunk, ``raw`` is clustered by the group
+    columns before ``build``, so an aggregate inside ``build`` keyed by a
+    superset of them and the numbering window share that one shuffle.
+    """
+    if longest(raw, group) <= CHUNK_ROWS:
+        return plain_numbers(build(raw.repartition(*group)), group, order), False
+    return chunked(positions(build(raw), group, order), group, halo), True
 
 
 def _combine(how: str, before: Column, within: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
@@ -30,20 +30,20 @@ def _points(metrics: DataFrame) -> DataFrame:
     return metric_points(metrics).select(*SERIES, *ORDER)
 
 
-def _numbered(points: DataFrame, metrics: DataFrame, group=SERIES, order=ORDER, halo: int = 0) -> tuple[DataFrame, bool]:
-    """Points with their position along the series, in chunks with ``halo`` copied rows.
+def _numbered(metrics: DataFrame, build=None, group=SERIES, order=ORDER, halo: int = 0) -> tuple[DataFrame, bool]:
+    """Points built from ``metrics`` (distinct points by default) numbered along their series.
 
-    Series lengths are bounded by the raw log's rows per series, which reads
-    two columns instead of de-duplicating the points twice.
+    Series lengths are bounded by the raw log's rows per series; see
+    ``series.number_built`` for the shuffle this saves on short series.
     """
-    return S.number(points, group, order, halo, sizes_from=metrics)
+    return S.number_built(metrics, build or _points, group, order, halo)
 
 
 def learning_curve(metrics: DataFrame, width: int = 5) -> DataFrame:
     """Every point with the trailing mean of finite values over ``width`` points and the best so far."""
     fin = C.finite_or_null("value")
     low = C.lower_is_better("key")
-    d, several = _numbered(_points(metrics), metrics, halo=width - 1)
+    d, several = _numbered(metrics, halo=width - 1)
     d = d.withColumn("trailing_mean", F.avg(fin).over(S.chunk_window(SERIES).rowsBetween(-(width - 1), 0)))
     d = d.filter(~F.col(S.HALO))
     d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))], several_chunks=several)
@@ -52,6 +52,10 @@ def learning_curve(metrics: DataFrame, width: int = 5) -> DataFrame:
     )
 
 
+def _finite_points_by_run(metrics: DataFrame) -> DataFrame:
+    return _points(metrics).filter(C.is_finite("value")).drop("key")
+
+
 def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patience: int = 10) -> DataFrame:
     """Runs whose ``key`` (lower is better) went ``patience`` finite points without improving.
 
@@ -59,8 +63,7 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
     The stretch since the last improvement is a difference of positions, so
     the first point where it reaches ``patience`` marks where patience ran out.
     """
-    pts = _points(metrics.filter(F.col("key") == key)).filter(C.is_finite("value")).drop("key")
-    d, several = _numbered(pts, metrics.filter(F.col("key") == key), group=("run_id",))
+    d, several = _numbered(metrics.filter(F.col("key") == key), _finite_points_by_run, group=("run_id",))
     d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False, several_chunks=several)
     d = d.withColumn("_imp", F.col("_prev_min").isNull() | (F.col("value") < F.col("_prev_min")))
     last = F.when(F.col("_imp"), F.struct(F.col(S.POS).alias("rn"), "step", "value"))
@@ -74,7 +77,7 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
 
 def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataFrame:
     """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum."""
-    d, several = _numbered(_points(metrics), metrics)
+    d, several = _numbered(metrics)
     d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False, several_chunks=several)
     prev_min = F.col("_prev_min")
     reason = F.when(~C.is_finite("value"), F.lit("non_finite")).when(
@@ -88,8 +91,12 @@ def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataF
 
 def step_gaps(metrics: DataFrame) -> DataFrame:
     """Ranges of steps never logged between consecutive logged steps of each series."""
-    steps = metrics.filter(F.col("step").isNotNull()).select(*SERIES, "step").distinct()
-    d, _ = _numbered(steps, metrics, order=("step",), halo=1)
+    d, _ = _numbered(
+        metrics.filter(F.col("step").isNotNull()),
+        lambda m: m.select(*SERIES, "step").distinct(),
+        order=("step",),
+        halo=1,
+    )
     d = d.withColumn("_prev", F.lag("step").over(S.chunk_window(SERIES))).filter(~F.col(S.HALO))
     g = d.filter(F.col("step") - F.col("_prev") > 1)
     return g.select(
@@ -160,7 +167,7 @@ def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
     """
     pts = _points(metrics)
     k = ema_horizon(weight)
-    d, _ = _numbered(pts.filter(C.is_finite("value")), metrics, halo=k)
+    d, _ = _numbered(metrics, lambda m: _points(m).filter(C.is_finite("value")), halo=k)
     a = F.lit(float(weight))
     window_vals = F.collect_list("value").over(S.chunk_window(SERIES).rowsBetween(-k, 0))
     smooth = F.aggregate(
@@ -175,7 +182,7 @@ def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
 
 def metric_anomalies(metrics: DataFrame, lookback: int = 20, z_limit: float = 4.0) -> DataFrame:
     """Finite points more than ``z_limit`` standard deviations from their previous ``lookback`` finite points."""
-    d, _ = _numbered(_points(metrics).filter(C.is_finite("value")), metrics, halo=lookback)
+    d, _ = _numbered(metrics, lambda m: _points(m).filter(C.is_finite("value")), halo=lookback)
     w = S.chunk_window(SERIES).rowsBetween(-lookback, -1)
     j = d.select(
         *SERIES,
@@ -191,6 +198,15 @@ def metric_anomalies(metrics: DataFrame, lookback: int = 20, z_limit: float = 4.
     return j.filter(F.abs("z") > z_limit).select(*SERIES, *ORDER, "mean_prev", "std_prev", "z")
 
 
+def _latest_per_step(metrics: DataFrame) -> DataFrame:
+    """One point per series and step (null as 0): the latest ts, then greatest value."""
+    return (
+        metrics.groupBy(*SERIES, C.step_or_zero().alias("step"))
+        .agg(F.max(F.struct("ts", "value")).alias("p"))
+        .select(*SERIES, "step", "p.ts", "p.value")
+    )
+
+
 def downsampled_history(metrics: DataFrame, max_points: int = 100) -> DataFrame:
     """At most ``max_points`` evenly spread steps per series, first and last included.
 
@@ -198,14 +214,14 @@ def downsampled_history(metrics: DataFrame, max_points: int = 100) -> DataFrame:
     for some i; the smallest candidate i is ceil((j - 1)(m - 1) / (n - 1)), so
     membership is integer arithmetic per row.
     """
-    per_step = (
-        metrics.groupBy(*SERIES, C.step_or_zero().alias("step"))
-        .agg(F.max(F.struct("ts", "value")).alias("p"))
-        .select(*SERIES, "step", "p.ts", "p.value")
-    )
-    sizes = per_step.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
-    numbered, _ = S.number(per_step, SERIES, ["step"], sizes_from=metrics)
-    d = join_on(numbered, sizes, list(SERIES)).withColumnRenamed(S.POS, "_j")
+    numbered, several = _numbered(metrics, _latest_per_step, order=("step",))
+    if several:
+        sizes = _latest_per_step(metrics).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
+        d = join_on(numbered, sizes, list(SERIES))
+    else:
+        # Every series fits one chunk (checked), so a count over the series window is bounded.
+        d = numbered.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
+    d = d.withColumnRenamed(S.POS, "_j")
     m1 = max_points - 1
     jm1 = F.col("_j") - 1
     n1 = F.col("_n") - 1
