@@ -147,12 +147,11 @@ def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame
     req = first_servings(inference_log).select(
         "request_id", "model_name", F.col("model_version").alias("served_version"), "served_at"
     )
-    last_day = req.agg(F.max(C.day_of("served_at")).alias("d")).first()["d"]
+    # Open stays are expanded up to the last serving day: a scalar subquery over
+    # the raw log (a bound is enough; the join conditions are exact).
+    last_day = inference_log.agg(F.max(C.day_of("served_at"))).scalar()
     seg = production_stays(model_versions, stage_changes)
-    if last_day is not None:
-        end_day = F.coalesce(F.to_date("end"), F.lit(last_day))
-    else:
-        end_day = F.to_date("start")
+    end_day = F.coalesce(F.to_date("end"), last_day, F.to_date("start"))
     seg = seg.withColumn(
         "day", F.explode(F.sequence(F.to_date("start"), F.greatest(end_day, F.to_date("start"))))
     )
