@@ -354,13 +354,15 @@ def register_best_model(
     best = cand.groupBy("experiment_id").agg(
         F.min(F.struct(order.alias("o"), "run_id", "value", "artifact_uri")).alias("b")
     ).select("experiment_id", "b.run_id", "b.value", F.concat(F.col("b.artifact_uri"), F.lit("/model")).alias("source"))
-    top = model_versions.filter(F.col("model_name") == model_name).agg(F.max("version")).first()[0] or 0
+    top = model_versions.filter(F.col("model_name") == model_name).agg(
+        F.coalesce(F.max("version"), F.lit(0).cast("bigint"))
+    ).scalar()
     # One row per experiment with an eligible run: experiments are a small table,
     # so numbering them in one ordered window is cheap.
     numbered = best.withColumn("_k", F.row_number().over(Window.orderBy("experiment_id")))
     return numbered.select(
         "experiment_id", "run_id", "value", "source",
-        (F.lit(int(top)) + F.col("_k")).cast("bigint").alias("new_version"),
+        (top + F.col("_k")).cast("bigint").alias("new_version"),
     )
 
 
