@@ -43,6 +43,9 @@ HALO = "_halo"
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row in its group under ``order``.
 
+    ``partitions`` range buckets (default: the shuffle width) split the rows;
+    ``number`` sizes them so a bucket holds about ``CHUNK_ROWS`` rows.
+
     Rows must be distinct under (group, order), or ties get an arbitrary but
     consistent order inside one range bucket.
     """
@@ -80,10 +83,17 @@ def chunk_window(group: Sequence[str]) -> Window:
     return Window.partitionBy(*group, CHUNK).orderBy(POS)
 
 
-def longest(df: DataFrame, group: Sequence[str]) -> int:
-    """Rows in the largest group (0 when empty); one partially aggregated pass over the group columns."""
+def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
+    """(rows in the largest group, rows in all groups); one partially aggregated pass over the group columns."""
     g = list(group)
-    return df.select(*g).groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    row = df.select(*g).groupBy(*g).count().agg(F.max("count"), F.sum("count")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def bucket_count(df: DataFrame, total_rows: int) -> int:
+    """Range buckets for ``positions``: the shuffle width, or more so a bucket holds about one chunk."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, -(-total_rows // CHUNK_ROWS))
 
 
 def plain_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -109,9 +119,10 @@ def number(
     largest sort is bounded by ``CHUNK_ROWS`` by that check.  Otherwise all
     rows take the range-bucketed path of ``positions`` and ``chunked``.
     """
-    if longest(sizes_from if sizes_from is not None else df, group) <= CHUNK_ROWS:
+    top, total = group_sizes(sizes_from if sizes_from is not None else df, group)
+    if top <= CHUNK_ROWS:
         return plain_numbers(df, group, order), False
-    return chunked(positions(df, group, order), group, halo), True
+    return chunked(positions(df, group, order, bucket_count(df, total)), group, halo), True
 
 
 def number_built(
@@ -127,9 +138,10 @@ def number_built(
     columns before ``build``, so an aggregate inside ``build`` keyed by a
     superset of them and the numbering window share that one shuffle.
     """
-    if longest(raw, group) <= CHUNK_ROWS:
+    top, total = group_sizes(raw, group)
+    if top <= CHUNK_ROWS:
         return plain_numbers(build(raw.repartition(*group)), group, order), False
-    return chunked(positions(build(raw), group, order), group, halo), True
+    return chunked(positions(build(raw), group, order, bucket_count(raw, total)), group, halo), True
 
 
 def _combine(how: str, before: Column, within: Column) -> Column:
