@@ -110,16 +110,16 @@ def step_gaps(metrics: DataFrame) -> DataFrame:
 def time_to_best(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     """Per series with a finite value: best value, where it was first reached, and how long it took.
 
-    The first point reaching the best is a ``min(struct)`` aggregate (value
-    first for lower-is-better keys, negated value otherwise); the number of
-    points before it is a second aggregate over a join with the per-series
-    best, never a sort of a whole series.
+    Points are numbered along their series (bounded, see ``_numbered``); the
+    first point reaching the best is a ``min(struct)`` aggregate (value first
+    for lower-is-better keys, negated value otherwise) that carries its
+    position, and the points before it are that position minus one.
     """
-    pts = _points(metrics)
-    fin = pts.filter(C.is_finite("value"))
+    d, _ = _numbered(metrics)
+    fin = d.filter(C.is_finite("value"))
     best = fin.groupBy(*SERIES).agg(
-        F.min(F.struct("value", "step", "ts")).alias("lo"),
-        F.min(F.struct((-F.col("value")).alias("nv"), "step", "ts")).alias("hi"),
+        F.min(F.struct("value", "step", "ts", S.POS)).alias("lo"),
+        F.min(F.struct((-F.col("value")).alias("nv"), "step", "ts", S.POS)).alias("hi"),
     )
     low = C.lower_is_better("key")
     best = best.select(
@@ -127,24 +127,19 @@ def time_to_best(metrics: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(low, F.col("lo.value")).otherwise(-F.col("hi.nv")).alias("best_value"),
         F.when(low, F.col("lo.step")).otherwise(F.col("hi.step")).alias("best_step"),
         F.when(low, F.col("lo.ts")).otherwise(F.col("hi.ts")).alias("best_ts"),
-    )
-    before = (
-        pts.join(best, list(SERIES))
-        .filter(F.struct("step", "ts", "value") < F.struct("best_step", "best_ts", "best_value"))
-        .groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("points_to_best"))
+        (F.when(low, F.col(f"lo.{S.POS}")).otherwise(F.col(f"hi.{S.POS}")) - 1).alias("points_to_best"),
     )
     start = runs.groupBy("run_id").agg(F.max(F.struct("exported_at", "start_time")).alias("s")).select(
         "run_id", F.col("s.start_time").alias("_start")
     )
-    out = best.join(before, list(SERIES), "left").join(start, "run_id", "left")
+    out = best.join(start, "run_id", "left")
     return out.select(
         *SERIES,
         "best_value",
         "best_step",
         "best_ts",
         C.whole_seconds_between("_start", "best_ts").alias("seconds_to_best"),
-        F.coalesce("points_to_best", F.lit(0).cast("bigint")).alias("points_to_best"),
+        F.col("points_to_best").cast("bigint").alias("points_to_best"),
     )
 
 
