@@ -61,7 +61,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     only if no equal text has one.  Other columns are ignored.
     """
     table = written(recipes(docs), "recipes")
-    groups = table.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # written, so that the join below deals out both sides itself and can split a large group of copies
+    groups = written(table.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "recipe-groups")
     return table.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
