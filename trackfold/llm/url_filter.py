@@ -46,20 +46,17 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return pick(lambda r: r[0]), pick(lambda r: r[1])
 
 
-def _with_prior(groups: DataFrame, parent_rate: str, rate: str) -> DataFrame:
-    """Add the prior weight of the parents' rates at this level, and the groups' shrunk rates.
+def _shrunk(groups: DataFrame, parent_rate: Column, rate: str) -> DataFrame:
+    """Add the groups' rates, shrunk towards their parents', and the ``weight`` of the parents in them.
 
     For a group of n pages, n (p - parent)^2 / (parent (1 - parent)) is 1 + (n - 1) rho
-    on average, and the prior weighs as much as 1 / rho - 1 pages.
+    on average, and the parent weighs as much as 1 / rho - 1 pages.
     """
-    p = F.greatest(F.lit(0.001), F.least(F.lit(0.999), F.col(parent_rate)))
+    p = F.greatest(F.lit(0.001), F.least(F.lit(0.999), parent_rate))
     off = F.col("good") - F.col("n") * p
-    fit = groups.where("n > 0").agg(
-        F.try_divide(F.sum(off * off / (F.col("n") * p * (1 - p))) - F.count("*"), F.sum("n") - F.count("*")).alias("rho")
-    )
-    rho = F.greatest(F.lit(0.001), F.least(F.lit(0.5), F.coalesce(F.col("rho"), F.lit(0.5))))
-    weighted = groups.crossJoin(F.broadcast(fit)).withColumn("weight", 1 / rho - 1).drop("rho")  # fit has one row
-    return weighted.withColumn(rate, (F.col("good") + F.col("weight") * p) / (F.col("n") + F.col("weight")))
+    spread, pages = groups.where("n > 0").agg(F.sum(off * off / (F.col("n") * p * (1 - p))) - F.count("*"), F.sum("n") - F.count("*")).first()
+    weight = 1 / min(0.5, max(0.001, spread / pages)) - 1 if pages else 1.0
+    return groups.withColumn("weight", F.lit(weight)).withColumn(rate, (F.col("good") + weight * p) / (F.col("n") + weight))
 
 
 def reputations(labelled: DataFrame, z: float = 1.64) -> DataFrame:
@@ -72,13 +69,13 @@ def reputations(labelled: DataFrame, z: float = 1.64) -> DataFrame:
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
-    total = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("all_rate"))
-    suffixes = _with_prior(suffixes.crossJoin(F.broadcast(total)), "all_rate", "suffix_rate")
-    domains = _with_prior(domains.join(suffixes.select("suffix", "suffix_rate"), "suffix"), "suffix_rate", "domain_rate")
-    hosts = _with_prior(hosts.join(domains.select("domain", "domain_rate"), "domain"), "domain_rate", "host_rate")
+    n, good = hosts.agg(F.sum("n"), F.sum("good")).first()
+    suffixes = _shrunk(suffixes, F.lit(((good or 0) + 1) / ((n or 0) + 2)), "suffix_rate")
+    domains = _shrunk(domains.join(suffixes.select("suffix", "suffix_rate"), "suffix"), F.col("suffix_rate"), "domain_rate")
+    hosts = _shrunk(hosts.join(domains.select("domain", "domain_rate"), "domain"), F.col("domain_rate"), "host_rate")
     size = F.col("n") + F.col("weight")
-    spread = z * F.sqrt(F.col("host_rate") * (1 - F.col("host_rate")) / (size + 1))
-    return hosts.select("host", "n", "host_rate", (F.col("host_rate") - spread).alias("low"), (F.col("host_rate") + spread).alias("high"))
+    margin = z * F.sqrt(F.col("host_rate") * (1 - F.col("host_rate")) / (size + 1))
+    return hosts.select("host", "n", "host_rate", (F.col("host_rate") - margin).alias("low"), (F.col("host_rate") + margin).alias("high"))
 
 
 def judged(pages: DataFrame, outcomes: DataFrame, rules=RULES, least_good: float = 0.5) -> DataFrame:
