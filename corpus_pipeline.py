@@ -8,11 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackfold.llm import exact_dedup
+from trackfold.llm import exact_dedup, near_dedup, packing, substring_dedup, toxicity
 from trackfold.llm.storage import read, written
 
 STAGES = [
+    ("toxicity", toxicity.drop_toxic),
     ("exact copies", exact_dedup.drop_exact_copies),
+    ("near copies", near_dedup.drop_near_copies),
+    ("repeated passages", substring_dedup.drop_repeats),
+    ("packing", packing.pack_stage),
 ]
 
 

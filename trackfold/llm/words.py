@@ -53,11 +53,20 @@ class Powers:
 _POWERS, _INVERSES = Powers(_BASE), Powers(_INVERSE)
 
 
+class Rolling:
+    """Order-dependent 64-bit hashes of any runs of ``values``."""
+
+    def __init__(self, values: np.ndarray):
+        self._total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _POWERS.upto(len(values)), out=self._total[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._total[ends] - self._total[starts]) * _INVERSES.upto(len(self._total))[starts])
+
+
 def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Order-dependent 64-bit hashes of ``values[start:end]`` for every pair of bounds."""
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _POWERS.upto(len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _INVERSES.upto(len(values) + 1)[starts])
+    """Hashes of ``values[start:end]`` for every pair of bounds."""
+    return Rolling(values)(starts, ends)
 
 
 class Words:
@@ -74,7 +83,9 @@ class Words:
         last[edges - 1] = inside[edges - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(last) + 1
         self.data = data
-        self.hashes = rolling((_RANDOM[_LOWER] if lower else _RANDOM)[data], self.starts, self.ends)
+        #: Hashes any runs of bytes, such as the beginnings of words.
+        self.of_bytes = Rolling((_RANDOM[_LOWER] if lower else _RANDOM)[data])
+        self.hashes = self.of_bytes(self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, offsets)
 
 
