@@ -21,29 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackfold.llm.bitmap import Bitmap
 from trackfold.llm.storage import read, written
 from trackfold.llm.words import Words, text_slices, windows
 
 WINDOW = 50
-#: The index is a bitmap of 2**28 bits, 32 MB.
-BITS = 28
-
-
-class Bitmap:
-    """A set of 64-bit hashes by their highest bits: all that were added are in it, and a few others."""
-
-    def __init__(self, hashes: DataFrame):
-        """Collects at most 2**22 rows of 64 bits from the column ``hash``."""
-        place = F.shiftrightunsigned("hash", 64 - BITS)
-        cell, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
-        cells = hashes.select(cell.alias("cell"), bit.alias("bit"))
-        table = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
-        self._cells = np.zeros(1 << (BITS - 6), np.uint64)
-        self._cells[table.column("cell").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        bits = hashes >> np.uint64(64 - BITS)
-        return (self._cells[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _hashes(docs: DataFrame, find: Callable[[Words], np.ndarray]) -> DataFrame:
@@ -114,10 +96,10 @@ def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
                         counts.append((b - a, 0, hashlib.sha256(b" ".join((kept[-1] or "").encode().split())).hexdigest()))
                         continue
                     edges = np.zeros(b - a + 1, np.int64)
-                    first = firsts.values.to_numpy()
+                    first = np.unique(firsts.values.to_numpy())
                     first = first[first + length <= b - a]
                     edges[first] += 1
-                    np.subtract.at(edges, first + length, 1)
+                    edges[first + length] -= 1
                     stays = np.cumsum(edges[:-1]) == 0
                     # each kept word goes with the white space after it
                     until = np.append(words.starts[a + 1 : b], words.ends[b - 1] if b > a else 0)
