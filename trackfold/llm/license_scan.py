@@ -12,6 +12,7 @@ them.  Few texts mention a licence at all, and only those are taken apart.
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,7 +110,9 @@ def _blanks(text: Column) -> Column:
 
 def _detections(words: Column) -> Column:
     """Label and weight of each rule that finds something outside of what earlier rules found."""
-    table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("label", "keyword", "pattern", "weight"), r)]) for r in rules()])
+    fields = ("label", "keyword", "pattern", "weight")
+    kind = "array<struct<label:string,keyword:string,pattern:string,weight:double>>"
+    table = F.from_json(F.lit(json.dumps([dict(zip(fields, r)) for r in rules()])), kind)  # a constant for Spark
     found = F.array().cast("array<struct<label:string,weight:double>>")
 
     def apply(state: Column, rule: Column) -> Column:
