@@ -38,10 +38,10 @@ def test_chunked_windows_match_direct(spark, monkeypatch, rows, chunk, halo):
     halo = min(halo, chunk - 1)
     monkeypatch.setattr(series, "CHUNK_ROWS", chunk)
     df = spark.createDataFrame(sorted(set(rows), key=repr), "g string, i int, v double")
-    d, several = series.number(df, ["g"], ["i", "v"], halo)
+    d = series.number(df, ["g"], ["i", "v"], halo)
     d = d.withColumn("_sum", F.sum("v").over(series.chunk_window(["g"]).rowsBetween(-halo, 0)))
     d = d.filter(~F.col(series.HALO))
-    d = series.running(d, ["g"], [("_lo", "min", F.col("v"))], inclusive=False, several_chunks=several)
+    d = series.running(d, ["g"], [("_lo", "min", F.col("v"))], inclusive=False)
     got = {(r.g, r.i, r.v): (r._sum, r._lo) for r in d.collect()}
     want = _direct(rows, halo)
     assert got.keys() == want.keys()

@@ -8,6 +8,8 @@ expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -198,3 +200,13 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation aggregate; null when fewer than two rows or a side is constant."""
     den = F.stddev_pop(col(x)) * F.stddev_pop(col(y))
     return F.when(den > 0, F.try_divide(F.covar_pop(col(x), col(y)), den))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zone-less instant as a literal; a plain ``F.lit`` would read it in the session's time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def case_folded(c: str | Column) -> Column:
+    """Text for comparisons that ignore case; unlike lower case alone, it also makes sharp s equal to ss."""
+    return F.lower(F.upper(col(c)))

@@ -16,10 +16,6 @@ is the job.  The helpers here keep every sort bounded and every answer exact:
 3. ``running`` computes a running minimum, maximum or sum as the fold of the
    chunks before (a prefix over the small per-chunk table) and a window
    inside the chunk.
-
-``number`` checks the longest series first: when all fit in one chunk (all
-series at small scale) it numbers rows with a plain window, and ``running``
-skips the chunk prefix.
 """
 
 from __future__ import annotations
@@ -43,8 +39,7 @@ HALO = "_halo"
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], partitions: int | None = None) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row in its group under ``order``.
 
-    ``partitions`` range buckets (default: the shuffle width) split the rows;
-    ``number`` sizes them so a bucket holds about ``CHUNK_ROWS`` rows.
+    ``partitions`` range buckets (default: the shuffle width) split the rows.
 
     Rows must be distinct under (group, order), or ties get an arbitrary but
     consistent order inside one range bucket.
@@ -83,65 +78,9 @@ def chunk_window(group: Sequence[str]) -> Window:
     return Window.partitionBy(*group, CHUNK).orderBy(POS)
 
 
-def group_sizes(df: DataFrame, group: Sequence[str]) -> tuple[int, int]:
-    """(rows in the largest group, rows in all groups); one partially aggregated pass over the group columns."""
-    g = list(group)
-    row = df.select(*g).groupBy(*g).count().agg(F.max("count"), F.sum("count")).first()
-    return int(row[0] or 0), int(row[1] or 0)
-
-
-def bucket_count(df: DataFrame, total_rows: int) -> int:
-    """Range buckets for ``positions``: the shuffle width, or more so a bucket holds about one chunk."""
-    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(width, -(-total_rows // CHUNK_ROWS))
-
-
-def plain_numbers(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """``_pos`` by one window per group, ``_chunk`` 0 and no halo: only for groups known to fit one chunk."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    d = df.withColumn(POS, F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols)).cast("bigint"))
-    return d.withColumn(CHUNK, F.lit(0).cast("bigint")).withColumn(HALO, F.lit(False))
-
-
-def number(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    halo: int = 0,
-    sizes_from: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """Add ``_pos``, ``_chunk`` and ``_halo``; also say whether any series spans several chunks.
-
-    One aggregate first finds the longest series (over ``sizes_from`` when
-    given: any table whose rows per group bound those of ``df``, such as the
-    raw log a de-duplicated series comes from, which is cheaper to count).
-    When every series fits in one chunk, a plain window numbers the rows: its
-    largest sort is bounded by ``CHUNK_ROWS`` by that check.  Otherwise all
-    rows take the range-bucketed path of ``positions`` and ``chunked``.
-    """
-    top, total = group_sizes(sizes_from if sizes_from is not None else df, group)
-    if top <= CHUNK_ROWS:
-        return plain_numbers(df, group, order), False
-    return chunked(positions(df, group, order, bucket_count(df, total)), group, halo), True
-
-
-def number_built(
-    raw: DataFrame,
-    build,
-    group: Sequence[str],
-    order: Sequence[str | Column],
-    halo: int = 0,
-) -> tuple[DataFrame, bool]:
-    """``number`` for rows derived from ``raw`` by ``build`` (say, de-duplication), bounded by raw rows per group.
-
-    When every group fits in one chunk, ``raw`` is clustered by the group
-    columns before ``build``, so an aggregate inside ``build`` keyed by a
-    superset of them and the numbering window share that one shuffle.
-    """
-    top, total = group_sizes(raw, group)
-    if top <= CHUNK_ROWS:
-        return plain_numbers(build(raw.repartition(*group)), group, order), False
-    return chunked(positions(build(raw), group, order, bucket_count(raw, total)), group, halo), True
+def number(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], halo: int = 0) -> DataFrame:
+    """Add ``_pos``, ``_chunk`` and ``_halo`` to the rows of every series."""
+    return chunked(positions(df, group, order), group, halo)
 
 
 def _combine(how: str, before: Column, within: Column) -> Column:
@@ -163,7 +102,6 @@ def running(
     group: Sequence[str],
     specs: Sequence[tuple[str, str, Column]],
     inclusive: bool = True,
-    several_chunks: bool = True,
 ) -> DataFrame:
     """Add one column per ``(name, how, value)``: the running ``how`` (min, max or sum) of ``value``.
 
@@ -174,8 +112,6 @@ def running(
     """
     g = list(group)
     frame = chunk_window(g).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    if not several_chunks:
-        return df.select("*", *[_agg(how, value).over(frame).alias(name) for name, how, value in specs])
     d = df
     for i, (_, _, value) in enumerate(specs):
         d = d.withColumn(f"_v{i}", value)

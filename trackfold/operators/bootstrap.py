@@ -2,8 +2,8 @@
 
 Resampling n labelled requests with replacement is the same as drawing a
 multinomial over the distinct (score, label) cells with probabilities equal
-to their shares.  Scores are first aggregated on Spark into fine equal-width
-bins per model (one partial aggregate over the labelled table), so each
+to their shares.  Scores are first aggregated on Spark into fine bins of
+equal count per model, so each
 model's resampling input is at most 2 x bins cells however much traffic it
 has; the resamples then run per model in one grouped pandas step.  The point
 estimate is the exact AUC over all labelled requests.
@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackfold.functions.ranking import auc_exact
-from trackfold.operators.serving import score_bin
+from trackfold.functions import series
+from trackfold.functions.ranking import auc_exact, join_on
 
 INTERVAL_SCHEMA = "model_name string, ci_low double, ci_high double"
 
@@ -62,12 +62,22 @@ def _interval_fn(resamples: int, seed: int, level: float):
     return fn
 
 
+def _equal_bins(scores: DataFrame, bins: int) -> DataFrame:
+    """Bin of every distinct score (``model_name``, ``score``, ``c``): about equal counts per bin, ties never apart."""
+    placed = series.running(series.number(scores, ["model_name"], ["score"]), ["model_name"], [("_before", "sum", F.col("c"))], inclusive=False)
+    totals = scores.groupBy("model_name").agg(F.sum("c").alias("_total"))
+    share = F.col("_before") * F.lit(bins) / F.col("_total")
+    return join_on(placed, totals, ["model_name"]).select("model_name", "score", F.floor(share).cast("int").alias("bin"))
+
+
 def bootstrap_auc_interval(
     labeled: DataFrame, resamples: int = 1000, seed: int = 42, bins: int = 10_000, level: float = 0.95
 ) -> DataFrame:
     """Per model with both classes: n, exact AUC and a bootstrap percentile interval."""
     lab = labeled.select("model_name", "score", "label")
     point = auc_exact(lab, ["model_name"]).filter(F.col("auc").isNotNull())
-    cells = lab.groupBy("model_name", score_bin("score", bins).alias("bin"), "label").agg(F.count(F.lit(1)).alias("c"))
+    distinct = lab.groupBy("model_name", "score", "label").agg(F.count(F.lit(1)).alias("c"))
+    binned = _equal_bins(distinct.groupBy("model_name", "score").agg(F.sum("c").alias("c")), bins)
+    cells = join_on(distinct, binned, ["model_name", "score"]).groupBy("model_name", "bin", "label").agg(F.sum("c").alias("c"))
     ci = cells.groupBy("model_name").applyInPandas(_interval_fn(resamples, seed, level), INTERVAL_SCHEMA)
     return point.join(ci, "model_name").select("model_name", "n", "auc", "ci_low", "ci_high")

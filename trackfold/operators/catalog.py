@@ -49,9 +49,9 @@ def current_tags(tags: DataFrame) -> DataFrame:
 
 def tag_search(tags: DataFrame, key: str = "team", value: str = "platform") -> DataFrame:
     """Runs whose current tag ``key`` equals ``value`` ignoring case and surrounding blanks."""
-    want = value.strip(C.BLANKS).lower()
+    want = C.case_folded(F.lit(value.strip(C.BLANKS)))
     cur = current_tags(tags.filter(F.col("key") == key))
-    return cur.filter(F.lower(C.strip("value")) == F.lit(want)).select("run_id", "value", "set_at")
+    return cur.filter(C.case_folded(C.strip("value")) == want).select("run_id", "value", "set_at")
 
 
 def param_diff(params: DataFrame, run_a: str, run_b: str) -> DataFrame:

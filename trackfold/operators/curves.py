@@ -12,10 +12,12 @@ the map-side partial step.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from trackfold.functions import columns as C
 from trackfold.functions import series as S
@@ -30,23 +32,19 @@ def _points(metrics: DataFrame) -> DataFrame:
     return metric_points(metrics).select(*SERIES, *ORDER)
 
 
-def _numbered(metrics: DataFrame, build=None, group=SERIES, order=ORDER, halo: int = 0) -> tuple[DataFrame, bool]:
-    """Points built from ``metrics`` (distinct points by default) numbered along their series.
-
-    Series lengths are bounded by the raw log's rows per series; see
-    ``series.number_built`` for the shuffle this saves on short series.
-    """
-    return S.number_built(metrics, build or _points, group, order, halo)
+def _numbered(metrics: DataFrame, build=None, group=SERIES, order=ORDER, halo: int = 0) -> DataFrame:
+    """Points built from ``metrics`` (distinct points by default) numbered along their series."""
+    return S.number((build or _points)(metrics), group, order, halo)
 
 
 def learning_curve(metrics: DataFrame, width: int = 5) -> DataFrame:
     """Every point with the trailing mean of finite values over ``width`` points and the best so far."""
     fin = C.finite_or_null("value")
     low = C.lower_is_better("key")
-    d, several = _numbered(metrics, halo=width - 1)
+    d = _numbered(metrics, halo=width - 1)
     d = d.withColumn("trailing_mean", F.avg(fin).over(S.chunk_window(SERIES).rowsBetween(-(width - 1), 0)))
     d = d.filter(~F.col(S.HALO))
-    d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))], several_chunks=several)
+    d = S.running(d, SERIES, [("_lo", "min", F.when(low, fin)), ("_hi", "max", F.when(~low, fin))])
     return d.select(
         *SERIES, *ORDER, "trailing_mean", F.when(low, F.col("_lo")).otherwise(F.col("_hi")).alias("best_so_far")
     )
@@ -63,11 +61,11 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
     The stretch since the last improvement is a difference of positions, so
     the first point where it reaches ``patience`` marks where patience ran out.
     """
-    d, several = _numbered(metrics.filter(F.col("key") == key), _finite_points_by_run, group=("run_id",))
-    d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False, several_chunks=several)
+    d = _numbered(metrics.filter(F.col("key") == key), _finite_points_by_run, group=("run_id",))
+    d = S.running(d, ["run_id"], [("_prev_min", "min", F.col("value"))], inclusive=False)
     d = d.withColumn("_imp", F.col("_prev_min").isNull() | (F.col("value") < F.col("_prev_min")))
     last = F.when(F.col("_imp"), F.struct(F.col(S.POS).alias("rn"), "step", "value"))
-    d = S.running(d, ["run_id"], [("_last", "max", last)], several_chunks=several)
+    d = S.running(d, ["run_id"], [("_last", "max", last)])
     stops = d.filter(F.col(S.POS) - F.col("_last.rn") == patience)
     first = stops.groupBy("run_id").agg(
         F.min(F.struct(S.POS, F.col("_last.step").alias("best_step"), F.col("_last.value").alias("best_value"), F.col("step").alias("stop_step"))).alias("s")
@@ -77,8 +75,8 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
 
 def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataFrame:
     """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum."""
-    d, several = _numbered(metrics)
-    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False, several_chunks=several)
+    d = _numbered(metrics)
+    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False)
     prev_min = F.col("_prev_min")
     reason = F.when(~C.is_finite("value"), F.lit("non_finite")).when(
         F.col("key").contains("loss") & (prev_min > 0) & (F.col("value") > F.lit(blow_up_factor) * prev_min),
@@ -91,7 +89,7 @@ def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataF
 
 def step_gaps(metrics: DataFrame) -> DataFrame:
     """Ranges of steps never logged between consecutive logged steps of each series."""
-    d, _ = _numbered(
+    d = _numbered(
         metrics.filter(F.col("step").isNotNull()),
         lambda m: m.select(*SERIES, "step").distinct(),
         order=("step",),
@@ -115,7 +113,7 @@ def time_to_best(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     for lower-is-better keys, negated value otherwise) that carries its
     position, and the points before it are that position minus one.
     """
-    d, _ = _numbered(metrics)
+    d = _numbered(metrics)
     fin = d.filter(C.is_finite("value"))
     best = fin.groupBy(*SERIES).agg(
         F.min(F.struct("value", "step", "ts", S.POS)).alias("lo"),
@@ -143,41 +141,52 @@ def time_to_best(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def ema_horizon(weight: float, precision_bits: int = 60) -> int:
-    """Points after which an older value's share of the smoothed value is below 2**-bits."""
-    if weight <= 0.0:
-        return 0
-    if weight >= 1.0:
-        raise ValueError("smoothing weight must be below 1")
-    return int(math.ceil(precision_bits * math.log(2.0) / -math.log(weight)))
+def _smoothed_in_chunks(points: DataFrame, weight: float) -> DataFrame:
+    """Add ``_local``: the smoothed value that each chunk would give if all before it were zero."""
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = 0.0
+        for batch in batches:
+            out = []
+            for value, position, place in zip(*(batch.column(c).to_pylist() for c in ("value", S.POS, "_place"))):
+                own = value if position == 1 else (1.0 - weight) * value
+                last = own if place == 0 else weight * last + own
+                out.append(last)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.float64())], [*batch.schema.names, "_local"])
+
+    placed = points.withColumn("_place", F.pmod(F.col(S.POS) - 1, F.lit(S.CHUNK_ROWS)))
+    placed = placed.repartition(*SERIES, S.CHUNK).sortWithinPartitions(*SERIES, S.CHUNK, S.POS)
+    return placed.mapInArrow(smooth, StructType([*placed.schema.fields, StructField("_local", DoubleType())]))
 
 
 def smoothed_history(metrics: DataFrame, weight: float = 0.6) -> DataFrame:
     """Exponentially smoothed value of every point; non-finite points get null.
 
-    s = a * s_prev + (1 - a) * v over finite points.  Older points' influence
-    decays as a**k, so folding the last ``ema_horizon(a)`` finite points gives
-    the exact recurrence to double precision with a bounded window instead of
-    an unbounded sequential scan.
+    s = a * s_prev + (1 - a) * v over finite points.  Chunks of a series are
+    smoothed side by side, each from zero.  What the chunks before would have
+    added decays by ``a`` per point, so it is carried over from one chunk's end
+    to the next and added to every point.
     """
-    pts = _points(metrics)
-    k = ema_horizon(weight)
-    d, _ = _numbered(metrics, lambda m: _points(m).filter(C.is_finite("value")), halo=k)
     a = F.lit(float(weight))
-    window_vals = F.collect_list("value").over(S.chunk_window(SERIES).rowsBetween(-k, 0))
-    smooth = F.aggregate(
-        F.slice(window_vals, 2, k + 1),
-        F.element_at(window_vals, 1),
-        lambda acc, x: acc * a + x * (F.lit(1.0) - a),
+    pts = _points(metrics)
+    local = _smoothed_in_chunks(_numbered(metrics, lambda m: _points(m).filter(C.is_finite("value"))), weight)
+    ends = local.groupBy(*SERIES, S.CHUNK).agg(F.max_by("_local", S.POS).alias("end"), F.count(F.lit(1)).alias("n"))
+    chunks = ends.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct(S.CHUNK, "end", "n"))).alias("_chunks"))
+    # Carried into each chunk: a fold over the chunks before it, of which even a very long series has few.
+    carried = F.aggregate(
+        F.filter("_chunks", lambda c: c[S.CHUNK] < F.col("_before")), F.lit(0.0), lambda s, c: c["end"] + s * F.pow(a, c["n"])
     )
-    smoothed = d.withColumn("smoothed", smooth).filter(~F.col(S.HALO)).select(*SERIES, *ORDER, "smoothed")
+    each = chunks.select(*SERIES, "_chunks", F.explode(F.transform("_chunks", lambda c: c[S.CHUNK])).alias("_before"))
+    carry = each.select(*SERIES, F.col("_before").alias(S.CHUNK), carried.alias("_carry"))
+    smoothed = F.col("_local") + F.col("_carry") * F.pow(a, F.col("_place") + 1)
+    done = join_on(local, carry, [*SERIES, S.CHUNK]).select(*SERIES, *ORDER, smoothed.alias("smoothed"))
     rest = pts.filter(~C.is_finite("value")).select(*SERIES, *ORDER, F.lit(None).cast("double").alias("smoothed"))
-    return smoothed.unionByName(rest)
+    return done.unionByName(rest)
 
 
 def metric_anomalies(metrics: DataFrame, lookback: int = 20, z_limit: float = 4.0) -> DataFrame:
     """Finite points more than ``z_limit`` standard deviations from their previous ``lookback`` finite points."""
-    d, _ = _numbered(metrics, lambda m: _points(m).filter(C.is_finite("value")), halo=lookback)
+    d = _numbered(metrics, lambda m: _points(m).filter(C.is_finite("value")), halo=lookback)
     w = S.chunk_window(SERIES).rowsBetween(-lookback, -1)
     j = d.select(
         *SERIES,
@@ -209,13 +218,9 @@ def downsampled_history(metrics: DataFrame, max_points: int = 100) -> DataFrame:
     for some i; the smallest candidate i is ceil((j - 1)(m - 1) / (n - 1)), so
     membership is integer arithmetic per row.
     """
-    numbered, several = _numbered(metrics, _latest_per_step, order=("step",))
-    if several:
-        sizes = _latest_per_step(metrics).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
-        d = join_on(numbered, sizes, list(SERIES))
-    else:
-        # Every series fits one chunk (checked), so a count over the series window is bounded.
-        d = numbered.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES)))
+    numbered = _numbered(metrics, _latest_per_step, order=("step",))
+    sizes = numbered.groupBy(*SERIES).agg(F.max(S.POS).alias("_n"))
+    d = join_on(numbered, sizes, list(SERIES))
     d = d.withColumnRenamed(S.POS, "_j")
     m1 = max_points - 1
     jm1 = F.col("_j") - 1

@@ -360,9 +360,9 @@ def pareto_front(runs: DataFrame, metrics: DataFrame, gain: str = "val_auc", cos
     )
     at_gain = cand.groupBy("experiment_id", gain).agg(F.min(cost).alias("_best_cost"))
     # Running minimum over descending gains, in bounded chunks per experiment.
-    ordered, several = series.number(at_gain, ["experiment_id"], [F.col(gain).desc()])
+    ordered = series.number(at_gain, ["experiment_id"], [F.col(gain).desc()])
     at_gain = series.running(
-        ordered, ["experiment_id"], [("_better_cost", "min", F.col("_best_cost"))], inclusive=False, several_chunks=several
+        ordered, ["experiment_id"], [("_better_cost", "min", F.col("_best_cost"))], inclusive=False
     ).drop(series.POS, series.CHUNK, series.HALO)
     j = cand.join(at_gain, ["experiment_id", gain])
     keep = (F.col(cost) == F.col("_best_cost")) & (

@@ -46,7 +46,11 @@ def registry_stays(model_versions: DataFrame, stage_changes: DataFrame) -> DataF
 
     from trackfold.functions import series
 
-    ch = normalized_changes(stage_changes).withColumn("rank", C.stage_rank("to_stage")).withColumn("_k", _change_key())
+    # A change logged twice, by two users say, moves its version once; it archives if either entry does.
+    once = normalized_changes(stage_changes).groupBy("model_name", "version", "to_stage", "changed_at").agg(
+        F.max("archive_existing").alias("archive_existing")
+    )
+    ch = once.withColumn("rank", C.stage_rank("to_stage")).withColumn("_k", _change_key())
     # Each version's own changes with the next one (a version logs few changes).
     per_version = Window.partitionBy("model_name", "version").orderBy("_k")
     own = ch.select(
@@ -61,10 +65,10 @@ def registry_stays(model_versions: DataFrame, stage_changes: DataFrame) -> DataF
     asks = own.select("model_name", "stage", "_k", F.lit(0).alias("_kind"))
     both = asks.unionByName(sweeps)
     group = ["model_name", "stage"]
-    numbered, several = series.number(both, group, [F.col("_k").desc(), F.col("_kind").asc()])
+    numbered = series.number(both, group, [F.col("_k").desc(), F.col("_kind").asc()])
     nearest = series.running(
         numbered, group, [("_sweep_k", "min", F.when(F.col("_kind") == 1, F.col("_k")))],
-        inclusive=False, several_chunks=several,
+        inclusive=False,
     ).filter(F.col("_kind") == 0).select("model_name", "stage", "_k", "_sweep_k")
     own = own.join(nearest, ["model_name", "stage", "_k"], "left")
     swept = F.col("_sweep_k").isNotNull() & (F.col("_next_k").isNull() | (F.col("_sweep_k") < F.col("_next_k")))

@@ -81,7 +81,11 @@ def run_status_history(runs: DataFrame) -> DataFrame:
         | F.col("first_end").isNull()
         | (F.col("exported_at") <= F.col("first_end"))
     )
-    w = Window.partitionBy("run_id").orderBy("exported_at", "status")
+    # Of snapshots of one instant, the one that is the run's current state counts.
+    kept = kept.groupBy("run_id", "exported_at").agg(
+        F.max(F.struct(C.is_ended("status").alias("ended"), "status"))["status"].alias("status")
+    )
+    w = Window.partitionBy("run_id").orderBy("exported_at")
     periods = (
         kept.withColumn("prev", F.lag("status").over(w))
         .filter(F.col("prev").isNull() | (F.col("prev") != F.col("status")))

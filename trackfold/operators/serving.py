@@ -294,26 +294,11 @@ def approx_latency_percentiles(inference_log: DataFrame, accuracy: int = 10_000)
     ).select("model_name", "day", "n", *[F.col("_q")[i].cast("int").alias(c) for i, c in enumerate(("p50", "p95", "p99"))])
 
 
-def approx_distinct_requests(inference_log: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """Rows and distinct request count per model and day: HyperLogLog++ for big groups, exact for small.
-
-    A sketch's error is relative, but in a group of a few rows a single
-    register collision already exceeds a few percent, so groups of at most
-    ``exact_below`` rows are counted exactly (their rows are few by
-    definition); larger groups keep the mergeable sketch.
-    """
-    keyed = inference_log.select("model_name", C.day_of("served_at").alias("day"), "request_id")
-    g = keyed.groupBy("model_name", "day").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("request_id", rsd).alias("_d")
-    )
-    small = g.filter(F.col("rows") <= exact_below).select("model_name", "day")
-    exact = (
-        keyed.join(small, ["model_name", "day"], "left_semi")
-        .groupBy("model_name", "day", "request_id").agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy("model_name", "day").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return g.join(exact, ["model_name", "day"], "left").select(
-        "model_name", "day", "rows", F.coalesce("_exact", F.least("_d", "rows")).alias("approx_requests")
+def approx_distinct_requests(inference_log: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Rows and distinct request count per model and day, from a mergeable sketch that is exact for small groups."""
+    return inference_log.groupBy("model_name", C.day_of("served_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.least(F.hll_sketch_estimate(F.hll_sketch_agg("request_id", log2_registers)), F.count(F.lit(1))).alias("approx_requests"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackfold.operators import registry
 from trackfold.plans import ingest
-from trackfold.plans.storage import scratch_path
+from trackfold.plans.storage import read_existing, scratch_path
 from trackfold.sources import Tables
 from trackfold.sources.tables import SCHEMAS
 
@@ -106,7 +106,7 @@ def register_best_model(
     root = _target(spark, "registry", registry_dir)
     target = f"{root}/model_versions"
     t = Tables(spark, base_dir)
-    existing = spark.read.schema(SCHEMAS["model_versions"]).parquet(target) if ingest.table_exists(spark, target) else None
+    existing = read_existing(spark, target, SCHEMAS["model_versions"])
     if existing is None:
         t.model_versions.write.mode("overwrite").parquet(target)
         existing = spark.read.schema(SCHEMAS["model_versions"]).parquet(target)
