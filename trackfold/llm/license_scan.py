@@ -94,7 +94,7 @@ def rules() -> list[tuple[str, str, str, float]]:
         for version in [*versions.split(), ""]:
             spoken = version.replace(".", " ")
             words = form.format(tag=f"{label} {spoken}".replace("-", " ").strip(), name=name, version=f" (?:version |v ?)?{spoken}" if version else "")
-            found.append((f"{label}-{version}" if version else label, keyword, f" (?:{words})(?= )", weight, len(name), len(version)))
+            found.append((f"{label}-{version}" if version else label, "spdx" if form.startswith("spdx") else keyword, f" (?:{words})(?= )", weight, len(name), len(version)))
     found.sort(key=lambda r: (-r[3], -(r[5] > 0), -r[4], -r[5]))
     return [r[:4] for r in found]
 
