@@ -187,6 +187,20 @@ def _nfc_casefold(names: pd.Series) -> pd.Series:
     )
 
 
+def run_artifact_inventory(experiments: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per experiment, the runs whose artifacts lie outside its artifact location; one row without a run if there are none."""
+    home, uri = (F.rtrim(F.col(c), F.lit("/")) for c in ("artifact_location", "artifact_uri"))
+    inside = F.coalesce((uri == home) | uri.startswith(F.concat(home, F.lit("/"))), F.lit(False))
+    each = experiments.select("experiment_id", "artifact_location").distinct()
+    placed = current_runs(runs, ["experiment_id", "artifact_uri"]).join(each, "experiment_id").withColumn("_outside", ~inside)
+    counts = placed.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n_runs"), F.count_if("_outside").alias("n_outside"))
+    outside = placed.filter("_outside").select("experiment_id", "run_id", "artifact_uri")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return each.join(counts, "experiment_id", "left").join(outside, "experiment_id", "left").select(
+        "experiment_id", "artifact_location", count("n_runs"), count("n_outside"), "run_id", "artifact_uri"
+    )
+
+
 def experiment_name_conflicts(experiments: DataFrame) -> DataFrame:
     """Experiment names that collide after NFC normalisation, trimming and lower-casing."""
     named = experiments.select("experiment_id", _nfc_casefold("name").alias("normalized_name"))
@@ -352,3 +366,15 @@ LEFT JOIN experiments e ON e.experiment_id = cur.experiment_id
 LEFT JOIN p ON p.run_id = mv.run_id
 LEFT JOIN v ON v.run_id = mv.run_id
 """
+
+RUN_ARTIFACT_INVENTORY_SQL = f"""
+WITH cur AS ({CURRENT_RUNS_SQL}),
+e AS (SELECT DISTINCT experiment_id, artifact_location FROM experiments),
+j AS (SELECT e.experiment_id, c.run_id, c.artifact_uri,
+             NOT coalesce(starts_with(rtrim(c.artifact_uri, '/') || '/', rtrim(e.artifact_location, '/') || '/'), false) AS outside
+      FROM e JOIN cur c USING (experiment_id)),
+n AS (SELECT experiment_id, count(*) AS n_runs, count(*) FILTER (WHERE outside) AS n_outside FROM j GROUP BY 1)
+SELECT e.experiment_id, e.artifact_location, coalesce(n.n_runs, 0) AS n_runs, coalesce(n.n_outside, 0) AS n_outside,
+       o.run_id, o.artifact_uri
+FROM e LEFT JOIN n USING (experiment_id) LEFT JOIN (SELECT * FROM j WHERE outside) o USING (experiment_id)
+"""

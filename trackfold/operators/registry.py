@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
 from trackfold.functions.ranking import auc_exact
+from trackfold.operators.catalog import current_tags
 from trackfold.operators.serving import FIRST_SERVINGS_SQL, LABELED_INFERENCE_SQL, auc_by_group_sql, first_servings
 
 def normalized_changes(stage_changes: DataFrame) -> DataFrame:
@@ -177,6 +178,28 @@ def served_version_audit(inference_log: DataFrame, model_versions: DataFrame, st
     ).withColumn("share", F.col("off_production") / F.col("requests"))
 
 
+def dataset_impact(tags: DataFrame, model_versions: DataFrame, inference_log: DataFrame) -> DataFrame:
+    """Per model and training dataset: versions built on it and the requests they served.
+
+    The dataset is null where the trail breaks off: no tag, no run, or a
+    request served by an unregistered version.
+    """
+    named = current_tags(tags.filter(F.col("key") == "dataset_version"))
+    named = named.select("run_id", F.nullif(F.lower(C.strip("value")), F.lit("")).alias("dataset_version"))
+    versions = model_versions.select("model_name", "version", "run_id").join(named, "run_id", "left")
+    trail = versions.groupBy("model_name", F.col("version").alias("model_version")).agg(F.max("dataset_version").alias("dataset_version"))
+    served = first_servings(inference_log).groupBy("model_name", "model_version").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.min("served_at").alias("first_served_at"), F.max("served_at").alias("last_served_at")
+    )
+    both = versions.select("model_name", "dataset_version", F.lit(1).alias("n_versions")).unionByName(
+        served.join(trail, ["model_name", "model_version"], "left").drop("model_version"), allowMissingColumns=True
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return both.groupBy("model_name", "dataset_version").agg(
+        total("n_versions"), total("n_requests"), F.min("first_served_at").alias("first_served_at"), F.max("last_served_at").alias("last_served_at")
+    )
+
+
 def champion_challenger(labeled: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """Highest Production (champion) and highest Staging (challenger) version on labelled traffic."""
     cur = model_stage_current(model_versions, stage_changes)
@@ -390,3 +413,18 @@ SELECT experiment_id, run_id, value, source,
        CAST(top.v + row_number() OVER (ORDER BY experiment_id) AS BIGINT) AS new_version
 FROM c, top WHERE rn = 1
 """
+
+DATASET_IMPACT_SQL = f"""
+WITH f AS ({FIRST_SERVINGS_SQL}),
+t AS (SELECT run_id, nullif(lower(trim(value, ' ' || chr(9) || chr(10) || chr(13))), '') AS ds FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY set_at DESC, value DESC) AS rn
+        FROM tags WHERE key = 'dataset_version') WHERE rn = 1),
+v AS (SELECT m.model_name, m.version, t.ds FROM model_versions m LEFT JOIN t USING (run_id)),
+k AS (SELECT model_name, version, max(ds) AS ds FROM v GROUP BY 1, 2),
+b AS (SELECT model_name, ds, 1 AS v, 0 AS r, CAST(NULL AS TIMESTAMP) AS at FROM v
+      UNION ALL
+      SELECT f.model_name, k.ds, 0, 1, f.served_at FROM f LEFT JOIN k ON k.model_name = f.model_name AND k.version = f.model_version)
+SELECT model_name, ds AS dataset_version, CAST(sum(v) AS BIGINT) AS n_versions, CAST(sum(r) AS BIGINT) AS n_requests,
+       min(at) AS first_served_at, max(at) AS last_served_at
+FROM b GROUP BY 1, 2
+"""

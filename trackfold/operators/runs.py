@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
+from trackfold.functions import series
 
 RUN_COLUMNS = (
     "run_id",
@@ -217,6 +218,30 @@ def run_ancestry(runs: DataFrame, materialize=None) -> DataFrame:
     )
 
 
+def run_concurrency(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per day: active runs, the most at one instant and when that first was, and the run hours used.
+
+    A run is active from its start up to its end, or up to its last metric
+    point while it has no end.  Starts and ends are net changes per instant,
+    summed up along each day in bounded chunks.
+    """
+    last = metrics.groupBy("run_id").agg(F.max("ts").alias("_last"))
+    cur = current_runs(runs, ["start_time", "end_time"]).join(last, "run_id", "left")
+    spans = cur.select("run_id", F.col("start_time").alias("start"), F.coalesce("end_time", "_last").alias("end")).filter("start < end")
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = spans.select("*", F.explode(F.sequence(F.to_date("start"), last_day)).alias("day"))
+    midnight = lambda shift: F.date_add("day", shift).cast("timestamp_ntz")
+    days = days.select("day", F.greatest("start", midnight(0)).alias("start"), F.least("end", midnight(1)).alias("end"))
+    used = days.groupBy("day").agg(
+        F.count(F.lit(1)).alias("runs"), (F.sum(C.micros_between("start", "end")) / F.lit(C.MICROS_PER_HOUR)).alias("run_hours")
+    )
+    change = lambda at, by: days.select("day", F.col(at).alias("at"), F.lit(by).alias("change"))
+    net = change("start", 1).unionByName(change("end", -1)).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    active = series.running(series.number(net, ["day"], ["at"]), ["day"], [("active", "sum", F.col("change"))])
+    peaks = active.groupBy("day").agg(F.min(F.struct((-F.col("active")).alias("less"), "at")).alias("p"))
+    return used.join(peaks, "day").select("day", "runs", (-F.col("p.less")).alias("peak"), F.col("p.at").alias("peak_at"), "run_hours")
+
+
 # Reference SQL (DuckDB) for the current state of each run.
 CURRENT_RUNS_SQL = """
 SELECT run_id, experiment_id, run_name, user_name, status, start_time, end_time,
@@ -302,3 +327,17 @@ ends AS (
 SELECT l.run_id, e.node AS root_run_id, CAST(e.depth AS INTEGER) AS depth
 FROM links l LEFT JOIN ends e USING (run_id)
 """
+
+RUN_CONCURRENCY_SQL = f"""
+WITH cur AS ({CURRENT_RUNS_SQL}),
+l AS (SELECT run_id, max(ts) AS last_ts FROM metrics GROUP BY 1),
+s AS (SELECT run_id, start_time AS s, coalesce(end_time, last_ts) AS e FROM cur LEFT JOIN l USING (run_id)
+      WHERE start_time < coalesce(end_time, last_ts)),
+x AS (SELECT run_id, s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM s),
+d AS (SELECT run_id, d, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e FROM x),
+c AS (SELECT a.d, a.s AS at, count(*) AS active FROM (SELECT DISTINCT d, s FROM d) a JOIN d b ON b.d = a.d AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2),
+p AS (SELECT d, max(active) AS peak, arg_min(at, (-active, at)) AS peak_at FROM c GROUP BY 1)
+SELECT CAST(d.d AS DATE) AS day, count(*) AS runs, any_value(p.peak) AS peak, any_value(p.peak_at) AS peak_at,
+       sum(epoch_us(d.e) - epoch_us(d.s)) / 3600000000.0 AS run_hours
+FROM d JOIN p USING (d) GROUP BY 1
+"""

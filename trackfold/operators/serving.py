@@ -10,6 +10,7 @@ AUC and rank-based cuts use the balanced helpers in ``functions.ranking``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -394,6 +395,36 @@ def feature_key(features: str = "features"):
     )
 
 
+def unfamiliar_requests(inference_log: DataFrame, examples: DataFrame, share: float = 0.99) -> DataFrame:
+    """Requests whose features lie farther from the training data than ``share`` of the training data itself.
+
+    The distance is Mahalanobis': in standard deviations, with correlations
+    taken into account.  Missing and non-finite elements count as average.
+    """
+    names = [f"f{i}" for i in range(N_FEATURES)]
+    whole = F.size("features") == N_FEATURES
+    known = examples.filter(whole).select(*[C.finite_or_null(c).alias(n) for c, n in zip(feature_columns(), names)])
+    means = known.agg(*[F.avg(n) for n in names]).first()
+    centred = lambda df, *keep: df.select(*keep, *[F.coalesce(F.col(n) - F.lit(m), F.lit(0.0)).alias(n) for n, m in zip(names, means)])
+    known = centred(known)
+    pairs = [(i, j) for i in range(N_FEATURES) for j in range(i, N_FEATURES)]
+    spread = np.zeros((N_FEATURES, N_FEATURES))
+    for (i, j), c in zip(pairs, known.agg(*[F.covar_samp(names[i], names[j]) for i, j in pairs]).first()):
+        spread[i, j] = spread[j, i] = np.nan if c is None else c
+    requests = first_servings(inference_log)
+    columns = ["request_id", "model_name", "served_at"]
+    if not np.isfinite(spread).all() or np.linalg.matrix_rank(spread) < N_FEATURES:
+        return requests.select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(None).cast("boolean").alias("unfamiliar"))
+    inverse = np.linalg.inv(spread)
+    square = sum((F.col(names[i]) * F.col(names[j]) * F.lit(float(inverse[i, j] * (1 if i == j else 2))) for i, j in pairs), F.lit(0.0))
+    distance = F.sqrt(F.greatest(square, F.lit(0.0)))
+    own = known.select(F.lit(0).alias("g"), distance.alias("distance"))
+    limit = nearest_rank_quantiles(own, ["g"], "distance", {"limit": share}).first()["limit"]
+    parts = requests.select(*columns, whole.alias("whole"), *[C.finite_or_null(c).alias(n) for c, n in zip(feature_columns(), names)])
+    far = centred(parts, *columns, "whole").select(*columns, F.when(F.col("whole"), distance).alias("distance"))
+    return far.withColumn("unfamiliar", F.col("distance") > limit)
+
+
 def train_serve_overlap(inference_log: DataFrame, examples: DataFrame) -> DataFrame:
     """Per model: requests whose feature vector equals some training example's, element by element."""
     req = first_servings(inference_log).select("model_name", "request_id", feature_key().alias("_k"))

@@ -344,3 +344,23 @@ def served_version_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return registry.champion_challenger(_labeled(spark, base_dir), t.model_versions, t.stage_changes)
+
+
+def run_artifact_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return cat.run_artifact_inventory(t.experiments, t.runs)
+
+
+def run_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return runs.run_concurrency(t.runs, t.metrics)
+
+
+def dataset_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return registry.dataset_impact(t.tags, t.model_versions, t.inference_log)
+
+
+def unfamiliar_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return serving.unfamiliar_requests(t.inference_log, t.examples)
