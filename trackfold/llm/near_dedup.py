@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackfold.llm.bitmap import Bitmap
 from trackfold.llm.graph import components, sorted_groups, spanning_forest
 from trackfold.llm.storage import read, without, written
 from trackfold.llm.words import Words, mix, rolling, text_slices, windows
@@ -128,9 +129,21 @@ def candidates(sets: DataFrame) -> DataFrame:
     return dealt.mapInArrow(agreeing, "a bigint, b bigint")
 
 
+def with_ids_of(some: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` may be in ``some``, so that a join moves few other texts."""
+    ids = docs.sparkSession.sparkContext.broadcast(Bitmap(some.select(F.xxhash64("doc_id").alias("hash"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = ids.value.has(batch.column("hash").to_numpy().view(np.uint64))
+            yield batch.select(["doc_id", "text"]).filter(pa.array(hit))
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(keep, "doc_id bigint, text string")
+
+
 def links(docs: DataFrame, families: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all documents of a family with shingle sets at least ``percent`` % alike."""
-    texts = written(docs.select("doc_id", "text").join(families, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
+    texts = written(with_ids_of(families, docs.select("doc_id", "text")).join(families, "doc_id").dropDuplicates(["doc_id"]), "family-texts")
     sizes = texts.groupBy("family").agg(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
     members = texts.join(written(sizes, "family-sizes"), "family")
 
