@@ -20,15 +20,6 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
 
 # --- runs --------------------------------------------------------------------
 
-def upsert_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current runs table: one row per run from its merged snapshots."""
-    return runs.current_runs(_t(spark, base_dir).runs)
-
-
-def run_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.run_status_history(_t(spark, base_dir).runs)
-
-
 def experiment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return runs.experiment_summary(t.experiments, t.runs)
@@ -164,14 +155,17 @@ def downsampled_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- params, tags, experiments ---------------------------------------------
 
-def ingest_params(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cat.ingest_params(_t(spark, base_dir).params)
-
-
 def current_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.current_tags(_t(spark, base_dir).tags)
 
 
+def first_runs_param_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parameters in which the two runs with the smallest ids differ."""
+    params = _t(spark, base_dir).params
+    ids = [r.run_id for r in params.select("run_id").distinct().orderBy("run_id").limit(2).collect()]
+    return cat.param_diff(params, ids[0], ids[-1])
+
+
 def tag_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.tag_search(_t(spark, base_dir).tags)
 
@@ -181,11 +175,6 @@ def experiment_runs_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.experiment_runs_view(t.experiments, t.runs, t.params, t.tags, t.metrics)
 
 
-def purge_deleted_runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _t(spark, base_dir)
-    return cat.purge_deleted_runs(t.experiments, t.runs, t.params, t.tags, t.metrics)
-
-
 def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return cat.orphan_references(
@@ -209,14 +198,6 @@ def _labeled(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.labeled_inference(t.inference_log, t.outcomes)
 
 
-def ingest_inference_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return serving.ingest_inference_requests(_t(spark, base_dir).inference_log)
-
-
-def labeled_inference(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _labeled(spark, base_dir)
-
-
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.classification_report(_labeled(spark, base_dir))
 
