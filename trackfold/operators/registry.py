@@ -142,8 +142,8 @@ def production_stays(model_versions: DataFrame, stage_changes: DataFrame) -> Dat
     return stays.select("model_name", "version", F.col("entered").alias("start"), F.col("left_at").alias("end"))
 
 
-def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
-    """For each request (first serving), the model's highest Production version at serving time.
+def _requests_with_production(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """First servings with the day and the model's highest Production version at serving time.
 
     An interval join done as an equi-join on (model, day): each Production
     stay is repeated for the days it covers (stays are few), the request
@@ -163,17 +163,21 @@ def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame
     req = req.withColumn("day", C.day_of("served_at"))
     j = req.join(seg, (req.model_name == seg.model_name) & (req.day == seg.day)
                  & (seg.start <= req.served_at) & (seg.end.isNull() | (req.served_at < seg.end)), "left")
-    return j.groupBy("request_id", req.model_name, "served_version").agg(F.max("version").alias("production_version"))
+    return j.groupBy("request_id", req.model_name, "served_version", req.day).agg(F.max("version").alias("production_version"))
+
+
+def production_version_as_of(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
+    """For each request (first serving), the model's highest Production version at serving time."""
+    return _requests_with_production(inference_log, model_versions, stage_changes).drop("day")
 
 
 def served_version_audit(inference_log: DataFrame, model_versions: DataFrame, stage_changes: DataFrame) -> DataFrame:
     """Per model and day: requests served by a version that was not in Production then."""
-    pv = production_version_as_of(inference_log, model_versions, stage_changes)
-    days = first_servings(inference_log).select("request_id", C.day_of("served_at").alias("day"))
+    pv = _requests_with_production(inference_log, model_versions, stage_changes)
     off = F.col("served_version").isNull() | F.col("production_version").isNull() | (
         F.col("served_version") != F.col("production_version")
     )
-    return pv.join(days, "request_id").groupBy("model_name", "day").agg(
+    return pv.groupBy("model_name", "day").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(off).alias("off_production")
     ).withColumn("share", F.col("off_production") / F.col("requests"))
 
