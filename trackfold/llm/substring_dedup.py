@@ -18,12 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackfold.llm.bitmap import Bitmap
-from trackfold.llm.storage import read, written
-from trackfold.llm.words import Words, text_slices, windows
+from trackfold.llm.storage import read
+from trackfold.llm.words import Words, mix, text_slices, windows
 
 WINDOW = 50
 
@@ -40,7 +40,7 @@ def _hashes(docs: DataFrame, find: Callable[[Words], np.ndarray]) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
-    """Places (``doc_id``, ``first``: a word's index) of all windows that also start in a document with a smaller ``doc_id``."""
+    """Per document, where the windows begin (``firsts``: indices of words) that also start in a document with a smaller ``doc_id``."""
     block = (length + 1) // 2
     spark = docs.sparkSession.sparkContext
 
@@ -58,6 +58,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
 
     def around_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for rows, words in text_slices(batch, "text"):
                 hashes, text, place = windows(words, length)
                 blocks, block_text, _ = windows(words, block)
@@ -65,12 +66,42 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW) -> DataFrame:
                 # the first block of each window, and how many anchors follow within the window
                 begin = np.searchsorted(block_text, np.arange(len(rows)))[text] + place
                 near = met[begin + length - block + 1] > met[begin]
-                ids = rows.column("doc_id").take(pa.array(text[near]))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[near].view(np.int64)), ids, pa.array(place[near].astype(np.int32))], ["hash", "doc_id", "first"])
+                ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
+                found.append((hashes[near], ids[text[near]], place[near].astype(np.int32)))
+            if found:
+                yield _settled(*(np.concatenate(c) for c in zip(*found)))
 
-    places = written(docs.select("doc_id", "text").mapInArrow(around_anchors, "hash bigint, doc_id bigint, first int"), "windows")
-    sources = places.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    return places.join(written(sources.select("hash", "source"), "sources"), "hash").where("doc_id > source").select("doc_id", "first")
+    places = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(around_anchors, "hash bigint, doc_id bigint, first int, settled array<int>")
+    source = F.min(F.when(F.col("first").isNotNull(), F.col("doc_id"))).over(Window.partitionBy("hash"))
+    repeated = places.withColumn("source", source).where("settled is not null or doc_id > source")
+    firsts = F.concat(F.collect_list("first"), F.flatten(F.collect_list("settled")))
+    return repeated.groupBy("doc_id").agg(firsts.alias("firsts"))
+
+
+def _settled(hashes: np.ndarray, ids: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Settle what a batch of documents can by itself, so that a passage in very many documents becomes few rows.
+
+    A window that a smaller ``doc_id`` of the batch has as well is a repeat.
+    Such windows make one row per document (``settled``), and only the others
+    go on to be compared with all documents.
+    """
+    order = np.lexsort((ids, hashes))
+    hashes, ids, place = hashes[order], ids[order], place[order]
+    begins = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, int)
+    done = ids > np.repeat(ids[begins], np.diff(np.append(begins, len(ids))))
+    by_doc = np.argsort(ids[done], kind="stable")
+    docs, starts = np.unique(ids[done][by_doc], return_index=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, done.sum()), pa.int32()), pa.array(place[done][by_doc], pa.int32()))
+    rest, n = int((~done).sum()), len(docs)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate((hashes[~done], mix(docs.astype(np.uint64)))).view(np.int64)),
+            pa.array(np.concatenate((ids[~done], docs)).astype(np.int64)),
+            pa.concat_arrays([pa.array(place[~done], pa.int32()), pa.nulls(n, pa.int32())]),
+            pa.concat_arrays([pa.nulls(rest, lists.type), lists]),
+        ],
+        ["hash", "doc_id", "first", "settled"],
+    )
 
 
 def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
@@ -81,7 +112,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     kept words stays as it is in ``text``.  A null text stays null and has no
     words.  Rows without ``doc_id`` are kept whole; repeated rows lose the same.
     """
-    spans = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("first").alias("_firsts"))
+    spans = repeated_windows(docs, length).withColumnRenamed("firsts", "_firsts")
     fields = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "kept_sha256")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), "n_words bigint", "n_removed bigint", "kept_sha256 string"])
 
