@@ -425,10 +425,10 @@ t AS (SELECT run_id, nullif(lower(trim(value, ' ' || chr(9) || chr(10) || chr(13
         FROM tags WHERE key = 'dataset_version') WHERE rn = 1),
 v AS (SELECT m.model_name, m.version, t.ds FROM model_versions m LEFT JOIN t USING (run_id)),
 k AS (SELECT model_name, version, max(ds) AS ds FROM v GROUP BY 1, 2),
-b AS (SELECT model_name, ds, 1 AS v, 0 AS r, CAST(NULL AS TIMESTAMP) AS at FROM v
+b AS (SELECT model_name, ds, 1 AS v, 0 AS r, CAST(NULL AS TIMESTAMP) AS served FROM v
       UNION ALL
       SELECT f.model_name, k.ds, 0, 1, f.served_at FROM f LEFT JOIN k ON k.model_name = f.model_name AND k.version = f.model_version)
 SELECT model_name, ds AS dataset_version, CAST(sum(v) AS BIGINT) AS n_versions, CAST(sum(r) AS BIGINT) AS n_requests,
-       min(at) AS first_served_at, max(at) AS last_served_at
+       min(served) AS first_served_at, max(served) AS last_served_at
 FROM b GROUP BY 1, 2
 """

@@ -335,8 +335,8 @@ s AS (SELECT run_id, start_time AS s, coalesce(end_time, last_ts) AS e FROM cur
       WHERE start_time < coalesce(end_time, last_ts)),
 x AS (SELECT run_id, s, e, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS d FROM s),
 d AS (SELECT run_id, d, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e FROM x),
-c AS (SELECT a.d, a.s AS at, count(*) AS active FROM (SELECT DISTINCT d, s FROM d) a JOIN d b ON b.d = a.d AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2),
-p AS (SELECT d, max(active) AS peak, arg_min(at, (-active, at)) AS peak_at FROM c GROUP BY 1)
+c AS (SELECT a.d, a.s AS instant, count(*) AS active FROM (SELECT DISTINCT d, s FROM d) a JOIN d b ON b.d = a.d AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2),
+p AS (SELECT d, max(active) AS peak, arg_min(instant, (-active, instant)) AS peak_at FROM c GROUP BY 1)
 SELECT CAST(d.d AS DATE) AS day, count(*) AS runs, any_value(p.peak) AS peak, any_value(p.peak_at) AS peak_at,
        sum(epoch_us(d.e) - epoch_us(d.s)) / 3600000000.0 AS run_hours
 FROM d JOIN p USING (d) GROUP BY 1
