@@ -15,6 +15,7 @@ from trackfold.operators import bootstrap, catalog, curves, registry, runs, serv
 from trackfold.plans import ingest, modeling, reports
 from trackfold.sources import Tables
 from trackfold.sources.tables import SCHEMAS
+from trackfold.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 1, 12)
 HOUR = dt.timedelta(hours=1)
@@ -127,3 +128,29 @@ def test_familiar_and_unfamiliar_requests(spark):
         assert got[r.request_id][0] == pytest.approx(d, rel=1e-6)
         assert got[r.request_id][1] == (d > limit) or d == pytest.approx(limit, rel=1e-9)
     assert len(got) == len(requests) and all(got[r.request_id] == (None, None) for r in requests if len(r.features) != 8)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_a_retry_in_the_next_batch_is_dropped_in_every_time_zone(spark, tmp_path, zone):
+    source = f"{tmp_path}/in/inference_log.parquet"
+    for seconds in (0, 30):
+        row = {"request_id": "r", "model_name": "m", "served_at": T0 + dt.timedelta(seconds=seconds), "score": 0.5}
+        frame(spark, "inference_log", [row]).coalesce(1).write.mode("append").parquet(source)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        jobs.start_request_dedupe(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+        assert jobs.read_request_dedupe(spark, f"{tmp_path}/out").count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_serving_window_is_emitted_once_and_only_when_complete(spark, tmp_path):
+    source = f"{tmp_path}/in/inference_log.parquet"
+    for i, hours in enumerate((0, 1, 4, 9)):
+        row = {"request_id": f"r{i}", "model_name": "m", "served_at": T0 + hours * HOUR, "score": 0.5, "latency_ms": 1}
+        frame(spark, "inference_log", [row]).coalesce(1).write.mode("append").parquet(source)
+    jobs.start_serving_windows(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    emitted = [(r.batch_id, r.window_start) for r in spark.read.parquet(f"{tmp_path}/out/windows").orderBy("window_start").collect()]
+    assert emitted == [(2, T0), (2, T0 + HOUR), (3, T0 + 4 * HOUR)]
+    assert jobs.read_serving_windows(spark, f"{tmp_path}/out").count() == 4
