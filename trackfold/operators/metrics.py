@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
 from trackfold.functions import series
-from trackfold.functions.ranking import join_on, ordered_positions, unit_bucket
 from trackfold.operators.runs import CURRENT_RUNS_SQL, current_runs
 
 POINT_KEY = ("run_id", "key", "step", "ts", "value")
@@ -141,12 +140,7 @@ def search_runs(
         .distinct()
     )
     matched = cur.join(hits, "run_id").join(p, "run_id")
-    ranked = ordered_positions(
-        matched,
-        [],
-        [F.col(metric).desc(), F.col("run_id").asc()],
-        unit_bucket(metric, descending=True),
-    )
+    ranked = series.positions(matched, [], [F.col(metric).desc(), F.col("run_id").asc()]).withColumnRenamed(series.POS, "position")
     return ranked.select("run_id", "experiment_id", metric, param_key, "position")
 
 

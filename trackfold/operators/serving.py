@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.functions import columns as C
+from trackfold.functions import series
 from trackfold.functions.ranking import (
     auc_exact,
     join_on,
     log_bucket,
     nearest_rank_quantiles,
-    ordered_positions,
-    unit_bucket,
 )
 
 N_FEATURES = 8
@@ -218,13 +217,9 @@ def threshold_sweep(labeled: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFram
 
 def lift_by_decile(labeled: DataFrame, deciles: int = 10) -> DataFrame:
     """Positives by score decile per model (decile 1 = highest scores) and lift over the base rate."""
-    ranked = ordered_positions(
-        labeled.select("model_name", "request_id", "score", "label"),
-        ["model_name"],
-        [F.col("score").desc(), F.col("request_id").asc()],
-        unit_bucket("score", descending=True),
-        name="_p",
-    )
+    ranked = series.positions(
+        labeled.select("model_name", "request_id", "score", "label"), ["model_name"], [F.col("score").desc(), F.col("request_id").asc()]
+    ).withColumnRenamed(series.POS, "_p")
     sizes = labeled.groupBy("model_name").agg(F.count(F.lit(1)).alias("_n"))
     ranked = join_on(ranked, sizes, ["model_name"])
     q = F.floor(F.col("_n") / deciles)
