@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,28 +13,33 @@ from pyspark.sql import functions as F
 from trackfold.llm.storage import written
 
 
+#: Edges for which a table of nodes gets a file of its own.
+EDGES_PER_FILE = 500_000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Smallest node that each node of ``edges`` (``a``, ``b``) is connected with: ``node``, ``component``.
 
-    Nodes are tied ever closer to the smallest node they know (alternating
-    large and small stars) until nothing changes; that takes about as many
-    rounds as the logarithm of the longest path.
+    In each round a node takes the smallest label among its neighbours, and
+    then the label of the node that this label names.  That doubles how far
+    labels have come, so the rounds grow as the logarithm of the longest path.
+    All joins are with written tables, so Spark can split a node with very many
+    neighbours or followers.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    before = None
+    edges = edges.where("a != b").select("a", "b")
+    edges = written(edges.union(edges.select("b", "a")).distinct(), "edges")
+    files = max(1, math.ceil(edges.count() / EDGES_PER_FILE))
+    labels, before = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node"), None
     while True:
-        edges = written(edges, "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v")).distinct()
-        before = state
-        both = edges.union(edges.select("v", "u"))
-        # the nearest nodes are written, so that the join can split the edges of a node that has very many
-        nearest = written(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "nearest")
-        large = written(both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "edges")
-        nearest = written(large.groupBy("u").agg(F.min("v").alias("m")), "nearest")
-        rest = large.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = rest.union(nearest).distinct()
+        labels = written(labels.coalesce(files), "labels")
+        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:  # labels only ever fall, so none has changed
+            return labels.withColumnRenamed("label", "component")
+        before = total
+        nearest = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
+        closer = labels.join(nearest, F.col("node") == F.col("a")).select("node", F.least("label", "near").alias("label"))
+        named = labels.select(F.col("node").alias("by"), F.col("label").alias("further"))
+        labels = closer.join(named, F.col("label") == F.col("by")).select("node", F.least("label", "further").alias("label"))
 
 
 def spanning_forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
