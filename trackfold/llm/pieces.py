@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackfold.llm.storage import read
 
 #: Words and pairs of pieces that a worker remembers.
-REMEMBERED, REMEMBERED_PAIRS = 500_000, 1_000_000
+REMEMBERED, REMEMBERED_PAIRS = 600_000, 1_000_000
 #: The model's sign for a blank.
 BLANK = "▁"
 
@@ -40,9 +40,10 @@ class PieceModel:
         self._scores, self._ids, self._byte_ids = scores, ids, byte_ids
         self._pieces = ahocorasick.Automaton()
         for piece in scores:
-            self._pieces.add_word(piece, piece)
+            self._pieces.add_word(piece, (piece, len(piece)))
         self._pieces.make_automaton()
         self._beside: dict[tuple[str, str], bool] = {}
+        self._known_edges: dict[str, tuple[list, list] | None] = {}
         self._spelt = {i: p.encode() for p, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
 
     @classmethod
@@ -54,42 +55,65 @@ class PieceModel:
         names = {model.id_to_piece(i): i for i in plain}
         return cls({p: model.get_score(i) for p, i in names.items()}, names, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours by the best score, the leftmost first, until none can be."""
-        parts = list(text)
-        while True:
-            scores = [self._scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores, default=-np.inf)
+    def _edges(self, piece: str) -> tuple[list, list] | None:
+        """Symbols at the left and at the right end of a piece while it is merged from its characters.
+
+        Neighbours are merged by the best score, the leftmost first.  A
+        symbol's time is the score of its merge, or of a later one it had to
+        wait for.  None, if merging does not end in the piece.
+        """
+        parts = [(c, np.inf, [(c, np.inf)], [(c, np.inf)]) for c in piece]
+        while len(parts) > 1:
+            scores = [self._scores.get(a[0] + b[0], -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(scores)
             if best == -np.inf:
-                return parts
+                return None
             i = scores.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-
-    def _may_follow(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if (known := self._beside.get(key)) is None:
-            if len(self._beside) > REMEMBERED_PAIRS:
-                self._beside.clear()
-            known = self._beside[key] = self.merged(before + piece) == [p for p in key if p]
+            (a, time_a, left, _), (b, time_b, _, right) = parts[i : i + 2]
+            new = (a + b, min(best, time_a, time_b))
+            parts[i : i + 2] = [(*new, [*left, new], [*right, new])]
+        # each symbol with its time and that of the next, when it is used up
+        return tuple([(a, t, end) for (a, t), (_, end) in zip(edge, [*edge[1:], ("", -np.inf)])] for edge in parts[0][2:])
+
+    def _edges_of(self, piece: str) -> tuple[list, list] | None:
+        if piece not in self._known_edges:
+            self._known_edges[piece] = self._edges(piece)
+        return self._known_edges[piece]
+
+    def _may_follow(self, pair: tuple[str, str]) -> bool:
+        if len(self._beside) > REMEMBERED_PAIRS:
+            self._beside.clear()
+        before, after = (self._edges_of(p) if p else ([], []) for p in pair)
+        known = self._beside[pair] = after is not None and self._stay_apart(before[1], after[0])
         return known
 
+    def _stay_apart(self, right: list, left: list) -> bool:
+        """Whether no two symbols at the border of two pieces merge before they are used up within them."""
+        score_of = self._scores.get
+        for a, time_a, end_a in right:
+            for b, time_b, end_b in left:
+                score = score_of(a + b)
+                if score is not None:
+                    time = min(score, time_a, time_b)
+                    if time > end_a and time >= end_b:
+                        return False
+        return True
+
     def path(self, text: str) -> list[str]:
         """The pieces of a text; a character that is none stands for itself."""
-        ending: list[list[str]] = [[c] for c in text]
-        for end, piece in self._pieces.iter(text):
-            if len(piece) > 1:
-                ending[end].append(piece)
-        last = [""]
-        for end, choices in enumerate(ending, 1):
-            for piece in choices:
-                before = last[end - len(piece)]
-                if self._may_follow(before, piece):
-                    last.append(piece)
-                    break
-        parts, end = [], len(text)
-        while end:
-            parts.append(last[end])
-            end -= len(last[end])
+        last: list[str | None] = [None] * len(text)  # the piece that ends the path to each position
+        known = self._beside.get
+        for end, (piece, size) in self._pieces.iter(text):
+            if last[end] is None:
+                start = end - size
+                pair = ((last[start] or text[start]) if start >= 0 else "", piece)
+                follows = known(pair)
+                if follows or (follows is None and self._may_follow(pair)):
+                    last[end] = piece
+        parts, end = [], len(text) - 1
+        while end >= 0:
+            parts.append(last[end] or text[end])
+            end -= len(parts[-1])
         return parts[::-1]
 
     def encode(self, text: str) -> list[int]:
