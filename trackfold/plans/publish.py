@@ -10,7 +10,6 @@ written.  The writers themselves live in ``trackfold.plans.ingest``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackfold.operators import registry
 from trackfold.plans import ingest
