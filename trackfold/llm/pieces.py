@@ -46,6 +46,9 @@ class PieceModel:
         self._known_edges: dict[str, tuple[list, list] | None] = {}
         self._spelt = {i: p.encode() for p, i in ids.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
 
+    def pieces(self) -> Iterator[str]:
+        return iter(self._ids)
+
     @classmethod
     def load(cls, file: str) -> PieceModel:
         from sentencepiece import SentencePieceProcessor
@@ -144,21 +147,26 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts word by word: no piece has a blank after anything but blanks."""
+    """Encodes whole texts word by word.
+
+    A text may be cut where no piece of the model reaches across: before a
+    blank that follows anything else, and after letters that anything but a
+    letter follows.
+    """
 
     def __init__(self, model: PieceModel):
         self.model, self._words = model, WordIds(model)
+        # letters (superscript digits, say) that pieces do join with what is no letter
+        joined = re.escape("".join(sorted({p[m.start()] for p in model.pieces() for m in re.finditer(r"[^\W\d_](?=[\W\d_])", p)})))
+        self._cut = re.compile(rf" *(?:[\d_{joined}]|[^\w ])*[^\W\d_{joined}]*")
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self._words) > REMEMBERED:
             self._words.clear()
-        words = _WORD.findall(" " + text.replace(BLANK, " ")) if text else []
+        words = self._cut.findall(" " + text.replace(BLANK, " ")) if text else []
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<i4")
 
 
-_WORD = re.compile(" +[^ ]*")
-
-
 @lru_cache(maxsize=1)
 def _encoder(file: str) -> TextEncoder:
     return TextEncoder(PieceModel.load(file))
