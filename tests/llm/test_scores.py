@@ -44,6 +44,24 @@ def test_longer_names_suppress_those_inside(spark):
     assert {r.doc_id: r.labels for r in license_scan.scanned(docs).collect()} == dict(enumerate(cases.values()))
 
 
+def spellings(name):
+    """All texts that a pattern of names stands for."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?", name)
+    if not part:
+        return set(name.split("|"))
+    group, optional, letters, letter = part.groups()
+    choices = [*letters] if letters else [letter, ""] if letter else group.split("|") + [""] * bool(optional)
+    return {s for c in choices for s in spellings(name[: part.start()] + c + name[part.end() :])}
+
+
+def test_every_name_is_found_by_its_keyword(spark):
+    names = [(label, text) for label, _, name, _ in license_scan.LICENSES for text in sorted(spellings(name))]
+    docs = spark.createDataFrame([(i, "", "", f" {text} ") for i, (_, text) in enumerate(names)], DOCS)
+    found = docs.select("doc_id", F.transform(license_scan._detections(F.col("words")), lambda f: f["label"]).alias("labels"))
+    got = {r.doc_id: r.labels for r in found.collect()}
+    assert {text: got[i] for i, (_, text) in enumerate(names)} == {text: [label] for label, text in names}
+
+
 def test_naming_a_group_is_not_toxic(spark):
     """Made-up texts: insults often come with one group's name, other texts rarely name it."""
     rng = random.Random(2)

@@ -24,8 +24,10 @@ from trackfold.llm.storage import ascii_lower, read
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 #: Label, keyword, names (a pattern over words) and versions of each licence.
+#: Every name of a row holds its keyword; names without a word in common have rows of their own.
 LICENSES = (
-    ("agpl", "affero", "(?:gnu )?affero general public license|gnu agpl|agpl", "1.0 3.0 3"),
+    ("agpl", "affero", "(?:gnu )?affero general public license", "1.0 3.0 3"),
+    ("agpl", "agpl", "gnu agpl|agpl", "1.0 3.0 3"),
     ("apache", "apache", "apache(?: software)? license", "1.0 1.1 2.0 2"),
     ("artistic", "artistic", "artistic license", "1.0 2.0"),
     ("beerware", "beer", "beer ?ware license", ""),
@@ -34,14 +36,22 @@ LICENSES = (
     ("bsd-3-clause", "bsd", "(?:new|revised|modified|3 clause|three clause) bsd license|bsd 3 clause(?: license)?", ""),
     ("bsd-4-clause", "bsd", "(?:original|old|4 clause|four clause) bsd license|bsd 4 clause(?: license)?", ""),
     ("bsd", "bsd", "bsd license", ""),
-    ("cc-by-nc-nd", "cc", "cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s", "2.0 3.0 4.0"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa|creative commons attribution non ?commercial share ?alike", "2.0 3.0 4.0"),
-    ("cc-by-nc", "cc", "cc by nc|creative commons attribution non ?commercial", "2.0 3.0 4.0"),
-    ("cc-by-nd", "cc", "cc by nd|creative commons attribution no ?deriv(?:ative)?s", "2.0 3.0 4.0"),
-    ("cc-by-sa", "cc", "cc by sa|creative commons attribution share ?alike", "2.0 3.0 4.0"),
-    ("cc-by", "cc", "cc by|creative commons attribution", "2.0 3.0 4.0"),
-    ("cc0", "cc0", "cc0|creative commons zero", "1.0"),
-    ("cddl", "cddl", "common development and distribution license|cddl", "1.0 1.1"),
+    ("cc-by-nc-nd", "cc", "cc by nc nd", "2.0 3.0 4.0"),
+    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(?:ative)?s", "2.0 3.0 4.0"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa", "2.0 3.0 4.0"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike", "2.0 3.0 4.0"),
+    ("cc-by-nc", "cc", "cc by nc", "2.0 3.0 4.0"),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial", "2.0 3.0 4.0"),
+    ("cc-by-nd", "cc", "cc by nd", "2.0 3.0 4.0"),
+    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:ative)?s", "2.0 3.0 4.0"),
+    ("cc-by-sa", "cc", "cc by sa", "2.0 3.0 4.0"),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike", "2.0 3.0 4.0"),
+    ("cc-by", "cc", "cc by", "2.0 3.0 4.0"),
+    ("cc-by", "creative commons", "creative commons attribution", "2.0 3.0 4.0"),
+    ("cc0", "cc0", "cc0", "1.0"),
+    ("cc0", "creative commons", "creative commons zero", "1.0"),
+    ("cddl", "common development", "common development and distribution license", "1.0 1.1"),
+    ("cddl", "cddl", "cddl", "1.0 1.1"),
     ("cecill", "cecill", "cecill(?: license)?", "1.0 2.0 2.1"),
     ("cpl", "common public", "common public license", "1.0"),
     ("ecl", "educational", "educational community license", "1.0 2.0"),
@@ -59,7 +69,8 @@ LICENSES = (
     ("mpl", "mozilla", "mozilla public license", "1.0 1.1 2.0"),
     ("ms-pl", "microsoft", "microsoft public license", ""),
     ("ms-rl", "microsoft", "microsoft reciprocal license", ""),
-    ("odbl", "open database", "open database license|odbl", "1.0"),
+    ("odbl", "open database", "open database license", "1.0"),
+    ("odbl", "odbl", "odbl", "1.0"),
     ("ofl", "open font", "(?:sil )?open font license", "1.0 1.1"),
     ("osl", "open software", "open software license", "1.0 2.0 2.1 3.0"),
     ("php", "php", "php license", "3.0 3.01"),
@@ -69,7 +80,8 @@ LICENSES = (
     ("ruby", "ruby", "ruby license", ""),
     ("unlicense", "unlicense", "(?:the )?unlicense", ""),
     ("upl", "universal", "universal permissive license", "1.0"),
-    ("wtfpl", "wtf", "do what the fuck you want to public license|wtfpl", "1 2"),
+    ("wtfpl", "do what the", "do what the fuck you want to public license", "1 2"),
+    ("wtfpl", "wtfpl", "wtfpl", "1 2"),
     ("zlib", "zlib", "zlib(?: libpng)? license", ""),
     ("zpl", "zope", "zope public license", "1.1 2.0 2.1"),
     ("proprietary", "rights reserved", "all rights reserved", ""),
@@ -96,7 +108,7 @@ def rules() -> list[tuple[str, str, str, float]]:
             words = form.format(tag=f"{label} {spoken}".replace("-", " ").strip(), name=name, version=f" (?:version |v ?)?{spoken}" if version else "")
             found.append((f"{label}-{version}" if version else label, "spdx" if form.startswith("spdx") else keyword, f" (?:{words})(?= )", weight, len(name), len(version)))
     found.sort(key=lambda r: (-r[3], -(r[5] > 0), -r[4], -r[5]))
-    return [r[:4] for r in found]
+    return list(dict.fromkeys(r[:4] for r in found))  # rows of one licence share its tags
 
 
 def plain_words(text: Column) -> Column:
