@@ -62,6 +62,13 @@ def test_every_name_is_found_by_its_keyword(spark):
     assert {text: got[i] for i, (_, text) in enumerate(names)} == {text: [label] for label, text in names}
 
 
+def test_a_name_alone_is_enough(spark):
+    names = [(label, text) for label, _, name, _ in license_scan.LICENSES for text in sorted(spellings(name))]
+    docs = spark.createDataFrame([(i, text.title().replace(" ", "-"), "", "") for i, (_, text) in enumerate(names)], DOCS)
+    got = {r.doc_id: r.labels.split(",") for r in license_scan.scanned(docs).collect()}
+    assert [text for i, (label, text) in enumerate(names) if label not in got[i]] == []
+
+
 def test_naming_a_group_is_not_toxic(spark):
     """Made-up texts: insults often come with one group's name, other texts rarely name it."""
     rng = random.Random(2)

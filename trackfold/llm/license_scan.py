@@ -95,8 +95,8 @@ FORMS = (
 )
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-#: A text without a match holds no phrase of BASE and is not looked at further.
-MENTION = rf"(?i)licen[cs]e|cc(?:0|[{_SEPARATORS}]+by)|gpl|creative[{_SEPARATORS}]+commons|rights[{_SEPARATORS}]+reserved|odbl|cecill|cddl|wtfpl"
+#: A text without a match holds no phrase of BASE and no name of LICENSES, and is not looked at further.
+MENTION = rf"(?i)licen[cs]e|bsd|cc(?:0|[{_SEPARATORS}]+by)|gpl|creative[{_SEPARATORS}]+commons|rights[{_SEPARATORS}]+reserved|odbl|cecill|cddl|wtfpl"
 
 
 def rules() -> list[tuple[str, str, str, float]]:
