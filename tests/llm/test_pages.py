@@ -88,3 +88,14 @@ def test_pages_take_the_label_of_the_document_they_hold(spark):
     docs = spark.createDataFrame([(7, f"x\n{line}"), (8, line), (9, None)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(7, 1), (8, 0), (9, 1)], "doc_id bigint, quality int")
     assert [tuple(r) for r in page_outcomes(pages, docs, labels).collect()] == [(1, 0.5)]
+
+
+def test_markup_within_a_paragraph_is_not_text(spark):
+    line = "A line with the tag <b> in its text, long enough to tell it from others."
+    escaped = line.replace("<", "&lt;").replace(">", "&gt;")
+    link = f'<a href="/{"x" * 99}">short</a>'
+    html = [f"<p><b>{escaped}<br>", f"<p>{link}</p><p>{escaped}</p>", f"<p>{escaped.replace('long', '<i>long</i>')}</p>"]
+    pages = spark.createDataFrame([(i, "u", h, "", "") for i, h in enumerate(html)], PAGES)
+    docs = spark.createDataFrame([(7, line)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(7, 1)], "doc_id bigint, quality int")
+    assert {r.page_id for r in page_outcomes(pages, docs, labels).collect()} == {0, 1, 2}

@@ -104,9 +104,10 @@ def _longest(lines: Column) -> Column:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Outcome of each page that holds a labelled document: the share of good labels among the documents with its longest paragraph."""
     entities = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
-    plain = reduce(lambda c, e: F.replace(c, F.lit(e[0]), F.lit(e[1])), entities, F.col("html"))
-    paragraphs = F.regexp_extract_all(plain, F.lit(r"<p>(.*?)(?:</p>|<br>)"), F.lit(1))
-    lines = pages.select("page_id", _longest(paragraphs).alias("line"))
+    paragraphs = F.regexp_extract_all("html", F.lit(r"<p>(.*?)(?:</p>|<br>)"), F.lit(1))
+    # inline tags go before entities are resolved, so that an escaped tag stays as text
+    plain = lambda p: reduce(lambda c, e: F.replace(c, F.lit(e[0]), F.lit(e[1])), entities, F.regexp_replace(p, r"</?[A-Za-z][^<>]*>", ""))
+    lines = pages.select("page_id", _longest(F.transform(paragraphs, plain)).alias("line"))
     known = docs.select("doc_id", _longest(F.split("text", "\n")).alias("line")).where("line is not null").join(labels.select("doc_id", "quality"), "doc_id")
     return lines.join(known.groupBy("line").agg(F.avg("quality").alias("good")), "line").select("page_id", "good")
 
