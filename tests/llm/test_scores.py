@@ -85,6 +85,15 @@ def test_naming_a_group_is_not_toxic(spark):
     assert fair[3] > fair[1] and 0 <= fair[4] <= 1
 
 
+def test_a_bounded_sample_keeps_the_share_of_toxic_labels(spark):
+    """Texts that tell nothing score the share of toxic labels, however many of each class are read."""
+    docs = spark.range(1000).selectExpr("id as doc_id", "'the same words' as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0) as toxic")
+    for sample in ((1000, 1000), (100, 100), (50, 80)):
+        model = toxicity.fitted(toxicity.labelled_features(docs, labels, sample))
+        assert abs(1 / (1 + np.exp(-model.constant)) - 0.1) < 0.01
+
+
 def test_held_out_documents_are_scored_well(spark):
     docs, labels = (read(spark, data_dir("sf0.1"), t) for t in ("documents", "labels"))
     scores = toxicity.scored(docs.select("doc_id", "text"), toxicity.trained(docs, labels)).where(toxicity.held_out()).join(labels, "doc_id")

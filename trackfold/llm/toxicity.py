@@ -7,7 +7,8 @@ pays for each change of score between the two.
 
 The model is a logistic regression on the words of a text and their first few
 letters (which catch inflected and compound forms).  It is fitted on a bounded
-sample of the labelled documents and scores all of them.
+sample of the labelled documents and scores all of them.  The sample is weighted
+to the classes' shares among all labels, so that a score means the same at every size.
 """
 
 from __future__ import annotations
@@ -76,15 +77,22 @@ class Model:
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> pa.Table:
-    """Label and features of a sample of documents, and the features of their counterfactuals."""
+    """Label and features of a sample of documents, and the features of their counterfactuals.
+
+    ``weight`` is how many labels of its class a document stands for.
+    """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    some = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(n) for y, n in enumerate(sample)]
+    counts = usable.agg(*[F.count_if(F.col("toxic") == y) for y in range(len(sample))]).first()
+    some = [
+        usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(n).withColumn("weight", F.lit(max(1.0, count / n)))
+        for y, (n, count) in enumerate(zip(sample, counts))
+    ]
     texts = docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id")  # bounded by the sample
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            rows = {"toxic": batch.column("toxic")}
+            rows = {"toxic": batch.column("toxic"), "weight": batch.column("weight")}
             for name, version in (("ids", texts), ("swapped", [counterfactual(t) for t in texts])):
                 found = []
                 for _, words in text_slices(pa.RecordBatch.from_arrays([pa.array(version, pa.string())], ["text"]), "text", NON_LETTERS, lower=True):
@@ -95,7 +103,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, sample: tuple[int, int
             rows["swapped"] = pa.array(same, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(rows)
 
-    return texts.select("text", "toxic").mapInArrow(find, "toxic int, ids array<int>, swapped array<int>").toArrow()
+    return texts.select("text", "toxic", "weight").mapInArrow(find, "toxic int, weight double, ids array<int>, swapped array<int>").toArrow()
 
 
 def _presence(lists: pa.ListArray, column: np.ndarray, width: int) -> np.ndarray:
@@ -113,18 +121,19 @@ def fitted(table: pa.Table, fairness: float = 10.0, ridge: float = 1e-4, steps:
     Without texts of both classes, every score is 0 or 1, after the only class, or 0 without any.
     """
     toxic = table.column("toxic").to_numpy().astype(np.float32)
+    stands_for = table.column("weight").to_numpy()
     weights = np.zeros(FEATURES, np.float32)
     if not 0 < toxic.sum() < len(toxic):
         return Model(weights, 50.0 if toxic.any() else -50.0)
     own = table.column("ids").combine_chunks()
     sizes = np.diff(own.offsets.to_numpy())
     ids = own.flatten().to_numpy()
-    total = np.bincount(ids, minlength=FEATURES)
-    hits = np.bincount(ids, np.repeat(toxic, sizes), FEATURES)
+    total = np.bincount(ids, np.repeat(stands_for, sizes), FEATURES)
+    hits = np.bincount(ids, np.repeat(stands_for * toxic, sizes), FEATURES)
     # how far the share of toxic texts with a feature is from the share of all, in standard deviations
-    share = toxic.mean()
+    share = np.average(toxic, weights=stands_for)
     strength = np.abs(hits - total * share) / np.sqrt(np.maximum(total, 1) * share * (1 - share))
-    strength[total < 5] = 0
+    strength[np.bincount(ids, minlength=FEATURES) < 5] = 0
     used = np.argsort(-strength, kind="stable")[:USED]
     used = used[strength[used] > 0]
     column = np.full(FEATURES, -1)
@@ -134,14 +143,15 @@ def fitted(table: pa.Table, fairness: float = 10.0, ridge: float = 1e-4, steps:
     paired = table.filter(table.column("swapped").is_valid())
     change = _presence(paired.column("ids").combine_chunks(), column, len(used)) - _presence(paired.column("swapped").combine_chunks(), column, len(used))
     change = change[change.any(1)]
+    part = (stands_for / stands_for.sum()).astype(np.float32)
     w, b = np.zeros(len(used), np.float32), float(np.log(share / (1 - share)))
     speed, scale = np.zeros(len(used) + 1, np.float32), np.zeros(len(used) + 1, np.float32)
     for step in range(1, steps + 1):  # Adam
-        off = 1 / (1 + np.exp(-np.clip(x @ w + b, -50, 50))) - toxic
-        slope = x.T @ off / len(x) + ridge * w
+        off = part * (1 / (1 + np.exp(-np.clip(x @ w + b, -50, 50))) - toxic)
+        slope = x.T @ off + ridge * w
         if len(change):
             slope += fairness * (change.T @ (change @ w)) / len(change)
-        slope = np.append(slope, off.mean())
+        slope = np.append(slope, off.sum())
         speed = 0.9 * speed + 0.1 * slope
         scale = 0.99 * scale + 0.01 * slope**2
         move = 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
