@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from trackfold.llm.exact_dedup import chunk_store, exact_copies, rebuilt, recipes
+from trackfold.llm.exact_dedup import chunk_store, drop_exact_copies, exact_copies, rebuilt, recipes
 from trackfold.llm.storage import without
 
 SCHEMA = "doc_id bigint, text string, recipe string, keep_id int"
@@ -50,3 +50,11 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert got == [(3, 3, 3, True), (3, 3, 3, True), (None, 3, 3, False), (None, None, 1, True)]
     assert without(docs, docs.where("doc_id = 3")).count() == 2
     assert exact_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(3, "A"), (3, "A"), (None, "a"), (None, "b"), (None, "B"), (None, None), (4, "c"), (5, "C"), (4, "d"), (6, "e"), (6, "e")]
+    docs = spark.createDataFrame([(d, t, "", 0) for d, t in rows], SCHEMA)
+    left = drop_exact_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == [(3, "A"), (4, "d"), (5, "C"), (6, "e"), (None, "B"), (None, None)]

@@ -10,10 +10,10 @@ chunk and never a text.  ``chunk_store`` keeps each chunk once, from which
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackfold.llm.storage import ascii_lower, read, without, written
+from trackfold.llm.storage import ascii_lower, read, written
 
 #: A chunk has 256 to 8,192 characters (a text's last one may be shorter) and
 #: ends after a break followed by one of a few letters, about once in 500 characters.
@@ -74,5 +74,11 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without those that repeat another's text."""
-    return without(docs, exact_copies(docs).where(~F.col("kept")))
+    """One row for each text: of equal ones that with the largest ``doc_id``, or one of those without."""
+    copied = written(exact_copies(docs).where("group_size > 1").select(F.col("text_sha256").alias("_text_id")).distinct(), "copied-texts")
+    text = normalised(F.col("text"))
+    table = docs.withColumn("_text_id", F.sha2(text, 256))
+    # parted by the text, not the join's key, so that the join can split a large group and each task sends on one row of it
+    place = F.row_number().over(Window.partitionBy(text).orderBy(F.desc_nulls_last("doc_id"), "text"))
+    kept = table.join(copied, "_text_id", "left_semi").withColumn("_place", place).where("_place = 1")
+    return table.join(copied, "_text_id", "left_anti").select(docs.columns).union(kept.select(docs.columns))
