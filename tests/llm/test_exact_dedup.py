@@ -3,6 +3,10 @@
 import hashlib
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from trackfold.llm import exact_dedup
 from trackfold.llm.exact_dedup import chunk_store, drop_exact_copies, exact_copies, rebuilt, recipes
 from trackfold.llm.storage import without
 
@@ -36,6 +40,12 @@ def test_chunks_make_up_the_texts(spark):
     assert restored == {d: (t or "").translate(LOWER) for d, t, *_ in corpus()}
 
 
+def test_chunks_with_one_identifier_are_noticed(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "identifier", lambda chunk: F.substring(F.unhex(F.sha2(chunk, 256)), 1, 1))
+    with pytest.raises(ValueError, match="identifiers"):
+        exact_copies(spark.createDataFrame(corpus(), SCHEMA))
+
+
 def test_an_insertion_changes_few_chunks(spark):
     text = " ".join(random.Random(3).choices(["stone", "house", "then", "words", "green", "first"], k=20_000))
     pair = spark.createDataFrame([(1, text, "", 0), (2, "new start " + text, "", 0)], SCHEMA)

@@ -1,11 +1,10 @@
 """Exact deduplication of documents by content-defined chunk recipes.
 
 Each normalised text is cut where its own content says so, and every chunk is
-named by its SHA-256, an identifier that only equal chunks share.  A document
-becomes the ordered list of its chunk identifiers, its recipe.  Documents are
-equal when their recipes are, so comparing them moves a few dozen bytes per
-chunk and never a text.  ``chunk_store`` keeps each chunk once, from which
-``rebuilt`` restores the texts.
+named by its SHA-256.  ``chunk_store`` keeps each chunk once and makes sure that
+no two share an identifier; ``rebuilt`` restores the texts from it.  A document
+becomes the ordered list of its chunk identifiers, its recipe, and documents are
+equal when their recipes are.
 """
 
 from __future__ import annotations
@@ -30,20 +29,29 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0))
 
 
+def identifier(chunk: Column) -> Column:
+    """The name of a chunk."""
+    return F.unhex(F.sha2(chunk, 256))
+
+
 def recipes(docs: DataFrame) -> DataFrame:
     """Per document: ``recipe`` (its ordered chunk identifiers) and ``text_sha256`` (hex, of the normalised text)."""
     texts = docs.select("doc_id", normalised(F.col("text")).alias("_text"))
     return texts.select(
         "doc_id",
-        F.transform(chunks(F.col("_text")), lambda c: F.unhex(F.sha2(c, 256))).alias("recipe"),
+        F.transform(chunks(F.col("_text")), identifier).alias("recipe"),
         F.sha2("_text", 256).alias("text_sha256"),
     )
 
 
 def chunk_store(docs: DataFrame) -> DataFrame:
-    """Every distinct chunk once: ``chunk_id`` and ``chunk``."""
-    parts = docs.select(F.explode(chunks(normalised(F.col("text")))).alias("chunk"))
-    return parts.groupBy(F.unhex(F.sha2("chunk", 256)).alias("chunk_id")).agg(F.first("chunk").alias("chunk"))
+    """Every distinct chunk once: ``chunk_id`` and ``chunk``.  Fails if two chunks have one identifier."""
+    parts = docs.select(F.explode(chunks(normalised(F.col("text")))).alias("chunk")).distinct()
+    store = written(parts.select(identifier(F.col("chunk")).alias("chunk_id"), "chunk"), "chunks")
+    n_chunks, n_ids = store.agg(F.count("*"), F.count_distinct("chunk_id")).first()
+    if n_chunks != n_ids:
+        raise ValueError(f"{n_chunks} different chunks have only {n_ids} identifiers")
+    return store
 
 
 def rebuilt(recipe_table: DataFrame, store: DataFrame) -> DataFrame:
@@ -60,6 +68,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` and text share their decision.  A row without ``doc_id`` stays
     only if no equal text has one.  Other columns are ignored.
     """
+    chunk_store(docs)  # from here on, equal identifiers are equal chunks
     table = written(recipes(docs), "recipes")
     # written, so that the join below deals out both sides itself and can split a large group of copies
     groups = written(table.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "recipe-groups")
