@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackfold.operators import registry
+from trackfold.operators import calibration, registry, serving
 from trackfold.plans import ingest
 from trackfold.plans.storage import read_existing, scratch_path
 from trackfold.sources import Tables
@@ -120,3 +120,16 @@ def registered_versions(spark: SparkSession, registry_dir: str) -> DataFrame:
     """The model_versions table of a registry folder written by ``register_best_model``."""
     return spark.read.schema(SCHEMAS["model_versions"]).parquet(f"{registry_dir.rstrip('/')}/model_versions")
 
+
+
+def recalibrate_scores(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Fit and save each model's calibration curve, and read every served score off the saved curves.
+
+    The curves are bends ``(model_name, score, calibrated)``;
+    ``calibration.calibrated`` applies them to later requests.
+    """
+    t = Tables(spark, base_dir)
+    target = _target(spark, "calibration_curves", target_dir)
+    calibration.calibration_curves(serving.labeled_inference(t.inference_log, t.outcomes)).write.mode("overwrite").parquet(target)
+    requests = serving.first_servings(t.inference_log).select("request_id", "model_name", "score")
+    return calibration.calibrated(requests, spark.read.parquet(target))

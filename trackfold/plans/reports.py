@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfold.operators import catalog as cat
-from trackfold.operators import curves, datasets, metrics, registry, runs, serving
+from trackfold.operators import curves, datasets, halving, metrics, registry, runs, serving
 from trackfold.sources import Tables
 
 
@@ -153,6 +153,11 @@ def downsampled_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return curves.downsampled_history(_t(spark, base_dir).metrics)
 
 
+def successive_halving_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return halving.successive_halving_replay(t.runs, t.metrics)
+
+
 # --- params, tags, experiments ---------------------------------------------
 
 def current_tags(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,6 +42,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/trackfold/{name}/{uuid.uuid4().hex}"
 
 
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and return the written table, whose plan knows nothing of how it was made."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing is there; every other failure to read it is raised."""
     try:
