@@ -69,6 +69,22 @@ def test_small_blocks_change_nothing(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == brute_force(rows, 3, 85)
 
 
+def test_links_grow_with_the_group_not_its_square(spark, monkeypatch):
+    """Made-up near copies of one text, in blocks of 20."""
+    from trackfold.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    counts = []
+    for size in (200, 400):
+        texts = [" ".join([*base[: (at := rng.randrange(200))], f"x{i}", *base[at + 1 :]]) for i in range(size)]
+        docs = spark.createDataFrame([(i, t, "g", 0) for i, t in enumerate(texts)], SCHEMA)
+        families = docs.selectExpr("doc_id", "0L as family")
+        counts.append(near_dedup.links(docs, families, 3, 85).distinct().count())
+    assert 199 <= counts[0] <= 200 + 10 * 11 and counts[1] <= 2.5 * counts[0]
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     rows = [(4, "a b c d", "g", 1), (4, "a b c d", "g", 1), (None, "a b c d", "g", 1), (None, None, None, None), (9, "A B C D", "g", 1)]
     got = Counter(tuple(r) for r in near_copies(spark.createDataFrame(rows, SCHEMA)).collect())

@@ -9,6 +9,8 @@ equal when their recipes are.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from trackfold.llm.storage import ascii_lower, read, written
 #: ends after a break followed by one of a few letters, about once in 500 characters.
 CHUNK = r"(?s).{256,8191}?(?:(?<=[hnrst][\s\p{Punct}][d-gw])|\z)|.{1,8192}"
 
+#: Most bits, as a power of two, of the filter for texts that have copies; a table of 2**20 rows.
+FILTER_BITS = 26
+
 
 def normalised(text: Column) -> Column:
     """The form in which texts are compared: A-Z lower-cased, null as empty."""
@@ -83,11 +88,20 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One row for each text: of equal ones that with the largest ``doc_id``, or one of those without."""
-    copied = written(exact_copies(docs).where("group_size > 1").select(F.col("text_sha256").alias("_text_id")).distinct(), "copied-texts")
-    text = normalised(F.col("text"))
-    table = docs.withColumn("_text_id", F.sha2(text, 256))
-    # parted by the text, not the join's key, so that the join can split a large group and each task sends on one row of it
-    place = F.row_number().over(Window.partitionBy(text).orderBy(F.desc_nulls_last("doc_id"), "text"))
-    kept = table.join(copied, "_text_id", "left_semi").withColumn("_place", place).where("_place = 1")
-    return table.join(copied, "_text_id", "left_anti").select(docs.columns).union(kept.select(docs.columns))
+    """One row for each text: of equal ones that with the largest ``doc_id``, or one of those without.
+
+    A bitmap of the texts that have copies finds the documents concerned; all
+    others stay where they are.  Of those found, each task sends on one row for
+    each text.  So neither long texts nor large groups of copies move.
+    """
+    copied = written(exact_copies(docs).where("group_size > 1").select(F.xxhash64("text_sha256").alias("_hash")).distinct(), "copied-texts")
+    # 16 bits for each text, and at most 2**FILTER_BITS, so that the cells of 64 bits are few enough to broadcast
+    bits = min(FILTER_BITS, max(6, math.ceil(math.log2(16 * max(1, copied.count())))))
+    place = F.shiftrightunsigned("_hash", 64 - bits)
+    cell, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+    cells = copied.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    table = docs.withColumn("_text_id", F.sha2(normalised(F.col("text")), 256)).withColumn("_hash", F.xxhash64("_text_id")).withColumn("_cell", cell)
+    table = table.join(F.broadcast(cells), "_cell", "left").withColumn("_found", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
+    first = F.row_number().over(Window.partitionBy("_text_id").orderBy(F.desc_nulls_last("doc_id"), "text"))
+    kept = table.where("_found").withColumn("_place", first).where("_place = 1")
+    return table.where("not _found").select(docs.columns).union(kept.select(docs.columns))

@@ -60,6 +60,30 @@ def spanning_forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray])
             yield from ((node, int(f)) for f in found)
 
 
+def joining_edges(blocks: np.ndarray, alone: bool, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Edges that a task adds for one block (``alone``) or for two that meet, given each node's block.
+
+    A block that is alone gives a spanning forest.  Two blocks give only the
+    edges between them that join parts which neither forest joins, so a large
+    group of linked nodes adds about one edge for each pair of its blocks.
+    """
+    part = np.arange(len(blocks))
+    sides = [np.flatnonzero(blocks == b) for b in np.unique(blocks)]
+    if not alone and len(sides) < 2:
+        return
+    for side in sides:
+        for a, b in spanning_forest(len(side), lambda i, rest: linked(side[i], side[rest])):
+            part[side[b]] = part[side[a]]
+            if alone:
+                yield int(side[a]), int(side[b])
+    for a in () if alone else sides[0]:
+        apart = sides[1][part[sides[1]] != part[a]]
+        for b in apart[linked(a, apart)] if len(apart) else ():
+            if part[b] != part[a]:
+                part[part == part[b]] = part[a]
+                yield int(a), int(b)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
     """Split batches that are sorted by their first ``keys`` integer columns into one batch per key."""
     held: list[pa.RecordBatch] = []

@@ -11,15 +11,16 @@
 4. Families are compared on their full sets, again keeping a spanning forest of
    the links.  Its components are the groups of near-duplicates.
 
-Long lists and large families are cut into blocks, and every two blocks meet in
-a task of their own.  Documents with a similarity of 0.85 miss each other with
+Long lists and large families are cut into blocks.  Each block gives its own
+spanning forest, and every two blocks meet in a task of their own, which adds
+only links between parts that the forests leave apart.  Documents with a similarity of 0.85 miss each other with
 a probability below one in a million, more similar ones with far less.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackfold.llm.bitmap import Bitmap
-from trackfold.llm.graph import components, sorted_groups, spanning_forest
+from trackfold.llm.graph import components, joining_edges, sorted_groups
 from trackfold.llm.storage import read, without, written
 from trackfold.llm.words import Words, mix, rolling, text_slices, windows
 
@@ -94,14 +95,16 @@ def in_block_pairs(members: DataFrame, group: str, blocks: Column) -> DataFrame:
     each = members.withColumn("_blocks", F.greatest(F.lit(1), F.ceil(blocks))).withColumn("_own", own)
     each = each.withColumn("_other", F.explode(F.sequence(F.lit(0), (F.col("_blocks") - 1).cast("int"))))
     keyed = each.select(
-        F.col(group).alias("group"), F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"),
+        F.col(group).alias("group"), F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), F.col("_own").alias("block"),
         *[c for c in members.columns if c != group],
     )
     return keyed.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "doc_id")
 
 
-def _edges(ids: list[int], forest: Iterator[tuple[int, int]]) -> pa.RecordBatch:
-    pairs = [(ids[i], ids[j]) for i, j in forest]
+def _edges(group: pa.RecordBatch, linked: Callable[[int, np.ndarray], np.ndarray]) -> pa.RecordBatch:
+    """What the documents of one (group, low, high) add to the graph."""
+    ids, alone = group.column("doc_id").to_pylist(), group.column("low")[0] == group.column("high")[0]
+    pairs = [(ids[i], ids[j]) for i, j in joining_edges(group.column("block").to_numpy(), alone, linked)]
     return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
@@ -122,8 +125,7 @@ def candidates(sets: DataFrame) -> DataFrame:
         for group in sorted_groups(batches, 3):
             if len(group) > 1:
                 values = group.column("signature").flatten().to_numpy().reshape(-1, COORDINATES)
-                forest = spanning_forest(len(group), lambda i, rest: (values[rest] == values[i]).sum(1) >= MATCHES)
-                yield _edges(group.column("doc_id").to_pylist(), forest)
+                yield _edges(group, lambda i, rest: (values[rest] == values[i]).sum(1) >= MATCHES)
 
     dealt = in_block_pairs(members, "token", F.col("members") / BLOCK).drop("members")
     return dealt.mapInArrow(agreeing, "a bigint, b bigint")
@@ -169,7 +171,7 @@ def links(docs: DataFrame, families: DataFrame, shingle: int, percent: int) -> D
                     near[near] = 100 * both >= percent * (sizes[some] + sizes[i] - both)
                 return near
 
-            yield _edges(group.column("doc_id").to_pylist(), spanning_forest(len(sets), linked))
+            yield _edges(group, linked)
 
     return in_block_pairs(members, "family", F.col("blocks")).drop("blocks").mapInArrow(alike, "a bigint, b bigint")
 

@@ -26,6 +26,8 @@ from trackfold.llm.storage import read, written
 PIVOTS = 32
 #: Most queries and candidates that meet in a task, on average.
 QUERIES, CANDIDATES = 4096, 16384
+#: Queries and candidates whose scores are one matrix product.
+TILE = 256
 
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -67,30 +69,56 @@ def with_pivot_distances(vectors: DataFrame, pivots: np.ndarray, radius2: float)
     return vectors.mapInArrow(measure, "vec_id bigint, vector array<bigint>, far array<double>")
 
 
-def best_of_block(ids: np.ndarray, vectors: np.ndarray, far: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, radius2: float, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its k best candidates of the block: ids and scores, ties to the smaller id."""
+def best_of_block(ids: np.ndarray, vectors: np.ndarray, far: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, radius2: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best candidates of the block for each query, ties to the smaller id: query, candidate and score.
+
+    Candidates near the same pivot lie together in tiles.  The least and
+    greatest distance of a tile to each pivot bound the scores of all its
+    members, and queries are scored against whole tiles by matrix product.
+    """
     exact = np.abs(vectors).max() * float(np.abs(queries).max()) * vectors.shape[1] < 2**53
-    values, asked = (vectors.astype(float), queries.astype(float)) if exact else (vectors, queries)
-    squares = (queries.astype(float) ** 2).sum(1)
-    near = _distances(queries.astype(float), np.zeros(len(queries)), pivots, radius2)
-    columns = np.ascontiguousarray(far.T)
-    for i, query_id in enumerate(query_ids):
-        gap = np.abs(columns[0] - near[i, 0])
-        for p in range(1, len(pivots)):
-            np.maximum(gap, np.abs(columns[p] - near[i, p]), out=gap)
-        gap = np.maximum(0, gap - 1e-6 * math.sqrt(radius2 + squares[i]))  # for rounding
-        highest = (squares[i] + radius2 - gap**2) / 2
-        highest[ids == query_id] = -np.inf
-        order = np.argsort(-highest)
-        order = order[: len(order) - int(np.count_nonzero(highest == -np.inf))]
-        found, scores, start, step = order[:0], np.zeros(0, vectors.dtype), 0, 32 * k
-        while start < len(order) and (len(found) < k or highest[order[start]] >= scores[-1] - 0.5):
-            more = order[start : start + step]
-            found, scores = np.concatenate((found, more)), np.concatenate((scores, (values[more] @ asked[i]).astype(np.int64)))
-            best = np.lexsort((ids[found], -scores))[:k]
-            found, scores = found[best], scores[best]
-            start, step = start + step, 4 * step
-        yield query_id, ids[found], scores
+    kind, lowest = (float, -np.inf) if exact else (np.int64, np.iinfo(np.int64).min)
+    order = np.lexsort((far.min(1), far.argmin(1)))
+    ids, vectors, far = ids[order], vectors[order].astype(kind), far[order]
+    starts = np.arange(0, len(ids), TILE)
+    nearest, farthest = np.minimum.reduceat(far, starts), np.maximum.reduceat(far, starts)
+    by_id = np.argsort(ids)
+    own = by_id[np.minimum(np.searchsorted(ids, query_ids, sorter=by_id), len(ids) - 1)]
+    own[ids[own] != query_ids] = -1
+    out = []
+    for begin in range(0, len(query_ids), TILE):
+        part = slice(begin, begin + TILE)
+        asked, squares = queries[part].astype(kind), (queries[part].astype(float) ** 2).sum(1)
+        near = _distances(queries[part].astype(float), np.zeros(len(asked)), pivots, radius2)
+        gap = np.zeros((len(asked), len(starts)))
+        for p in range(len(pivots)):
+            for distance in (nearest[:, p] - near[:, p : p + 1], near[:, p : p + 1] - farthest[:, p]):
+                np.maximum(gap, distance, out=gap)
+        gap = np.maximum(0, gap - 1e-6 * np.sqrt(radius2 + squares)[:, None])  # for rounding
+        highest = (squares[:, None] + radius2 - gap**2) / 2
+        best = np.full((len(asked), k), lowest, kind)
+        found = []
+        for tile in np.argsort(-highest.max(0)):
+            open_queries = np.flatnonzero(highest[:, tile] >= best.min(1) - 0.5)
+            if not len(open_queries):
+                continue
+            at = starts[tile]
+            scores = asked[open_queries] @ vectors[at : at + TILE].T
+            itself = own[part][open_queries] - at
+            some = np.flatnonzero((itself >= 0) & (itself < scores.shape[1]))
+            scores[some, itself[some]] = lowest
+            best[open_queries] = np.partition(np.concatenate((best[open_queries], scores), 1), -k, 1)[:, -k:]
+            row, column = np.nonzero((scores >= best[open_queries].min(1)[:, None]) & (scores > lowest))
+            found.append((open_queries[row], at + column, scores[row, column]))
+        query, candidate, score = (np.concatenate(x) for x in zip(*found))
+        ahead = score >= best.min(1)[query]
+        query, candidate, score = query[ahead], candidate[ahead], score[ahead]
+        ranked = np.lexsort((ids[candidate], -score, query))
+        query, candidate, score = query[ranked], candidate[ranked], score[ranked]
+        first = np.searchsorted(query, query)
+        top = np.arange(len(query)) - first < k
+        out.append((query_ids[part][query[top]], ids[candidate[top]], score[top].astype(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -125,11 +153,10 @@ def _top_of_length(vectors: DataFrame, is_query: Column, k: int, total: int, ask
     def search(queries: pa.Table, table: pa.Table) -> pa.Table:
         if not len(queries) or not len(table):
             return FOUND.empty_table()
-        best = list(best_of_block(
+        columns = best_of_block(
             table.column("vec_id").to_numpy(), _matrix(table.column("vector")), _matrix(table.column("far"), float),
             queries.column("vec_id").to_numpy(), _matrix(queries.column("vector")), pivots, radius2, k,
-        ))
-        columns = [np.repeat([b[0] for b in best], [len(b[1]) for b in best]), np.concatenate([b[1] for b in best]), np.concatenate([b[2] for b in best])]
+        )
         return pa.table([pa.array(c, pa.int64()) for c in columns], schema=FOUND)
 
     return queries.groupBy("q", "c").cogroup(table.groupBy("q", "c")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
