@@ -154,3 +154,27 @@ def test_a_serving_window_is_emitted_once_and_only_when_complete(spark, tmp_path
     emitted = [(r.batch_id, r.window_start) for r in spark.read.parquet(f"{tmp_path}/out/windows").orderBy("window_start").collect()]
     assert emitted == [(2, T0), (2, T0 + HOUR), (3, T0 + 4 * HOUR)]
     assert jobs.read_serving_windows(spark, f"{tmp_path}/out").count() == 4
+
+
+@pytest.mark.parametrize("job", ["roc_auc_binned", "score_drift_psi", "calibration_table"])
+def test_scores_outside_the_unit_interval(spark, job):
+    """Made-up scores: negative ones share the first bin, high ones and NaN the last, and only valid ones are calibrated."""
+    import datetime as dt
+    import math
+
+    from trackfold.operators import serving
+    from trackfold.sources.tables import SCHEMAS
+
+    scores = [(-0.3, 1), (-0.05, 0), (-math.inf, 0), (0.0, 1), (1.0, 1), (1.2, 0), (math.inf, 1), (math.nan, 0)]
+    if job == "score_drift_psi":
+        same = [0.05, 0.05, 0.05, 0.05, 0.95, 0.95, 0.95, 0.95]
+        rows = [(f"{w}-{i}", "m", 1, dt.datetime(2026, 1, 5 + 7 * w), "DE", [0.0] * 8, s, 5) for w, own in enumerate((same, [s for s, _ in scores])) for i, s in enumerate(own)]
+        got = serving.score_drift_psi(spark.createDataFrame(rows, SCHEMAS["inference_log"])).collect()
+        assert len(got) == 2 and all(r.psi == 0 for r in got)
+        return
+    labeled = spark.createDataFrame([("m", 1, s, y) for s, y in scores], "model_name string, model_version bigint, score double, label int")
+    if job == "roc_auc_binned":
+        assert serving.roc_auc_binned(labeled).first().auc == 0.5
+    else:
+        got = {r.bin: (r.n, r.mean_score, r.positive_rate, r.gap) for r in serving.calibration_table(labeled).collect()}
+        assert got == {0: (1, 0.0, 1.0, 1.0), 9: (1, 1.0, 1.0, 0.0), None: (6, None, 2 / 6, None)}

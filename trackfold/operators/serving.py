@@ -140,9 +140,9 @@ def classification_report(labeled: DataFrame, threshold: float = 0.5) -> DataFra
 
 
 def score_bin(score: str = "score", bins: int = 10):
-    """Equal-width bin of a score in [0, 1]; 1 (and NaN) fall in the top bin."""
+    """Equal-width bin of a score; lower ones fall into the first bin, and 1, higher ones and NaN into the last."""
     s = F.col(score)
-    return F.when(F.isnan(s) | (s >= 1), F.lit(bins - 1)).otherwise(F.floor(s * F.lit(float(bins)))).cast("int")
+    return F.when(F.isnan(s) | (s >= 1), F.lit(bins - 1)).when(s <= 0, F.lit(0)).otherwise(F.floor(s * F.lit(float(bins)))).cast("int")
 
 
 def roc_auc_binned(labeled: DataFrame, bins: int = 100) -> DataFrame:
@@ -170,9 +170,11 @@ def daily_confusion(labeled: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def calibration_table(labeled: DataFrame, bins: int = 10) -> DataFrame:
-    g = labeled.groupBy("model_name", score_bin("score", bins).alias("bin")).agg(
+    """Mean score against the share of positives, per model and bin; scores that are no probability share a null bin."""
+    valid = F.col("score").between(0, 1)
+    g = labeled.groupBy("model_name", F.when(valid, score_bin("score", bins)).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg("score").alias("mean_score"),
+        F.avg(F.when(valid, F.col("score"))).alias("mean_score"),
         F.avg(F.when(F.col("label") == 1, 1.0).otherwise(0.0)).alias("positive_rate"),
     )
     return g.withColumn("gap", F.col("positive_rate") - F.col("mean_score"))
@@ -492,8 +494,8 @@ FROM cum GROUP BY {groups}
 """
 
 
-# NaN (ordered above every number) and scores of 1 or more fall in the top bin.
-_BIN_SQL = "CAST(least(floor({s} * {b}), {b} - 1) AS INTEGER)"
+# NaN (ordered above every number) and scores of 1 or more fall in the last bin, negative ones in the first.
+_BIN_SQL = "CAST(greatest(least(floor({s} * {b}), {b} - 1), 0) AS INTEGER)"
 
 ROC_AUC_EXACT_SQL = auc_by_group_sql(LABELED_INFERENCE_SQL, "model_name, model_version", "score")
 ROC_AUC_BINNED_SQL = auc_by_group_sql(LABELED_INFERENCE_SQL, "model_name, model_version", _BIN_SQL.format(s="score", b=100))
@@ -511,11 +513,12 @@ FROM l GROUP BY 1, 2
 """
 
 CALIBRATION_TABLE_SQL = f"""
-WITH l AS ({LABELED_INFERENCE_SQL})
-SELECT model_name, {_BIN_SQL.format(s="score", b=10)} AS bin, count(*) AS n, avg(score) AS mean_score,
+WITH l AS ({LABELED_INFERENCE_SQL}),
+v AS (SELECT model_name, label, CASE WHEN CAST(score AS VARCHAR) <> 'nan' AND score >= 0 AND score <= 1 THEN score END AS score FROM l)
+SELECT model_name, CASE WHEN score IS NOT NULL THEN {_BIN_SQL.format(s="score", b=10)} END AS bin, count(*) AS n, avg(score) AS mean_score,
        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate,
        avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) - avg(score) AS gap
-FROM l GROUP BY 1, 2
+FROM v GROUP BY 1, 2
 """
 
 THRESHOLD_SWEEP_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfold.operators import catalog as cat
-from trackfold.operators import curves, datasets, halving, metrics, registry, runs, serving
+from trackfold.operators import changepoints, curves, datasets, halving, metrics, patterns, registry, runs, sequential, serving, similarity, survival
 from trackfold.sources import Tables
 
 
@@ -39,6 +39,16 @@ def run_ancestry(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.run_ancestry(_t(spark, base_dir).runs, materialize=reliable_checkpoint)
 
 
+def run_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return survival.run_survival(t.runs, t.metrics)
+
+
+def failure_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return patterns.failure_patterns(t.runs, t.params)
+
+
 # --- metrics -----------------------------------------------------------------
 
 def latest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,6 +168,14 @@ def successive_halving_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return halving.successive_halving_replay(t.runs, t.metrics)
 
 
+def metric_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changepoints.metric_change_points(_t(spark, base_dir).metrics)
+
+
+def similar_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similarity.similar_curves(_t(spark, base_dir).metrics)
+
+
 # --- params, tags, experiments ---------------------------------------------
 
 def current_tags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -332,6 +350,11 @@ def champion_challenger(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.champion_challenger(_labeled(spark, base_dir), t.model_versions, t.stage_changes)
 
 
+def challenger_sequential_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return sequential.challenger_sequential_test(_labeled(spark, base_dir), t.model_versions, t.stage_changes)
+
+
 def run_artifact_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return cat.run_artifact_inventory(t.experiments, t.runs)
