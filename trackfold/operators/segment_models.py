@@ -136,4 +136,6 @@ def segment_report(data: DataFrame, own: DataFrame, shared: DataFrame) -> DataFr
 
 def for_all_segments(model: DataFrame, data: DataFrame) -> DataFrame:
     """The shared model under the name of every segment in ``data``."""
-    return data.select("segment").distinct().crossJoin(F.broadcast(model.drop("segment").limit(1)))
+    shared = model.first()
+    values = [F.lit(shared[c] if shared else None).cast("double").alias(c) for c in model.columns if c != "segment"]
+    return data.select("segment").distinct().select("segment", *values)
