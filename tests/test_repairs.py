@@ -178,3 +178,11 @@ def test_scores_outside_the_unit_interval(spark, job):
     else:
         got = {r.bin: (r.n, r.mean_score, r.positive_rate, r.gap) for r in serving.calibration_table(labeled).collect()}
         assert got == {0: (1, 0.0, 1.0, 1.0), 9: (1, 1.0, 1.0, 0.0), None: (6, None, 2 / 6, None)}
+
+
+def test_names_collide_whatever_white_space_surrounds_them(spark):
+    from trackfold.operators.catalog import experiment_name_conflicts
+    from trackfold.sources.tables import SCHEMAS
+
+    rows = [(i, name, "", "active", None, None) for i, name in enumerate(["b", "B\f", "\v b\u00a0", "b c"])]
+    assert [(r.normalized_name, r.experiment_ids) for r in experiment_name_conflicts(spark.createDataFrame(rows, SCHEMAS["experiments"])).collect()] == [("b", [0, 1, 2])]

@@ -183,7 +183,7 @@ def orphan_references(
 @F.pandas_udf(StringType())
 def _nfc_casefold(names: pd.Series) -> pd.Series:
     return names.map(
-        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip(C.BLANKS).lower()
+        lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower()
     )
 
 
@@ -321,7 +321,7 @@ FROM outcomes o WHERE request_id IS NOT NULL
 """
 
 EXPERIMENT_NAME_CONFLICTS_SQL = f"""
-SELECT lower({_TRIM.format("nfc_normalize(name)")}) AS normalized_name, count(*) AS n_experiments,
+SELECT lower(trim(nfc_normalize(name), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS normalized_name, count(*) AS n_experiments,
        list_sort(list(experiment_id)) AS experiment_ids
 FROM experiments GROUP BY 1 HAVING count(*) >= 2
 """
