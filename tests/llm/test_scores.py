@@ -44,6 +44,35 @@ def test_longer_names_suppress_those_inside(spark):
     assert {r.doc_id: r.labels for r in license_scan.scanned(docs).collect()} == dict(enumerate(cases.values()))
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights"""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
+ENDORSE = "Neither the name of the holder may be used to endorse or promote products derived from this software."
+GPL_TEXT = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+
+
+def test_permission_texts_are_known_without_a_name(spark):
+    cases = {
+        MIT_TEXT: "mit", ISC_TEXT: "isc", ISC_TEXT.split(",\n")[0]: "0bsd", BSD_TEXT: "bsd-2-clause", f"{BSD_TEXT} {ENDORSE}": "bsd-3-clause",
+        f"{BSD_TEXT} All advertising materials mentioning features or use of this software must say so. {ENDORSE}": "bsd-4-clause",
+        GPL_TEXT: "gpl,gpl-3", f"{BSD_TEXT}\n{MIT_TEXT}": "bsd-2-clause,mit",
+    }
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(cases)], DOCS)
+    assert {r.doc_id: r.labels for r in license_scan.scanned(docs).collect()} == dict(enumerate(cases.values()))
+
+
+def test_only_contained_notices_are_suppressed(spark):
+    """In the second text, one name begins within the other's interval and ends after it."""
+    text = "x Apache License 2.0 MIT License y mit license " + "apache license " * 20_000
+    docs = spark.createDataFrame([(1, text, "", ""), (2, "GPL 2-clause BSD license", "", "")], DOCS)
+    got = {r.doc_id: [(n.label, n.first, n.last) for n in r.notices] for r in license_scan.scanned(docs).collect()}
+    assert got == {1: [("apache-2.0", 1, 4), ("mit", 5, 6), ("apache", 10, 11)], 2: [("gpl-2", 0, 1), ("bsd-2-clause", 1, 4)]}
+
+
 def spellings(name):
     """All texts that a pattern of names stands for."""
     part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([\w ])\?", name)

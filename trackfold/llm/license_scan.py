@@ -1,10 +1,12 @@
 """Find licence notices in texts by ordered signature rules.
 
 Every known licence gives rules for the forms in which it is cited: an SPDX
-tag, a grant ("licensed under ..."), its name with and without a version.  A
-rule runs only on texts with its keyword.  Rules run from the most telling
-form to the plainest and from the longest name to the shortest; what a rule has
-found is masked, so that a detection inside another one's span is suppressed.
+tag, a grant ("licensed under ..."), its name with and without a version.  More
+rules know the permission texts themselves, which often do not name a licence.
+A rule runs only on texts with its keyword.  Each place where it matches is an
+interval of words; an interval that lies within another one is suppressed.  Of
+equal intervals that of the first rule stays: rules are ordered from the most
+telling form to the plainest and from the longest name to the shortest.
 
 All work is done by column functions on lower-case words with one blank between
 them.  Few texts mention a licence at all, and only those are taken apart.
@@ -94,9 +96,41 @@ FORMS = (
     ("(?:{name}){version}", 0.8),
 )
 
+_BSD = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_NO_ENDORSEMENT = "endorse or promote products derived from this software"
+_TO_ANYONE = "permission is hereby granted free of charge to any person obtaining a copy of"
+_OF_FSF = "as published by the free software foundation either version"
+_MODIFY = "is free software you can redistribute it and or modify it under the terms of the gnu"
+
+#: Label, keyword and pattern of what licences themselves say, a text's longer forms before those inside.
+TEXTS = (
+    ("mit", "hereby granted", f"{_TO_ANYONE} this software and associated documentation files (?:the software )?to deal in the software without restriction"),
+    ("ncsa", "hereby granted", f"{_TO_ANYONE} this software and associated documentation files (?:the software )?to deal with the software without restriction"),
+    ("ofl-1.1", "font software", f"{_TO_ANYONE} the font software to use study copy merge embed modify redistribute and sell"),
+    ("boost-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "written agreement", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd-4-clause", "advertising materials", f"{_BSD} .{{0,1500}}?all advertising materials mentioning features or use of this software .{{0,800}}?{_NO_ENDORSEMENT}"),
+    ("bsd-3-clause", "endorse or promote", f"{_BSD} .{{0,1500}}?{_NO_ENDORSEMENT}"),
+    ("bsd-2-clause", "binary forms", _BSD),
+    ("zlib", "redistribute it freely", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "hereby grants", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("agpl-3", "affero", f"{_MODIFY} affero general public license {_OF_FSF} 3"),
+    ("lgpl-2.1", "lesser", f"{_MODIFY} lesser general public license {_OF_FSF} 2 1"),
+    ("lgpl-3", "lesser", f"{_MODIFY} lesser general public license {_OF_FSF} 3"),
+    ("gpl-2", "general public", f"{_MODIFY} general public license {_OF_FSF} 2"),
+    ("gpl-3", "general public", f"{_MODIFY} general public license {_OF_FSF} 3"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-1.0", "eclipse", "this program and the accompanying materials are made available under the terms of the eclipse public license v(?:ersion)? ?1 0"),
+    ("epl-2.0", "eclipse", "this program and the accompanying materials are made available under the terms of the eclipse public license v(?:ersion)? ?2 0"),
+)
+TEXT_WEIGHT = 1.0
+
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-#: A text without a match holds no phrase of BASE and no name of LICENSES, and is not looked at further.
-MENTION = rf"(?i)licen[cs]e|bsd|cc(?:0|[{_SEPARATORS}]+by)|gpl|creative[{_SEPARATORS}]+commons|rights[{_SEPARATORS}]+reserved|odbl|cecill|cddl|wtfpl"
+#: A text without a match holds no phrase of BASE, no name of LICENSES and none of TEXTS, and is not looked at further.
+MENTION = rf"(?i)licen[cs]e|bsd|cc(?:0|[{_SEPARATORS}]+by)|gpl|creative[{_SEPARATORS}]+commons|rights[{_SEPARATORS}]+reserved|odbl|cecill|cddl|wtfpl|hereby|unencumbered|binary[{_SEPARATORS}]+forms|redistribute[{_SEPARATORS}]+it"
 
 
 def rules() -> list[tuple[str, str, str, float]]:
@@ -106,9 +140,14 @@ def rules() -> list[tuple[str, str, str, float]]:
         for version in [*versions.split(), ""]:
             spoken = version.replace(".", " ")
             words = form.format(tag=f"{label} {spoken}".replace("-", " ").strip(), name=name, version=f" (?:version |v ?)?{spoken}" if version else "")
-            found.append((f"{label}-{version}" if version else label, "spdx" if form.startswith("spdx") else keyword, f" (?:{words})(?= )", weight, len(name), len(version)))
+            found.append((f"{label}-{version}" if version else label, "spdx" if form.startswith("spdx") else keyword, _pattern(words), weight, len(name), len(version)))
     found.sort(key=lambda r: (-r[3], -(r[5] > 0), -r[4], -r[5]))
-    return list(dict.fromkeys(r[:4] for r in found))  # rows of one licence share its tags
+    texts = [(label, keyword, _pattern(words), TEXT_WEIGHT) for label, keyword, words in TEXTS]
+    return texts + list(dict.fromkeys(r[:4] for r in found))  # rows of one licence share its tags
+
+
+def _pattern(words: str) -> str:
+    return f" ({words})(?= )"
 
 
 def plain_words(text: Column) -> Column:
@@ -120,22 +159,31 @@ def _blanks(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _intervals(words: Column, rule: Column) -> Column:
+    """Every place where a rule matches, by the positions of its first and last word."""
+    marked = F.split(F.regexp_replace(words, rule["pattern"], F.lit(" <$1>")), " ")  # the text begins with a blank
+    where = lambda test: F.array_compact(F.transform(marked, lambda word, i: F.when(test(word), i - 1)))
+    span = lambda first, last: F.struct(first.alias("first"), (-last).alias("until"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["weight"].alias("weight"))
+    return F.zip_with(where(lambda w: w.startswith("<")), where(lambda w: w.endswith(">")), span)
+
+
 def _detections(words: Column) -> Column:
-    """Label and weight of each rule that finds something outside of what earlier rules found."""
-    fields = ("label", "keyword", "pattern", "weight")
-    kind = "array<struct<label:string,keyword:string,pattern:string,weight:double>>"
-    table = F.from_json(F.lit(json.dumps([dict(zip(fields, r)) for r in rules()])), kind)  # a constant for Spark
-    found = F.array().cast("array<struct<label:string,weight:double>>")
+    """Each label with its weight and the first place (``first``, ``last``: positions of words) that lies within no other rule's."""
+    fields = ("rank", "label", "keyword", "pattern", "weight")
+    kind = "array<struct<rank:int,label:string,keyword:string,pattern:string,weight:double>>"
+    table = F.from_json(F.lit(json.dumps([dict(zip(fields, (i, *r))) for i, r in enumerate(rules())])), kind)  # a constant for Spark
+    met = F.filter(table, lambda r: F.contains(words, r["keyword"]) & F.regexp_like(words, r["pattern"]))
+    # by first word, the longest first: an interval lies within an earlier one if that reaches as far
+    ordered = F.array_sort(F.flatten(F.transform(met, lambda r: _intervals(words, r))))
+    none = F.array().cast("array<struct<label:string,weight:double,first:int,last:int>>")
 
-    def apply(state: Column, rule: Column) -> Column:
-        hit = F.struct(
-            F.regexp_replace(state["words"], rule["pattern"], F.lit(" #")).alias("words"),
-            F.array_append(state["found"], F.struct(rule["label"], rule["weight"])).alias("found"),
-        )
-        return F.when(F.regexp_like(state["words"], rule["pattern"]), hit).otherwise(state)
+    def apply(state: Column, place: Column) -> Column:
+        own = F.struct(place["label"], place["weight"], place["first"], (-place["until"]).alias("last"))
+        known = F.exists(state["found"], lambda f: (f["label"] == place["label"]) & (f["weight"] >= place["weight"]))
+        found = F.when(known, state["found"]).otherwise(F.array_append(state["found"], own))
+        return F.when(-place["until"] <= state["reach"], state).otherwise(F.struct((-place["until"]).alias("reach"), found.alias("found")))
 
-    gated = F.filter(table, lambda r: F.contains(words, r["keyword"]))
-    return F.aggregate(gated, F.struct(words.alias("words"), found.alias("found")), apply, lambda s: s["found"])
+    return F.aggregate(ordered, F.struct(F.lit(-1).alias("reach"), none.alias("found")), apply, lambda s: s["found"])
 
 
 def scanned(docs: DataFrame) -> DataFrame:
@@ -144,6 +192,7 @@ def scanned(docs: DataFrame) -> DataFrame:
     ``n_base`` counts the places of the phrases in ``BASE``, ``first_word`` and
     ``last_word`` are where the first and last begin (null without any).
     ``labels`` adds those of the rules; ``score`` is the weight of the surest.
+    ``notices`` holds what the rules found, with the first place of each label.
     A null text is empty.  Each row is scanned by itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -164,9 +213,10 @@ def scanned(docs: DataFrame) -> DataFrame:
         F.when(count > 0, F.col("n_words") - after).cast("bigint").alias("last_word"),
         joined(base).alias("base_labels"), joined(F.concat(base, own)).alias("labels"),
         F.coalesce(F.array_max(F.transform("_found", lambda f: f["weight"])), F.lit(0.0)).alias("score"),
+        F.coalesce("_found", F.array()).alias("notices"),
     )
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices of the whole corpus."""
-    return scanned(read(spark, base_dir, "documents"))
+    return scanned(read(spark, base_dir, "documents")).drop("notices")
