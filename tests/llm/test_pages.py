@@ -1,5 +1,6 @@
 """Archives against the pages they were written from; URL verdicts against rules and hosts with known outcomes."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -7,7 +8,9 @@ import random
 
 import pytest
 
-from trackfold.llm.url_filter import judged, page_outcomes
+from pyspark.sql import functions as F
+
+from trackfold.llm.url_filter import judged, page_outcomes, registered_domain, reputations
 from trackfold.llm.warc import read_archives, record_bytes, records, write_archives
 
 PAGES = "page_id bigint, url string, html string, digest string, host string"
@@ -49,6 +52,76 @@ def test_damaged_archives_are_noticed():
         list(records(io.BytesIO(record_bytes(1, None, payload, hashlib.sha256(b"other").hexdigest(), None))))
 
 
+def crawl_record(kind, block, content_type, **fields):
+    """A made-up record in the layout of public crawls."""
+    head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0b1c-7>", "Content-Type": content_type, "Content-Length": len(block), **fields}
+    lines = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in head.items())
+    return gzip.compress(f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_public_crawls(spark, tmp_path):
+    sha1 = lambda content: "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    page = "<p>é</p>".encode()
+    reply = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\nX-Long: a\r\n b\r\n\r\n" + page
+    http = "application/http; msgtype="
+    members = [
+        crawl_record("warcinfo", b"software: crawler\r\n", "application/warc-fields"),
+        crawl_record("request", b"GET / HTTP/1.1\r\n\r\n", http + "request"),
+        crawl_record("response", reply, http + "response", WARC_Block_Digest=sha1(reply), WARC_Payload_Digest=sha1(page), WARC_Target_URI="http://h/"),
+        crawl_record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", http + "response", WARC_Payload_Digest=sha1(page)),
+        crawl_record("metadata", b"", "application/warc-fields"),
+    ]
+    found = list(records(io.BytesIO(b"".join(members))))
+    assert [r.payload for r in found] == [b"software: crawler\r\n", b"", page, None, b""]
+    assert found[2].http["x-long"] == "a b"
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    files = spark.createDataFrame([(f"file:{tmp_path}/crawl.warc.gz",)], "file string")
+    digest = hashlib.sha256(page).hexdigest()
+    assert {tuple(r) for r in read_archives(files).collect()} == {(None, 9, digest, "response", None, "http://h/"), (None, None, sha1(page), "revisit", None, None)}
+    with pytest.raises(ValueError, match="damaged payload"):
+        list(records(io.BytesIO(crawl_record("response", reply, http + "response", WARC_Payload_Digest=sha1(b"other")))))
+
+
+def test_no_pages_to_archive(spark, tmp_path):
+    assert read_archives(write_archives(spark.createDataFrame([], PAGES), f"file:{tmp_path}/none")).count() == 0
+
+
+def test_registered_domains(spark):
+    cases = {"a.b.site.co.uk": ("site.co.uk", "co.uk"), "site.co.uk": ("site.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"), "a.site.com": ("site.com", "com"), "x.com.br": ("x.com.br", "com.br"), "taco.uk": ("taco.uk", "uk"), "": ("", "")}
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in hosts.select("host", *(c.alias(n) for c, n in zip(registered_domain(F.col("host")), ("domain", "suffix")))).collect()} == cases
+
+
+def test_reputations_equal_a_plain_computation(spark):
+    """Made-up outcomes on two domains below one suffix of two labels, shrunk level by level."""
+    counts = {"a.one.co.uk": (30, 3), "b.one.co.uk": (10, 2), "two.co.uk": (40, 36), "x.three.com": (20, 15), "new.one.co.uk": (0, 0)}
+    rows = [(h, float(i < good)) for h, (n, good) in counts.items() for i in range(n)] + [("new.one.co.uk", None)]
+    got = {r.host: r.host_rate for r in reputations(spark.createDataFrame(rows, "host string, good double")).collect()}
+
+    def shrunk(groups, parent):
+        rates = {g: min(0.999, max(0.001, parent(g))) for g in groups}
+        known = [(n, good, rates[g]) for g, (n, good) in groups.items() if n]
+        pages = sum(n - 1 for n, _, _ in known)
+        spread = sum((good - n * p) ** 2 / (n * p * (1 - p)) - 1 for n, good, p in known)
+        weight = 1 / min(0.5, max(0.001, spread / pages)) - 1
+        return {g: (good + weight * rates[g]) / (n + weight) for g, (n, good) in groups.items()}
+
+    def summed(groups, up):
+        total = {}
+        for g, (n, good) in groups.items():
+            a, b = total.get(up(g), (0, 0))
+            total[up(g)] = (a + n, b + good)
+        return total
+
+    suffix = lambda name: "co.uk" if name.endswith("co.uk") else "com"
+    domain = lambda host: ".".join(host.split(".")[-3 if suffix(host) == "co.uk" else -2 :])
+    domains = summed(counts, domain)
+    suffixes = shrunk(summed(domains, suffix), lambda _: (56 + 1) / (100 + 2))
+    by_domain = shrunk(domains, lambda d: suffixes[suffix(d)])
+    expected = shrunk(counts, lambda h: by_domain[domain(h)])
+    assert got == pytest.approx(expected)
+
+
 def test_rules_and_parts_of_urls(spark):
     cases = {
         "http://Example.ORG/es/1": ("example.org", "/es/1", "example.org/es/", "block"),

@@ -26,6 +26,9 @@ RULES = (
     ("com/de/", "block"),
 )
 
+#: Labels that countries' registries put before their own, for companies, schools, offices and so on.
+KINDS = ("ac", "co", "com", "edu", "gob", "gov", "gouv", "gv", "ltd", "mil", "ne", "net", "nhs", "nom", "or", "org", "plc", "sch")
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty without ``://`` or URL."""
@@ -46,6 +49,17 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return pick(lambda r: r[0]), pick(lambda r: r[1])
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The domain that somebody registered, with the host's subdomains left out, and the suffix below which it stands.
+
+    A suffix is the last label, or the last two where a country's registry
+    deals out names by kind, as in ``co.uk``.
+    """
+    by_kind = host.rlike(rf"(?:^|\.)(?:{'|'.join(KINDS)})\.[a-z]{{2}}$")
+    pick = lambda labels: F.when(by_kind, F.substring_index(host, ".", -labels - 1)).otherwise(F.substring_index(host, ".", -labels))
+    return pick(2), pick(1)
+
+
 def _shrunk(groups: DataFrame, parent_rate: Column, rate: str) -> DataFrame:
     """Add the groups' rates, shrunk towards their parents', and the ``weight`` of the parents in them.
 
@@ -60,12 +74,10 @@ def _shrunk(groups: DataFrame, parent_rate: Column, rate: str) -> DataFrame:
 
 
 def reputations(labelled: DataFrame, z: float = 1.64) -> DataFrame:
-    """Per host of ``labelled`` (``host``, ``good``: 0 to 1 or null): its shrunk rate of good pages and the posterior bounds.
-
-    The registered domain is taken to be the last two labels of the host, the suffix the last.
-    """
+    """Per host of ``labelled`` (``host``, ``good``: 0 to 1 or null): its shrunk rate of good pages and the posterior bounds."""
     hosts = labelled.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))
-    hosts = written(hosts, "host-counts").withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    domain, suffix = registered_domain(F.col("host"))
+    hosts = written(hosts, "host-counts").withColumns({"domain": domain, "suffix": suffix})
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)

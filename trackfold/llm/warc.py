@@ -2,12 +2,15 @@
 
 Every record is a gzip member of its own.  The reader goes through a file in
 order with one decompressor at a time: it parses a record's header, takes as
-many bytes as the header announces and checks them against the digest there.
+many bytes as the header announces and checks them against the digests there, if any.
+It also reads the archives of public crawls: their information, request and
+metadata records, SHA-1 digests and identifiers of other kinds.
 Files are written to and read from any file system that Arrow knows.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -33,7 +36,10 @@ ARCHIVE_BYTES, BLOCK_BYTES = 1 << 30, 1 << 20
 
 @dataclass
 class Record:
-    """One record: its named fields, the HTTP header inside its block, and the payload (None for a revisit)."""
+    """One record: its named fields, the HTTP header inside its block, and the payload (None for a revisit).
+
+    Without an HTTP header the payload is the whole block.
+    """
 
     fields: dict[str, str]
     http: dict[str, str]
@@ -45,8 +51,20 @@ def _header(first: str, fields: dict[str, str | int | None]) -> bytes:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    lines = header.decode().split("\r\n")[1:]
-    return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines if line)}
+    """Named fields below the first line, by lower-case name; a line that begins with white space goes on with the one before."""
+    lines = header.decode("utf-8", "replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines if line)}
+
+
+def _check(content: bytes, digest: str | None, what: str) -> None:
+    """Compare content with a digest such as ``sha1:...``, in hexadecimal or base 32; others than SHA and MD5 are not checked."""
+    name, _, value = (digest or "").partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        own = hashlib.new(name, content)
+        spelt = (own.hexdigest(), base64.b32encode(own.digest()).decode().rstrip("=").lower())
+        if value.strip().rstrip("=").lower() not in spelt:
+            raise ValueError(f"damaged {what}")
 
 
 def record_id(page_id: int | None) -> str:
@@ -54,9 +72,9 @@ def record_id(page_id: int | None) -> str:
 
 
 def page_of(identifier: str | None) -> int | None:
-    """The page that a record's identifier names."""
-    number = (identifier or "").strip("<>").rpartition(":")[2]
-    return int(number) if number else None
+    """The page that a record's identifier names, if it is one of ``record_id``."""
+    number = (identifier or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number.lstrip("-").isdecimal() else None
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -130,14 +148,17 @@ def records(stream: BinaryIO) -> Iterator[Record]:
         fields = _fields(members.take_header())
         block = members.take(int(fields["content-length"]))
         members.finish()
-        if fields["warc-block-digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
-            raise ValueError(f"damaged block in {fields['warc-record-id']}")
-        header, _, payload = block.partition(b"\r\n\r\n")
-        if fields["warc-type"] == "revisit":
+        name = fields.get("warc-record-id", "a record without identifier")
+        _check(block, fields.get("warc-block-digest"), f"block in {name}")
+        http, payload = {}, block
+        if fields.get("content-type", "").lower().startswith("application/http"):
+            header, _, payload = block.partition(b"\r\n\r\n")
+            http = _fields(header)
+        if fields.get("warc-type") == "revisit":
             payload = None
-        elif fields["warc-payload-digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
-            raise ValueError(f"damaged payload in {fields['warc-record-id']}")
-        yield Record(fields, _fields(header), payload)
+        else:
+            _check(payload, fields.get("warc-payload-digest"), f"payload in {name}")
+        yield Record(fields, http, payload)
 
 
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -182,7 +203,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """What the archives named in ``files`` (``file``) hold of each page."""
+    """What the archives named in ``files`` (``file``) hold of each page: one row for each response and revisit.
+
+    ``page_id`` and ``refers_to`` are null in archives that other programs
+    wrote.  The digest of a response is computed if the archive has none in
+    SHA-256; that of a revisit is the announced one.  ``payload_bytes`` is null
+    for a revisit that does not tell.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,10 +218,16 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows = []
                 with system.open_input_stream(path, compression=None) as stream:
                     for r in records(stream):
+                        if r.fields.get("warc-type") not in ("response", "revisit"):
+                            continue
+                        size = r.http.get("content-length", "") if r.payload is None else len(r.payload)
+                        digest = r.fields.get("warc-payload-digest") or ""
+                        if r.payload is not None and not digest.startswith("sha256:"):
+                            digest = hashlib.sha256(r.payload).hexdigest()
                         rows.append({
-                            "page_id": page_of(r.fields["warc-record-id"]),
-                            "payload_bytes": int(r.http["content-length"]),
-                            "payload_digest": r.fields["warc-payload-digest"].removeprefix("sha256:"),
+                            "page_id": page_of(r.fields.get("warc-record-id")),
+                            "payload_bytes": int(size) if str(size).isdecimal() else None,
+                            "payload_digest": digest.removeprefix("sha256:") or None,
                             "record_type": r.fields["warc-type"],
                             "refers_to": page_of(r.fields.get("warc-refers-to")),
                             "url": r.fields.get("warc-target-uri"),
