@@ -33,13 +33,47 @@ def test_piece_encoder_equals_sentencepiece():
     from sentencepiece import SentencePieceProcessor
 
     file = os.path.join(FOLDER, "piece_bpe_32k.model")
-    library, encode = SentencePieceProcessor(model_file=file), pieces.TextEncoder(pieces.PieceModel.load(file))
+    library, encode = SentencePieceProcessor(model_file=file), pieces.TextEncoder(pieces.load(file))
     for text in texts():
         ids = encode(text)
         assert ids.tolist() == library.encode(text), text
         assert encode.model.decode(ids) == text
 
 
+def unigram_file(path, **rules):
+    """Write a Unigram model of made-up pieces and scores."""
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    rng = random.Random(9)
+    words = ["the", "ing", "Été", "ß", "中文", "don't", "▁the", "▁thing", "12", "#!", "aaaa"]
+    parts = sorted({w[i:j] for w in words for i in range(len(w)) for j in range(i + 1, len(w) + 1)} - set("ghé#"))
+    model = pb.ModelProto()
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for b in range(256):
+        model.pieces.add(piece=f"<0x{b:02X}>", score=0, type=6)
+    for part in parts:
+        model.pieces.add(piece=part, score=-rng.uniform(2, 6) - len(part), type=1)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.trainer_spec.unk_id, model.trainer_spec.bos_id, model.trainer_spec.eos_id, model.trainer_spec.pad_id = 0, -1, -1, -1
+    for name, value in {"name": "identity", "add_dummy_prefix": True, "remove_extra_whitespaces": False, "escape_whitespaces": True, **rules}.items():
+        setattr(model.normalizer_spec, name, value)
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+def test_best_sum_of_scores_equals_sentencepiece(tmp_path):
+    from sentencepiece import SentencePieceProcessor
+
+    file = unigram_file(tmp_path / "made-up.model")
+    library, encode = SentencePieceProcessor(model_file=file), pieces.TextEncoder(pieces.load(file))
+    for text in texts():
+        ids = encode(text)
+        assert ids.tolist() == library.encode(text), text
+        assert encode.model.decode(ids) == text
+    with pytest.raises(ValueError, match="changes texts"):
+        pieces.load(unigram_file(tmp_path / "other.model", remove_extra_whitespaces=True))
+
+
 def test_encoded_rows(spark):
     rows = [(1, None, None, None), (2, "", None, None), (None, "a  b", None, None), (4, "x▁y", None, None), (4, "x▁y", None, None)]
     got = sorted(((r.doc_id, r.n_ids, r.restored) for r in pieces.encoded(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)

@@ -2,10 +2,13 @@
 
 An Aho-Corasick automaton over all pieces reads a text once.  At each position
 its output links name the pieces that end there, longest first, and each may
-follow the best path to where it begins.  The model merges pairs of symbols by
-score, so a piece may stand after another only if merging would leave the two
-side by side.  Just one path does that throughout, and every stretch of it is
-the path of that stretch; one piece per position is thus all there is to keep.
+follow the best path to where it begins.
+
+There are two kinds of models.  In one (Unigram), the path whose pieces have the
+best sum of scores wins.  The other (BPE) merges pairs of symbols by score, so a
+piece may stand after another only if merging would leave the two side by side.
+Just one path does that throughout, and every stretch of it is the path of that
+stretch.  In both, one piece per position is thus all there is to keep.
 
 Characters without a piece become the pieces of their UTF-8 bytes.
 """
@@ -32,7 +35,7 @@ ENCODED = "doc_id bigint, n_ids int, ids array<int>, restored boolean"
 
 
 class PieceModel:
-    """Pieces, their scores, and how to put a text together from them."""
+    """Pieces, their scores, and how to put a text together from them by merging."""
 
     def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int]):
         import ahocorasick
@@ -49,15 +52,6 @@ class PieceModel:
     def pieces(self) -> Iterator[str]:
         return iter(self._ids)
 
-    @classmethod
-    def load(cls, file: str) -> PieceModel:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=file)
-        plain = [i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        names = {model.id_to_piece(i): i for i in plain}
-        return cls({p: model.get_score(i) for p, i in names.items()}, names, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-
     def _edges(self, piece: str) -> tuple[list, list] | None:
         """Symbols at the left and at the right end of a piece while it is merged from its characters.
 
@@ -133,6 +127,63 @@ class PieceModel:
         return text.replace(BLANK, " ").removeprefix(" ")
 
 
+class BestScoreModel(PieceModel):
+    """Pieces of which those with the best sum of scores make up a text."""
+
+    #: How much worse than the worst piece a character without one is.
+    PENALTY = 10
+
+    def path(self, text: str) -> list[str]:
+        """The pieces of a text; of equal sums the one with the longer last piece wins.  A character that is none stands for itself."""
+        single = np.float32  # sums are rounded as the library rounds them
+        unknown = single(min(self._scores.values()) - self.PENALTY)
+        best, last = [single(0)] + [single(-np.inf)] * len(text), [""] * (len(text) + 1)
+
+        def settle(begin: int, end: int) -> None:
+            """Let characters without a piece follow, from one position to another."""
+            for i in range(begin, end):
+                if text[i] not in self._scores and best[i] + unknown > best[i + 1]:
+                    best[i + 1], last[i + 1] = best[i] + unknown, text[i]
+
+        settled = 0
+        for end, (piece, size) in self._pieces.iter(text):
+            if end > settled:
+                settle(settled, end)
+                settled = end
+            total = best[end + 1 - size] + single(self._scores[piece])
+            if total > best[end + 1]:
+                best[end + 1], last[end + 1] = total, piece
+        settle(settled, len(text))
+        parts, end = [], len(text)
+        while end:
+            parts.append(last[end])
+            end -= len(parts[-1])
+        return parts[::-1]
+
+
+def load(file: str) -> PieceModel:
+    """The model in a file of the SentencePiece library.
+
+    It must have pieces for single bytes and leave texts as they are but for a
+    blank before them; others are refused.
+    """
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+    model = SentencePieceProcessor(model_file=file)
+    about = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    kinds = {about.trainer_spec.UNIGRAM: BestScoreModel, about.trainer_spec.BPE: PieceModel}
+    rules, pieces = about.normalizer_spec, about.pieces
+    plain = {p.piece: i for i, p in enumerate(pieces) if p.type == p.NORMAL}
+    byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+    if about.trainer_spec.model_type not in kinds or any(p.type == p.USER_DEFINED for p in pieces) or not all(map(model.is_byte, byte_ids)):
+        raise ValueError(f"{file} is no Unigram or BPE model with bytes and without pieces of its user's")
+    if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not (rules.add_dummy_prefix and rules.escape_whitespaces):
+        raise ValueError(f"{file} changes texts before it encodes them")
+    if any(BLANK in p.lstrip(BLANK) for p in plain):
+        raise ValueError(f"{file} has pieces that reach across words")
+    return kinds[about.trainer_spec.model_type]({p: pieces[i].score for p, i in plain.items()}, plain, byte_ids)
+
+
 class WordIds(dict):
     """Ids, as 32-bit integers, of a word with the blanks before it; each word is encoded once."""
 
@@ -151,14 +202,15 @@ class TextEncoder:
 
     A text may be cut where no piece of the model reaches across: before a
     blank that follows anything else, and after letters that anything but a
-    letter follows.
+    letter follows.  The latter is left out for models with pieces like "n't".
     """
 
     def __init__(self, model: PieceModel):
         self.model, self._words = model, WordIds(model)
         # letters (superscript digits, say) that pieces do join with what is no letter
         joined = re.escape("".join(sorted({p[m.start()] for p in model.pieces() for m in re.finditer(r"[^\W\d_](?=[\W\d_])", p)})))
-        self._cut = re.compile(rf" *(?:[\d_{joined}]|[^\w ])*[^\W\d_{joined}]*")
+        within = joined and any(re.search(rf"[^\W\d_][{joined}]", p) for p in model.pieces())
+        self._cut = re.compile(" *[^ ]*" if within else rf" *(?:[\d_{joined}]|[^\w ])*[^\W\d_{joined}]*")
 
     def __call__(self, text: str) -> np.ndarray:
         if len(self._words) > REMEMBERED:
@@ -169,20 +221,20 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(file: str) -> TextEncoder:
-    return TextEncoder(PieceModel.load(file))
+    return TextEncoder(load(file))
 
 
-def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_dir: str | None = None, model: str = "piece_bpe_32k.model") -> DataFrame:
     """Ids of every whole text, and whether decoding them gives the text back.
 
     A null or empty text has no ids.  Only texts that hold the sign for a blank
     itself are not restored, as they get blanks in its place.
-    ``tokenizer_dir`` is looked up in the environment variable TOKENIZER_DIR of
+    The folder of ``model``, ``tokenizer_dir``, is looked up in the environment variable TOKENIZER_DIR of
     the executors by default.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+        encoder = _encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model))
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)
