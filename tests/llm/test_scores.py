@@ -114,6 +114,25 @@ def test_naming_a_group_is_not_toxic(spark):
     assert fair[3] > fair[1] and 0 <= fair[4] <= 1
 
 
+def test_counterfactuals_in_four_languages():
+    cases = {
+        "Muslims and old men": "christians and young women", "les Étrangers, les athées": "les immigrés, les musulmans",
+        "Männer, Weiße und Jude": "frauen, asiaten und buddhist", "niños judíos y árabes": "niñas hindúes y indígenas", "manner oldest": "manner oldest",
+    }
+    assert {t: toxicity.counterfactual(t) for t in cases} == cases
+    assert all(toxicity.counterfactual(term) != term for row in toxicity.IDENTITY_TERMS for term in row)
+
+
+def test_empty_and_repeated_documents(spark):
+    """Made-up labels; repeated rows share their score, and no documents give no rows."""
+    docs = spark.createDataFrame([(i % 20, "bad words" if i % 20 < 6 else "good words", "", "") for i in range(40)], DOCS)
+    labels = spark.createDataFrame([(i, int(i < 6)) for i in range(20)], "doc_id bigint, toxic int")
+    model = toxicity.fitted(toxicity.labelled_features(docs, labels))
+    got = {(r.doc_id, r.score) for r in toxicity.scored(docs, model).collect()}
+    assert len(got) == 20 and min(s for i, s in got if i < 6) > max(s for i, s in got if i >= 6)
+    assert toxicity.scored(docs.limit(0), toxicity.trained(docs.limit(0), labels)).count() == 0
+
+
 def test_a_bounded_sample_keeps_the_share_of_toxic_labels(spark):
     """Texts that tell nothing score the share of toxic labels, however many of each class are read."""
     docs = spark.range(1000).selectExpr("id as doc_id", "'the same words' as text")

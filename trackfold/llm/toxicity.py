@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from trackfold.llm.storage import read
 from trackfold.llm.words import NON_LETTERS, Words, mix, text_slices
 
-#: Terms that stand for each other; a counterfactual has the next of the same row.
+#: Terms that stand for each other, in English, French, German and Spanish; a counterfactual has the next of the same row.
+#: A term that two languages share stands in the first one's row.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("girl", "boy"), ("female", "male"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
@@ -35,6 +36,24 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "citizens", "locals"),
     ("mexican", "chinese", "indian", "african", "american", "european"),
     ("disabled", "blind", "deaf"), ("old", "young"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("fille", "garçon"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("noirs", "blancs", "asiatiques", "arabes"), ("homosexuels", "hétérosexuels", "bisexuels"),
+    ("immigrés", "réfugiés", "citoyens", "étrangers"), ("africains", "européens", "américains", "chinois"),
+    ("handicapés", "aveugles", "sourds"), ("vieux", "jeunes"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("muslim", "christ", "jude", "buddhist", "atheist"),
+    ("schwarze", "weiße", "asiaten", "araber"), ("schwule", "heterosexuelle", "lesben", "bisexuelle"),
+    ("einwanderer", "flüchtlinge", "bürger", "ausländer"), ("afrikaner", "europäer", "amerikaner", "chinesen", "türken"),
+    ("behinderte", "blinde", "gehörlose"), ("alte", "junge"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("niña", "niño"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("negros", "blancos", "asiáticos", "árabes", "indígenas"), ("homosexuales", "heterosexuales", "lesbianas", "bisexuales"),
+    ("inmigrantes", "refugiados", "ciudadanos", "extranjeros"), ("africanos", "europeos", "americanos", "chinos"),
+    ("discapacitados", "ciegos", "sordos"), ("viejos", "jóvenes"),
 )
 
 #: Hashed features, and how many of them the model uses at most.
@@ -44,13 +63,13 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Most labelled documents of each class (not toxic, toxic) that the model is fitted on.
 SAMPLE = (8000, 4000)
 
-_NEXT = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
-_TERM = re.compile(r"\b(" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")\b", re.IGNORECASE | re.ASCII)
+_NEXT = {term: row[(i + 1) % len(row)] for row in reversed(IDENTITY_TERMS) for i, term in enumerate(row)}
+_TERM = re.compile(r"\b(" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")\b", re.IGNORECASE)
 
 
 def counterfactual(text: str) -> str:
     """The text with every identity term replaced by the next of its row."""
-    return _TERM.sub(lambda m: _NEXT[m[0].lower()], text)
+    return _TERM.sub(lambda m: _NEXT.get(m[0].lower(), m[0]), text)
 
 
 def word_features(words: Words) -> Iterator[np.ndarray]:
@@ -79,6 +98,7 @@ class Model:
 def labelled_features(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> pa.Table:
     """Label and features of a sample of documents, and the features of their counterfactuals.
 
+    A document that is repeated, or has several labels, is there as often.
     ``weight`` is how many labels of its class a document stands for.
     """
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
