@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from trackfold.functions.columns import col
 
-# Bucket resolution for values known to lie in [0, 1] (scores, hashes).
+# Bucket resolution for values spread evenly over [0, 1] (hashes).
 UNIT_BUCKETS = 4096
+# Buckets per halving of a score's distance from 0 or 1, so that scores crowded near an end still spread.
+PER_HALVING = 1 << 16
 # Buckets per doubling for values of unknown range (delays, latencies).
-PER_OCTAVE = 64
+PER_OCTAVE = 1 << 14
 
 
 def unit_bucket(c: str | Column, buckets: int = UNIT_BUCKETS, descending: bool = False) -> Column:
@@ -33,6 +35,19 @@ def unit_bucket(c: str | Column, buckets: int = UNIT_BUCKETS, descending: bool =
     return (F.lit(buckets - 1) - b) if descending else b
 
 
+def score_bucket(c: str | Column, per_halving: int = PER_HALVING) -> Column:
+    """Monotone bucket of a score in [0, 1], finer the nearer it is to 0 or 1; outliers and NaN go to the ends."""
+    v, end = col(c), F.lit(60 * per_halving)
+    depth = lambda distance: F.log2(distance * 2.0) * F.lit(float(per_halving))
+    return (
+        F.when(F.isnan(v) | (v >= 1), end)
+        .when(v <= 0, -end)
+        .when(v <= 0.5, F.greatest(F.floor(depth(v)), -end))
+        .when(v > 0.5, F.least(-F.ceil(depth(1.0 - v)), end))
+        .cast("int")
+    )
+
+
 def log_bucket(c: str | Column, per_octave: int = PER_OCTAVE, descending: bool = False) -> Column:
     """Monotone bucket of any double: sign(v) * floor(log2(1 + |v|) * per_octave)."""
     v = col(c).cast("double")
@@ -101,7 +116,7 @@ def auc_exact(
     group_cols: Sequence[str],
     score: str = "score",
     label: str = "label",
-    bucket=unit_bucket,
+    bucket=score_bucket,
 ) -> DataFrame:
     """Exact ROC AUC per group: P(positive scores above negative), ties one half.
 
