@@ -74,15 +74,21 @@ def early_stopping_candidates(metrics: DataFrame, key: str = "val_loss", patienc
 
 
 def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataFrame:
-    """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum."""
-    d = _numbered(metrics)
-    d = S.running(d, SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False)
+    """First point per series that is NaN/infinite, or a loss above 10x its earlier finite minimum.
+
+    Only losses need their order.  Copies of a point change neither a minimum
+    nor which point is first, so they are not removed.
+    """
+    raw = metrics.select(*SERIES, C.step_or_zero().alias("step"), "ts", "value")
+    loss = F.coalesce(F.col("key").contains("loss"), F.lit(False))
+    d = S.running(_numbered(raw.filter(loss), lambda m: m), SERIES, [("_prev_min", "min", C.finite_or_null("value"))], inclusive=False)
     prev_min = F.col("_prev_min")
     reason = F.when(~C.is_finite("value"), F.lit("non_finite")).when(
-        F.col("key").contains("loss") & (prev_min > 0) & (F.col("value") > F.lit(blow_up_factor) * prev_min),
+        (prev_min > 0) & (F.col("value") > F.lit(blow_up_factor) * prev_min),
         F.lit("blow_up"),
     )
-    flagged = d.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    others = raw.filter(~loss & ~C.is_finite("value")).withColumn("reason", F.lit("non_finite"))
+    flagged = d.select(*SERIES, *ORDER, reason.alias("reason")).filter(F.col("reason").isNotNull()).unionByName(others)
     first = flagged.groupBy(*SERIES).agg(F.min(F.struct(*ORDER, "reason")).alias("p"))
     return first.select(*SERIES, "p.step", "p.ts", "p.value", "p.reason")
 
