@@ -30,6 +30,12 @@ def grouped(df) -> bool:
     return "Aggregate" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_step_gaps(spark, numbered):
+    found = curves.step_gaps(points(spark, ("a", 1, 0.0), ("a", 2, 0.0), ("a", 5, 0.0), ("a", 6, 0.0), ("a", 9, 0.0), ("b", 4, 0.0)))
+    assert sorted(map(tuple, found.collect())) == [("r", "a", 3, 4, 2), ("r", "a", 7, 8, 2)]
+    assert not grouped(numbered[0])
+
+
 def test_divergence_points(spark, numbered):
     rows = [("loss", 1, 2.0), ("loss", 2, 1.0), ("loss", None, 9.0), ("loss", 3, 10.5), ("loss", 4, math.nan)]
     rows += [("auc", 1, 0.1), ("auc", 2, 9.0), ("auc", 4, math.inf), ("auc", 3, -math.inf), ("my_loss", 1, math.inf), ("rmse", 1, 1.0)]

@@ -94,10 +94,13 @@ def divergence_points(metrics: DataFrame, blow_up_factor: float = 10.0) -> DataF
 
 
 def step_gaps(metrics: DataFrame) -> DataFrame:
-    """Ranges of steps never logged between consecutive logged steps of each series."""
+    """Ranges of steps never logged between consecutive logged steps of each series.
+
+    A step that was logged twice follows itself without a gap, so copies may stay.
+    """
     d = _numbered(
         metrics.filter(F.col("step").isNotNull()),
-        lambda m: m.select(*SERIES, "step").distinct(),
+        lambda m: m.select(*SERIES, "step"),
         order=("step",),
         halo=1,
     )
