@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tests.conftest import assert_matches_sql, assert_rows_equal, data_dir
 from trackfold.functions import series
 from trackfold.operators import curves
 from trackfold.plans import reports
+from trackfold.sources.tables import SCHEMAS
+
+DAY = dt.datetime(2026, 1, 5)
 
 CASES = {
     "learning_curve": (reports.learning_curve, curves.LEARNING_CURVE_SQL),
@@ -30,6 +35,26 @@ def test_small_chunks_match_sql(spark, monkeypatch, name):
     assert_matches_sql(job(spark, path), sql, path)
 
 
+def test_best_points_of_a_series_over_many_partitions(spark):
+    """Made-up series with ties, copies and NaN; its points must not be written and read back on the way."""
+    rows = [("r", key, float("nan") if i % 50 == 7 else float((i * 37) % 101 - 50), i, DAY + dt.timedelta(seconds=i), DAY) for key in ("loss", "auc") for i in range(400)]
+    metrics = spark.createDataFrame(rows + rows[::3], SCHEMAS["metrics"])
+    runs = spark.createDataFrame([("r", DAY, DAY)], "run_id string, exported_at timestamp_ntz, start_time timestamp_ntz")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        best = curves.time_to_best(metrics, runs)
+        got = {r.key: (r.best_value, r.best_step, r.seconds_to_best, r.points_to_best) for r in best.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    for key, pick in (("loss", min), ("auc", max)):
+        value = pick(r[2] for r in rows if r[1] == key and r[2] == r[2])
+        step = next(r[3] for r in rows if r[1] == key and r[2] == value)
+        assert got[key] == (value, step, step, step)
+    path = data_dir("sf0.001")
+    assert "ExistingRDD" not in reports.time_to_best(spark, path)._jdf.queryExecution().toString()
+
+
 def test_smoothing_is_the_same_with_small_chunks(spark, monkeypatch):
     path = data_dir("sf0.001")
     whole = [tuple(r) for r in reports.smoothed_history(spark, path).collect()]

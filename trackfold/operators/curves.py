@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -117,24 +117,25 @@ def step_gaps(metrics: DataFrame) -> DataFrame:
 def time_to_best(metrics: DataFrame, runs: DataFrame) -> DataFrame:
     """Per series with a finite value: best value, where it was first reached, and how long it took.
 
-    Points are numbered along their series (bounded, see ``_numbered``); the
-    first point reaching the best is a ``min(struct)`` aggregate (value first
-    for lower-is-better keys, negated value otherwise) that carries its
-    position, and the points before it are that position minus one.
+    Points are put in order over range partitions, so that a long series spans
+    several.  Each partition tells for each of its series how many points it
+    has and which is the best; only those few rows are put together.  Points are
+    shuffled before copies are dropped, as a large split of the log would hold
+    all its distinct points in memory.
     """
-    d = _numbered(metrics)
-    fin = d.filter(C.is_finite("value"))
-    best = fin.groupBy(*SERIES).agg(
-        F.min(F.struct("value", "step", "ts", S.POS)).alias("lo"),
-        F.min(F.struct((-F.col("value")).alias("nv"), "step", "ts", S.POS)).alias("hi"),
+    part, row = F.col("_part"), F.col("_row")
+    points = metrics.select(*SERIES, C.step_or_zero().alias("step"), "ts", "value").repartition(*SERIES, "step", "ts").distinct()
+    ranged = points.repartitionByRange(*SERIES, *ORDER).withColumn("_part", F.spark_partition_id())
+    d = ranged.sortWithinPartitions(*SERIES, part, *ORDER).withColumn("_row", F.monotonically_increasing_id())
+    # the lower the better for every key; of equal values the first in order
+    score = F.when(C.lower_is_better("key"), F.col("value")).otherwise(-F.col("value")).alias("score")
+    parts = d.groupBy(*SERIES, "_part").agg(
+        F.min(row).alias("_first"), F.count(F.lit(1)).alias("_n"), F.min(F.when(C.is_finite("value"), F.struct(score, "_row", "value", "step", "ts"))).alias("p")
     )
-    low = C.lower_is_better("key")
-    best = best.select(
-        *SERIES,
-        F.when(low, F.col("lo.value")).otherwise(-F.col("hi.nv")).alias("best_value"),
-        F.when(low, F.col("lo.step")).otherwise(F.col("hi.step")).alias("best_step"),
-        F.when(low, F.col("lo.ts")).otherwise(F.col("hi.ts")).alias("best_ts"),
-        (F.when(low, F.col(f"lo.{S.POS}")).otherwise(F.col(f"hi.{S.POS}")) - 1).alias("points_to_best"),
+    earlier = F.sum("_n").over(Window.partitionBy(*SERIES).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    placed = parts.withColumn("_before", F.coalesce(earlier, F.lit(0)) + F.col("p._row") - F.col("_first")).filter(F.col("p").isNotNull())
+    best = placed.groupBy(*SERIES).agg(F.min(F.struct("p", "_before")).alias("b")).select(
+        *SERIES, F.col("b.p.value").alias("best_value"), F.col("b.p.step").alias("best_step"), F.col("b.p.ts").alias("best_ts"), F.col("b._before").alias("points_to_best")
     )
     start = runs.groupBy("run_id").agg(F.max(F.struct("exported_at", "start_time")).alias("s")).select(
         "run_id", F.col("s.start_time").alias("_start")
